@@ -9,7 +9,10 @@ take DataFrames and can be reused on catalog tables as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vocatlas.catalog import NATION, STATE_CODES
+from vocatlas.plans import benchmarks, reports
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
 from vocatlas.sources.scan import Sources
 
@@ -134,3 +137,82 @@ def pne_m12b(spark: SparkSession, base: str) -> DataFrame:
 
 def pne_m12c(spark: SparkSession, base: str) -> DataFrame:
     return targets.pne_m12c(_src(spark, base).escola)
+
+
+# Reports, benchmarks and re-ranking.
+def state_values(spark: SparkSession, base: str) -> DataFrame:
+    """Values table of every scope (states and the nation), before benchmarks."""
+    work = reports.work_folder(spark, "values")
+    cuts, failures = reports.build_cut_tables(spark, base, work)
+    scopes = [*STATE_CODES, NATION]
+    values = reports.values_table(cuts, scopes, failures)
+    values.write.mode("overwrite").parquet(f"{work}/values")
+    return spark.read.parquet(f"{work}/values")
+
+
+def _state_rows(spark: SparkSession, base: str) -> DataFrame:
+    return state_values(spark, base).filter(F.col("uf") != NATION)
+
+
+def build_state_reports(spark: SparkSession, base: str) -> DataFrame:
+    out = reports.work_folder(spark, "reports")
+    values, _ = reports.build_state_reports(spark, base, out)
+    return values.select(*reports.REPORT_COLUMNS)
+
+
+def build_one_scope(spark: SparkSession, base: str, scope: str = "MG") -> DataFrame:
+    return reports.build_one_scope(spark, base, reports.work_folder(spark, "scope"), scope)
+
+
+def rebuild_benchmarks(spark: SparkSession, base: str) -> DataFrame:
+    stored = reports.work_folder(spark, "reports")
+    reports.build_state_reports(spark, base, stored)
+    return reports.rebuild_benchmarks(spark, stored, reports.work_folder(spark, "reranked"))
+
+
+def top_quartile(spark: SparkSession, base: str) -> DataFrame:
+    return benchmarks.top_quartile(_state_rows(spark, base))
+
+
+def national_mean(spark: SparkSession, base: str) -> DataFrame:
+    return benchmarks.national_mean(_state_rows(spark, base))
+
+
+def position_rank(spark: SparkSession, base: str) -> DataFrame:
+    rows = _state_rows(spark, base).select("uf", "indicator", "recorte", "valor")
+    return benchmarks.position_rank(rows)
+
+
+def target_distance(spark: SparkSession, base: str) -> DataFrame:
+    rows = state_values(spark, base).select("uf", "indicator", "recorte", "valor")
+    return benchmarks.target_distance(rows).select(
+        "uf", "indicator", "recorte", "meta", "vs_meta", "meta_pne_aplicavel")
+
+
+def benchmark_summary(spark: SparkSession, base: str) -> DataFrame:
+    return benchmarks.benchmark_summary(_state_rows(spark, base))
+
+
+def fill_benchmarks(spark: SparkSession, base: str) -> DataFrame:
+    rows = state_values(spark, base).select("uf", "indicator", "recorte", "valor")
+    return benchmarks.fill_benchmarks(rows)
+
+
+def source_vintages(spark: SparkSession, base: str) -> DataFrame:
+    cards = state_values(spark, base).select("uf", "indicator", "vintage").distinct()
+    return reports.source_vintages(cards)
+
+
+def purge_retired_cards(spark: SparkSession, base: str) -> DataFrame:
+    rows = state_values(spark, base).select("uf", "indicator", "recorte", "valor")
+    return reports.purge_retired_cards(rows)
+
+
+def resuppress_growth(spark: SparkSession, base: str) -> DataFrame:
+    rows = dynamics.din_crescimento_matriculas_5y(_src(spark, base).turma)
+    return reports.resuppress_growth(rows.select("uf", "recorte", "matriculas_base", "valor", "cagr_5y_pct"))
+
+
+def derive_headline(spark: SparkSession, base: str) -> DataFrame:
+    rows = state_values(spark, base)
+    return reports.derive_headline(rows).select("uf", "indicator", "recorte", "valor")
