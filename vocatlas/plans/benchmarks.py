@@ -131,6 +131,7 @@ def fill_benchmarks(values: DataFrame, rankable: Sequence[str] = RANKABLE,
     excluded); each input row comes back once, with its other columns intact.
     """
     ranked_mask = F.col("indicator").isin(list(rankable)) & ~F.col(entity).isin(list(exclude))
+    values = values.drop(*BENCHMARK_COLUMNS)
     tagged = values.withColumn("_rk", ranked_mask)
     pool = tagged.filter("_rk")
     stats = top_quartile(pool).join(national_mean(pool, weights), list(GROUP), "left")

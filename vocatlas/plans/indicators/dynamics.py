@@ -63,9 +63,8 @@ def din_cursos_novos_ept(turma: DataFrame, first_year: int = 2020, current_year:
             F.when((F.col("_kind") == kind) & (F.lit(True) if m is None else m), pair)))
         for kind in ("novos", "fechados")
     }, network_cuts(), drop_empty_cuts=False)
-    spark = turma.sparkSession
-    spine = scopes_df(spark).crossJoin(
-        spark.createDataFrame([(TOTAL,), (STATE_NETWORK,)], "recorte string"))
+    spine = scopes_df(turma.sparkSession).withColumn(
+        "recorte", F.explode(F.array(F.lit(TOTAL), F.lit(STATE_NETWORK))))
     out = spine.join(counts.select("uf", "recorte", "novos", "fechados"), ["uf", "recorte"], "left")
     novos = F.coalesce(F.col("novos"), F.lit(0)).cast("bigint")
     fechados = F.coalesce(F.col("fechados"), F.lit(0)).cast("bigint")

@@ -179,8 +179,7 @@ def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, first_year: int =
         .withColumn("eixo", occupation_axis()).filter(F.col("eixo").isNotNull())
     demand = scope_rollup(demand_rows, ["eixo"], {"admissoes": lambda m: F.count(F.lit(1))})
     demand_total = demand.groupBy("uf").agg(F.sum("admissoes").alias("_tot_a"))
-    spine = scopes_df(turma.sparkSession).crossJoin(
-        turma.sparkSession.range(1, 14).select(F.col("id").cast("int").alias("eixo")))
+    spine = scopes_df(turma.sparkSession).withColumn("eixo", F.explode(F.sequence(F.lit(1), F.lit(len(AXES)))))
     out = (spine.join(supply.select("uf", "eixo", "matriculas"), ["uf", "eixo"], "left")
            .join(demand.select("uf", "eixo", "admissoes"), ["uf", "eixo"], "left")
            .join(supply_total, "uf", "left").join(demand_total, "uf", "left"))

@@ -155,8 +155,7 @@ def mer_desfecho_29_pnad(pnad: DataFrame, age: int = 29, min_n: int = 50) -> Dat
     for o in OUTCOMES_29:
         aggs["_w_" + o] = msum(F.when(F.col("_out") == o, F.col("V1028")))
     cells = scope_rollup(grouped, ["ano", "grupo"], aggs)
-    spark = pnad.sparkSession
-    spine = years.crossJoin(spark.createDataFrame([(g,) for g in GROUPS_29], "grupo string"))
+    spine = years.withColumn("grupo", F.explode(F.array(*[F.lit(g) for g in GROUPS_29])))
     out = spine.join(cells.drop("n_linhas"), ["uf", "ano", "grupo"], "left") \
         .withColumn("n_amostral", F.coalesce(F.col("n_amostral"), F.lit(0)))
     small, shares = _suppressed_shares(out, OUTCOMES_29, min_n)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import NATION, STATE_CODES
-from vocatlas.plans import benchmarks, reports
+from vocatlas.plans import benchmarks, checks, reports
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
 from vocatlas.sources.scan import Sources
 
@@ -216,3 +216,39 @@ def resuppress_growth(spark: SparkSession, base: str) -> DataFrame:
 def derive_headline(spark: SparkSession, base: str) -> DataFrame:
     rows = state_values(spark, base)
     return reports.derive_headline(rows).select("uf", "indicator", "recorte", "valor")
+
+
+# Checks over published reports.
+def published_reports(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Build and publish all reports, then read the state reports back: (documents, cuts)."""
+    path = reports.work_folder(spark, "reports")
+    reports.build_state_reports(spark, base, path)
+    docs = reports.read_reports(spark, path)
+    return docs, reports.stored_cuts(docs)
+
+
+def _check(name: str):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        docs, cuts = published_reports(spark, base)
+        return checks.report_checks(spark, docs, cuts)[name]()
+    job.__name__ = name
+    job.__doc__ = f"Run {name} over freshly published reports."
+    return job
+
+
+check_states_present = _check("check_states_present")
+check_catalog_match = _check("check_catalog_match")
+check_rank_ties = _check("check_rank_ties")
+check_rank_nullity = _check("check_rank_nullity")
+check_unranked_clean = _check("check_unranked_clean")
+check_polarity = _check("check_polarity")
+check_shares_sum = _check("check_shares_sum")
+check_range = _check("check_range")
+check_vintage = _check("check_vintage")
+check_report_schema = _check("check_report_schema")
+check_peer_consistency = _check("check_peer_consistency")
+
+
+def quality_gate(spark: SparkSession, base: str) -> DataFrame:
+    docs, cuts = published_reports(spark, base)
+    return checks.quality_gate(spark, checks.report_checks(spark, docs, cuts))

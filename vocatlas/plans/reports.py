@@ -329,8 +329,16 @@ def read_reports(spark: SparkSession, path: str, states: Sequence[str] = STATE_C
                     F.try_parse_json("value").alias("doc")))
 
 
+STORED_BENCHMARKS = [("posicao", "int"), ("vs_top_quartile", "double"), ("vs_media_nacional", "double"),
+                     ("vs_meta_pne_2034", "double"), ("meta_pne_aplicavel", "boolean")]
+
+
 def stored_cuts(reports: DataFrame) -> DataFrame:
-    """Explode stored documents into ``uf, indicator, recorte, valor, vintage, caveat, payload``."""
+    """Explode stored documents into cut rows with their stored benchmark fields.
+
+    Columns: ``uf, indicator, recorte, valor, vintage, caveat, payload`` and
+    the benchmark columns as written in each cut.
+    """
     cards = reports.select("uf", F.explode(F.try_variant_get("doc", "$.indicators", "map<string, variant>"))
                            .alias("indicator", "card"))
     cuts = cards.select("uf", "indicator",
@@ -342,7 +350,8 @@ def stored_cuts(reports: DataFrame) -> DataFrame:
     cuts = cuts.filter(F.col("_c.cut").isNotNull())
     return cuts.select("uf", "indicator", F.col("_c.recorte").alias("recorte"),
                        F.try_variant_get("_c.cut", "$.valor", "double").alias("valor"),
-                       "vintage", "caveat", F.to_json(F.col("_c.cut")).alias("payload"))
+                       "vintage", "caveat", F.to_json(F.col("_c.cut")).alias("payload"),
+                       *[F.try_variant_get("_c.cut", f"$.{c}", t).alias(c) for c, t in STORED_BENCHMARKS])
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
