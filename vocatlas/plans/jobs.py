@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import NATION, STATE_CODES
-from vocatlas.plans import benchmarks, checks, reports
+from vocatlas.plans import benchmarks, checks, profiling, reports
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
+from vocatlas.sources import scan
 from vocatlas.sources.scan import Sources
 
 
@@ -252,3 +253,55 @@ check_peer_consistency = _check("check_peer_consistency")
 def quality_gate(spark: SparkSession, base: str) -> DataFrame:
     docs, cuts = published_reports(spark, base)
     return checks.quality_gate(spark, checks.report_checks(spark, docs, cuts))
+
+
+# Source scans and profiling.
+def scan_source(spark: SparkSession, base: str) -> DataFrame:
+    """Every register movement of the 27 states over the full period, typed as declared."""
+    return scan.scan_source(spark, base, "caged", STATE_CODES, (2015, 2026))
+
+
+def value_counts(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.value_counts(_src(spark, base).pnad, "VD4009")
+
+
+def cross_counts(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.cross_counts(_src(spark, base).pnad, ["V3002", "VD4002", "V4029"])
+
+
+def weighted_counts(spark: SparkSession, base: str) -> DataFrame:
+    pnad = _src(spark, base).pnad
+    return profiling.weighted_counts(pnad, ["ano", "sigla_uf"], {
+        "jovens": F.col("V2009").between(15, 29), "estudando": F.col("V3002") == "1"})
+
+
+def period_coverage(spark: SparkSession, base: str) -> DataFrame:
+    caged = _src(spark, base).caged
+    return profiling.period_coverage(caged, [c for c in caged.columns if c != "ano"])
+
+
+def occupation_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return profiling.occupation_leaderboard(s.caged, s.cbo)
+
+
+def course_axis_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.course_axis_profile(_src(spark, base).turma)
+
+
+def axis_region_matrix(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return profiling.axis_region_matrix(s.caged, s.municipio)
+
+
+def hierarchy_cardinality(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.hierarchy_cardinality(_src(spark, base).municipio)
+
+
+def subpopulation_sizes(spark: SparkSession, base: str) -> DataFrame:
+    pnad = _src(spark, base).pnad
+    return profiling.subpopulation_sizes(pnad, profiling.youth_filters(pnad))
+
+
+def profile_sources(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.profile_sources(spark, _src(spark, base), reports.work_folder(spark, "profile"))
