@@ -6,14 +6,18 @@ from vocatlas.functions.scalar import (
     clean_value,
     code_major_group,
     course_axis,
+    exact,
     half_up,
     ratio,
+    ratio_diff,
+    ratio_mean2,
+    round_ratio,
     safe_percent,
     target_gap,
     trunc_long,
 )
 
 __all__ = [
-    "c0", "clamp", "clean_value", "code_major_group", "course_axis", "half_up",
-    "ratio", "safe_percent", "target_gap", "trunc_long",
+    "c0", "clamp", "clean_value", "code_major_group", "course_axis", "exact", "half_up",
+    "ratio", "ratio_diff", "ratio_mean2", "round_ratio", "safe_percent", "target_gap", "trunc_long",
 ]

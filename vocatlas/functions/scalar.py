@@ -86,3 +86,32 @@ def trunc_long(c: Column | str) -> Column:
 def target_gap(value: Column | str, target: float) -> Column:
     """Points missing to a target, never negative."""
     return F.greatest(F.lit(float(target)) - _col(value), F.lit(0.0))
+
+
+def exact(c: Column | str, scale: int = 6) -> Column:
+    """A recorded double as an exact decimal, so sums do not depend on row order."""
+    return _col(c).cast(f"decimal(18,{scale})")
+
+
+def round_ratio(num: Column | str, den: Column | str, digits: int = 2, factor: int = 1) -> Column:
+    """``factor * num / den`` rounded half away from zero, computed exactly.
+
+    ``num`` and ``den`` are exact (integer or decimal) aggregates; the
+    rounding uses integral division, so a true tie such as 288.35 always
+    rounds away from zero whatever the partitioning.  Null when ``den`` is
+    0 or null.
+    """
+    n = _col(num) * F.lit(factor * 10 ** digits)
+    q = _col(den)
+    r = F.call_function("div", F.lit(2) * F.abs(n) + F.abs(q), F.lit(2) * F.abs(q))
+    return F.when(q != 0, F.signum(n) * F.signum(q) * r / F.lit(10 ** digits))
+
+
+def ratio_diff(a: tuple[Column, Column], b: tuple[Column, Column]) -> tuple[Column, Column]:
+    """Exact difference of two ratios given as (numerator, denominator)."""
+    return a[0] * b[1] - b[0] * a[1], a[1] * b[1]
+
+
+def ratio_mean2(a: tuple[Column, Column], b: tuple[Column, Column]) -> tuple[Column, Column]:
+    """Exact mean of two ratios given as (numerator, denominator)."""
+    return a[0] * b[1] + b[0] * a[1], F.lit(2) * a[1] * b[1]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import TOTAL
-from vocatlas.functions import c0, half_up, ratio
+from vocatlas.functions import c0, exact, half_up, ratio_diff, ratio_mean2, round_ratio
 from vocatlas.operators.scope import (
-    latest_period, mavg, mcount, msum, network_cuts, scope_rollup, unmasked, within,
+    latest_period, mcount, mcount_if, msum, network_cuts, scope_rollup, unmasked, within,
 )
 from vocatlas.plans.indicators.coverage import ept_a, ept_e, m
 
@@ -32,10 +32,10 @@ def qua_taxas_rendimento_ept(escola: DataFrame, indicadores: DataFrame, first_ye
     rows = schools.join(rates, ["id_escola", "ano"], "left")
     aggs = {}
     for name, col in RATES.items():
-        aggs["num_" + name] = msum(F.col(col) * F.col("_w"))
+        aggs["num_" + name] = msum(exact(col) * F.col("_w"))
         aggs["den_" + name] = msum(F.when(F.col(col).isNotNull(), F.col("_w")))
     agg = scope_rollup(rows, ["ano"], aggs, network_cuts())
-    cols = {name: half_up(ratio("num_" + name, "den_" + name), 2) for name in RATES}
+    cols = {name: round_ratio("num_" + name, "den_" + name, 2) for name in RATES}
     return agg.select("uf", "recorte", "ano", *[c.alias(n) for n, c in cols.items()],
                       cols["abandono"].alias("valor"))
 
@@ -48,9 +48,9 @@ def qua_ideb_escolas_ept(escola: DataFrame, ideb: DataFrame,
     schools = escola.filter(F.col("ano").isin(list(years)) & (c0(m("medio_tecnico")) > 0)).select(
         "ano", F.col("sigla_uf").alias("_uf_escola"), "id_escola", "rede")
     rows = idx.join(schools, ["id_escola", "ano"]).filter(F.col("sigla_uf") == F.col("_uf_escola"))
-    agg = scope_rollup(rows, ["ano"], {"_mean": mavg("ideb"), "n_escolas": mcount()},
+    agg = scope_rollup(rows, ["ano"], {"_sum": msum(exact("ideb")), "n_escolas": mcount()},
                        network_cuts())
-    return agg.select("uf", "recorte", "ano", half_up("_mean", 2).alias("valor"), "n_escolas")
+    return agg.select("uf", "recorte", "ano", round_ratio("_sum", "n_escolas", 2).alias("valor"), "n_escolas")
 
 
 def qua_razao_aluno_professor_ept(escola: DataFrame) -> DataFrame:
@@ -64,8 +64,7 @@ def qua_razao_aluno_professor_ept(escola: DataFrame) -> DataFrame:
     }, network_cuts(), drop_empty_cuts=False)
     agg = latest_period(agg, ["uf"]).filter(F.col("_n_q") > 0)
     return agg.select("uf", "recorte", "ano", "matriculas", "docentes",
-                      F.when(F.col("docentes") != 0, half_up(ratio("matriculas", "docentes"), 2))
-                      .alias("valor"))
+                      round_ratio("matriculas", "docentes", 2).alias("valor"))
 
 
 def towns_with_ept(escola: DataFrame) -> DataFrame:
@@ -91,24 +90,36 @@ def qua_saeb_proficiencia_ept(escola: DataFrame, saeb: DataFrame, serie: int = 1
                      "left_semi")
     served = towns_with_ept(escola).withColumn("_ept", F.lit(True))
     rows = rows.join(served, "id_municipio", "left").withColumn("_ept", F.coalesce("_ept", F.lit(False)))
+    # Means are exact ratios (sum of decimal scores, count), so differences
+    # and their mean round correctly on true ties.
     aggs = {}
     for s in ("mat", "por"):
         is_s = F.col("_subject") == s
-        aggs[f"{s}_com"] = mavg(F.when(is_s & F.col("_ept"), F.col("media")))
-        aggs[f"{s}_sem"] = mavg(F.when(is_s & ~F.col("_ept"), F.col("media")))
+        for side, cond in (("com", F.col("_ept")), ("sem", ~F.col("_ept"))):
+            aggs[f"{s}_{side}_s"] = msum(F.when(is_s & cond, exact("media")))
+            aggs[f"{s}_{side}_n"] = mcount_if(is_s & cond)
     agg = scope_rollup(rows, ["ano"], aggs)
     out = years.select("uf", "ano").join(agg, ["uf", "ano"], "left")
-    d_mat = F.col("mat_com") - F.col("mat_sem")
-    d_por = F.col("por_com") - F.col("por_sem")
-    mean_diff = F.when(d_mat.isNotNull() & d_por.isNotNull(), (d_mat + d_por) / 2) \
-        .otherwise(F.coalesce(d_mat, d_por))
+
+    def mean(s: str, side: str) -> tuple:
+        n = F.col(f"{s}_{side}_n")
+        return F.col(f"{s}_{side}_s"), F.when(n > 0, n)
+
+    d_mat = ratio_diff(mean("mat", "com"), mean("mat", "sem"))
+    d_por = ratio_diff(mean("por", "com"), mean("por", "sem"))
+    both = ratio_mean2(d_mat, d_por)
+    has_mat, has_por = d_mat[1].isNotNull() & d_mat[0].isNotNull(), d_por[1].isNotNull() & d_por[0].isNotNull()
+    valor = (F.when(has_mat & has_por, round_ratio(*both, 1))
+             .when(has_mat, round_ratio(*d_mat, 1)).when(has_por, round_ratio(*d_por, 1)))
     return out.select(
         "uf", "ano",
-        half_up("mat_com", 1).alias("mat_com_ept"), half_up("mat_sem", 1).alias("mat_sem_ept"),
-        half_up(d_mat, 1).alias("mat_diferenca"),
-        half_up("por_com", 1).alias("por_com_ept"), half_up("por_sem", 1).alias("por_sem_ept"),
-        half_up(d_por, 1).alias("por_diferenca"),
-        half_up(mean_diff, 1).alias("valor"),
+        round_ratio(*mean("mat", "com"), 1).alias("mat_com_ept"),
+        round_ratio(*mean("mat", "sem"), 1).alias("mat_sem_ept"),
+        round_ratio(*d_mat, 1).alias("mat_diferenca"),
+        round_ratio(*mean("por", "com"), 1).alias("por_com_ept"),
+        round_ratio(*mean("por", "sem"), 1).alias("por_sem_ept"),
+        round_ratio(*d_por, 1).alias("por_diferenca"),
+        valor.alias("valor"),
     )
 
 
@@ -125,13 +136,14 @@ def qua_abandono_em_ept(escola: DataFrame, indicadores: DataFrame, first_year: i
     with_ept = (c0(m("profissional_tecnica")) + c0(m("medio_tecnico"))) > 0
     medio = m("medio")
     agg = scope_rollup(rows, ["ano"], {
-        "num_com": msum(F.when(with_ept, F.col("taxa_abandono_em") * medio)),
+        "num_com": msum(F.when(with_ept, exact("taxa_abandono_em") * medio)),
         "den_com": msum(F.when(with_ept, medio)),
-        "num_sem": msum(F.when(~with_ept, F.col("taxa_abandono_em") * medio)),
+        "num_sem": msum(F.when(~with_ept, exact("taxa_abandono_em") * medio)),
         "den_sem": msum(F.when(~with_ept, medio)),
     })
-    com, sem = ratio("num_com", "den_com"), ratio("num_sem", "den_sem")
-    return agg.select("uf", "ano", half_up(com, 2).alias("com_ept_pct"),
-                      half_up(sem, 2).alias("sem_ept_pct"),
-                      half_up(sem - com, 2).alias("diferenca_pp"),
-                      half_up(com, 2).alias("valor"))
+    com = (F.col("num_com"), F.when(F.col("den_com") != 0, F.col("den_com")))
+    sem = (F.col("num_sem"), F.when(F.col("den_sem") != 0, F.col("den_sem")))
+    return agg.select("uf", "ano", round_ratio(*com, 2).alias("com_ept_pct"),
+                      round_ratio(*sem, 2).alias("sem_ept_pct"),
+                      round_ratio(*ratio_diff(sem, com), 2).alias("diferenca_pp"),
+                      round_ratio(*com, 2).alias("valor"))
