@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import NATION, STATE_CODES
-from vocatlas.plans import benchmarks, checks, profiling, reports
+from vocatlas.plans import benchmarks, checks, official, profiling, reports
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
 from vocatlas.sources import scan
 from vocatlas.sources.scan import Sources
@@ -305,3 +305,14 @@ def subpopulation_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_sources(spark: SparkSession, base: str) -> DataFrame:
     return profiling.profile_sources(spark, _src(spark, base), reports.work_folder(spark, "profile"))
+
+
+def reconcile_official(spark: SparkSession, base: str) -> DataFrame:
+    """Computed yearly values of the indicators with published figures, against those figures."""
+    s = _src(spark, base)
+    values = official.yearly_values({
+        "qua_ideb_escolas_ept": quality.qua_ideb_escolas_ept(s.escola, s.ideb),
+        "mer_neet_rate": survey.mer_neet_rate(s.pnad),
+        "pne_m12a": targets.pne_m12a(s.escola),
+    })
+    return official.reconcile_official(values, official.official_df(spark))
