@@ -135,3 +135,21 @@ def with_scopes(df: DataFrame, state_col: str = "sigla_uf", scope_col: str = "uf
     """
     return df.withColumn(scope_col, F.explode(F.array(F.col(state_col), F.lit(NATION)))) \
              .filter(F.col(scope_col).isNotNull())
+
+
+def keep_latest_periods(df: DataFrame, period: str = "ano", state_col: str = "sigla_uf") -> DataFrame:
+    """Rows whose period is their state's latest or the nation's latest.
+
+    Used before costly aggregates (quantile sketches) that only the latest
+    period of each scope needs: a narrow pass finds each state's latest
+    period (a table of at most 28 rows, broadcast), and rows of any other
+    period are dropped before the aggregation.  Rows with a null state count
+    only for the nation.
+    """
+    latest = df.groupBy(state_col).agg(F.max(period).alias("_state_latest"))
+    latest = latest.withColumn("_nation_latest", F.max("_state_latest").over(Window.partitionBy(F.lit(0))))
+    joined = df.join(F.broadcast(latest.withColumnRenamed(state_col, "_s")),
+                     df[state_col].eqNullSafe(F.col("_s")))
+    keep = (F.col(period) == F.col("_nation_latest")) | (
+        F.col(state_col).isNotNull() & (F.col(period) == F.col("_state_latest")))
+    return joined.filter(keep).drop("_s", "_state_latest", "_nation_latest")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.functions import c0, half_up, safe_percent
@@ -136,30 +136,35 @@ def cob_perfil_alunos(escola: DataFrame) -> DataFrame:
 def cob_alcance_ponderado(escola: DataFrame, municipio: DataFrame, k: int = 5) -> DataFrame:
     """Share of upper-secondary enrolment in towns with vocational supply.
 
-    Also lists the ``k`` largest towns without supply.  Schools are first
-    reduced to town × year, a table bounded by the directory, before any
-    per-scope work.
+    Also lists the ``k`` largest towns without supply.  Schools are reduced
+    to scope x year x town (a table bounded by the directory) in one
+    aggregation; each scope's latest year, its share and its list then come
+    from windows and one grouping over that small table, so the census is
+    read once.
     """
-    years = scope_rollup(escola, [], {"ano": lambda _: F.max("ano")})
     ept_d = c0(m("profissional_tecnica")) + c0(m("medio_tecnico")) + c0(m("eja_medio_tecnico"))
-    towns = (escola.filter(F.col("id_municipio").isNotNull())
-             .groupBy("sigla_uf", "ano", "id_municipio")
-             .agg(F.sum(c0(m("medio"))).alias("em"), F.sum(ept_d).alias("ept"))
-             .join(municipio.select("id_municipio", "nome"), "id_municipio"))
-    towns = with_scopes(towns).join(years.select("uf", "ano"), ["uf", "ano"])
-    valor = towns.groupBy("uf").agg(
-        F.sum(F.when(F.col("ept") > 0, F.col("em"))).alias("_served"),
-        F.sum("em").alias("_all"))
-    unserved = towns.filter((F.col("ept") == 0) & (F.col("em") > 0)).withColumn(
-        "municipio", F.coalesce(F.trim(F.col("nome")), F.lit("—"))
-    ).withColumn("pop_em_proxy", F.col("em"))
-    top = top_k_array(unserved, ["uf"], [F.col("em").desc(), F.col("id_municipio")], k,
-                      ["municipio", "pop_em_proxy"], "top5_sem_oferta")
-    out = years.select("uf", "ano").join(valor, "uf", "left").join(top, "uf", "left")
-    empty = F.array().cast("array<struct<municipio:string,pop_em_proxy:bigint>>")
-    return out.select(
+    # Every school row counts towards the scope's latest year, so rows
+    # without a town stay in as a town-less group.
+    towns = scope_rollup(escola, ["ano", "id_municipio"], {
+        "em": msum(c0(m("medio"))), "ept": msum(ept_d)})
+    towns = latest_period(towns, ["uf"])
+    directory = municipio.select("id_municipio", "nome", F.lit(True).alias("_known"))
+    in_directory = towns.join(F.broadcast(directory), "id_municipio", "left") \
+        .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
+    unserved = F.col("_known") & (F.col("ept") == 0) & (F.col("em") > 0)
+    order = Window.partitionBy("uf").orderBy(unserved.desc(), F.col("em").desc(), F.col("id_municipio"))
+    ranked = in_directory.withColumn("_r", F.row_number().over(order))
+    entry = F.struct(F.col("_r"), F.coalesce(F.trim(F.col("nome")), F.lit("—")).alias("municipio"),
+                     F.col("em").alias("pop_em_proxy"))
+    per_scope = ranked.groupBy("uf").agg(
+        F.max("ano").alias("ano"),
+        F.sum(F.when(F.col("_known") & (F.col("ept") > 0), F.col("em"))).alias("_served"),
+        F.sum(F.when(F.col("_known"), F.col("em"))).alias("_all"),
+        F.sort_array(F.collect_list(F.when(unserved & (F.col("_r") <= k), entry))).alias("_top"))
+    return per_scope.select(
         "uf", "ano",
         F.coalesce(safe_percent(F.coalesce(F.col("_served"), F.lit(0)), F.col("_all"), 1,
                                 on_zero=0.0), F.lit(0.0)).alias("valor"),
-        F.coalesce(F.col("top5_sem_oferta"), empty).alias("top5_sem_oferta"),
+        F.transform("_top", lambda x: F.struct(x["municipio"].alias("municipio"),
+                                               x["pop_em_proxy"].alias("pop_em_proxy"))).alias("top5_sem_oferta"),
     )

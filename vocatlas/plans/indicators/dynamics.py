@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import STATE_NETWORK, TOTAL, scopes_df
 from vocatlas.functions import half_up
-from vocatlas.operators.scope import msum, network_cuts, scope_rollup
+from vocatlas.operators.scope import MaskedAgg, msum, network_cuts, scope_rollup
 from vocatlas.operators.windows import period_growth
 
 
@@ -49,20 +49,29 @@ def din_cursos_novos_ept(turma: DataFrame, first_year: int = 2020, current_year:
                            & F.col("id_curso_educacao_profissional").isNotNull())
               .select("ano", "sigla_uf", "rede", "id_escola",
                       F.col("id_curso_educacao_profissional").alias("curso")))
-    key = ["id_escola", "curso"]
-    current = offers.filter(F.col("ano") == current_year)
-    history = offers.filter(F.col("ano") < current_year).select(*key).distinct()
-    last = offers.filter(F.col("ano") == previous_year)
-    opened = current.join(history, key, "left_anti").withColumn("_kind", F.lit("novos"))
-    closed = last.join(current.select(*key).distinct(), key, "left_anti") \
-        .withColumn("_kind", F.lit("fechados"))
-    events = opened.unionByName(closed)
-    pair = F.struct("id_escola", "curso")
-    counts = scope_rollup(events, [], {
-        kind: (lambda m, kind=kind: F.count_distinct(
-            F.when((F.col("_kind") == kind) & (F.lit(True) if m is None else m), pair)))
-        for kind in ("novos", "fechados")
-    }, network_cuts(), drop_empty_cuts=False)
+    # One pass: per offering and state, which years and networks it appears
+    # in; then, per offering across states, whether it existed before or now.
+    is_state = F.col("rede") == "2"
+    per_state = offers.groupBy("id_escola", "curso", "sigla_uf").agg(
+        F.max(F.col("ano") == current_year).alias("_cur"),
+        F.max((F.col("ano") == current_year) & is_state).alias("_cur_st"),
+        F.max(F.col("ano") == previous_year).alias("_prev"),
+        F.max((F.col("ano") == previous_year) & is_state).alias("_prev_st"),
+        F.max(F.col("ano") < current_year).alias("_hist"))
+    pair = Window.partitionBy("id_escola", "curso")
+    flagged = per_state.withColumn("_cur_any", F.max("_cur").over(pair)) \
+        .withColumn("_hist_any", F.max("_hist").over(pair))
+    opened = F.col("_cur") & ~F.col("_hist_any")
+    closed = F.col("_prev") & ~F.col("_cur_any")
+    key = F.struct("id_escola", "curso")
+
+    def count(cond: Column, state_cond: Column) -> MaskedAgg:
+        return lambda m: F.count_distinct(F.when(cond if m is None else (cond & state_cond), key))
+
+    counts = scope_rollup(flagged, [], {
+        "novos": count(opened, F.col("_cur_st")),
+        "fechados": count(closed, F.col("_prev_st")),
+    }, {TOTAL: None, STATE_NETWORK: F.lit(True)}, drop_empty_cuts=False)
     spine = scopes_df(turma.sparkSession).withColumn(
         "recorte", F.explode(F.array(F.lit(TOTAL), F.lit(STATE_NETWORK))))
     out = spine.join(counts.select("uf", "recorte", "novos", "fechados"), ["uf", "recorte"], "left")

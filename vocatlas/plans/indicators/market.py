@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import scopes_df
 from vocatlas.functions import course_axis, half_up, ratio, safe_percent
 from vocatlas.operators.filters import code_family, crosswalk
 from vocatlas.operators.scope import (
-    global_latest, latest_period, mcount_if, msum, scope_rollup, unmasked, with_scopes,
+    global_latest, keep_latest_periods, latest_period, mcount_if, msum, scope_rollup, unmasked, with_scopes,
 )
 from vocatlas.operators.topk import top_k, top_k_array
 from vocatlas.plans.indicators.coverage import qualifying_courses
@@ -57,11 +57,18 @@ def mer_saldo_caged_tecnicos(caged: DataFrame, first_year: int = 2020, last_year
     """Calendar-year net hiring in technician occupations and the k codes that moved most."""
     rows = technicians(caged, exclude_33=False).filter(F.col("ano").between(first_year, last_year))
     per_code = scope_rollup(rows, ["ano", "cbo_2002"], {"saldo": msum("saldo_movimentacao")})
-    totals = per_code.groupBy("uf", "ano").agg(F.sum("saldo").alias("valor"))
-    top = top_k_array(per_code.withColumnRenamed("cbo_2002", "cbo"), ["uf", "ano"],
-                      [F.abs("saldo").desc(), F.col("cbo")], k, ["cbo", "saldo"], "top_3")
-    return totals.join(top, ["uf", "ano"], "left").select(
-        "uf", "ano", "valor", "top_3", F.concat(F.col("ano").cast("string"), F.lit("-Q1")).alias("vintage"))
+    # The year's total rides along as a window sum, so the per-code table is
+    # read once for both the total and the top-k list.
+    w = Window.partitionBy("uf", "ano")
+    ranked = per_code.withColumn("_total", F.sum("saldo").over(w)).withColumn(
+        "_rank", F.row_number().over(w.orderBy(F.abs("saldo").desc(), F.col("cbo_2002")))).filter(F.col("_rank") <= k)
+    folded = ranked.groupBy("uf", "ano").agg(
+        F.first("_total").alias("valor"),
+        F.sort_array(F.collect_list(F.struct("_rank", F.col("cbo_2002").alias("cbo"), "saldo"))).alias("_top"))
+    return folded.select(
+        "uf", "ano", "valor",
+        F.transform("_top", lambda x: F.struct(x["cbo"].alias("cbo"), x["saldo"].alias("saldo"))).alias("top_3"),
+        F.concat(F.col("ano").cast("string"), F.lit("-Q1")).alias("vintage"))
 
 
 SCHOOLING_GROUPS = {
@@ -105,7 +112,7 @@ def mer_premio_salarial_escolaridade(rais: DataFrame, first_year: int = 2019,
 def mer_demanda_cbo_top(caged: DataFrame, cbo: DataFrame, min_hires: int = 10, k: int = 15,
                         k_saldo: int = 10, k_salario: int = 3, min_hires_pay: int = 50) -> DataFrame:
     """Technician occupations with the largest net hiring in each scope's latest year."""
-    rows = technicians(caged)
+    rows = keep_latest_periods(technicians(caged))
     per_code = scope_rollup(rows, ["ano", "cbo_2002"], {
         "saldo": msum("saldo_movimentacao"),
         "admissoes": mcount_if(_hire()),
@@ -114,16 +121,18 @@ def mer_demanda_cbo_top(caged: DataFrame, cbo: DataFrame, min_hires: int = 10, k
     per_code = latest_period(per_code, ["uf"])
     kept = top_k(per_code.filter(F.col("admissoes") >= min_hires), ["uf"],
                  [F.col("saldo").desc(), F.col("cbo_2002")], k)
-    pay_rank = top_k(kept.filter((F.col("saldo") > 0) & (F.col("admissoes") >= min_hires_pay)),
-                     ["uf"], [F.coalesce(F.col("_q")[1], F.lit(0.0)).desc(), F.col("cbo_2002")],
-                     k_salario, rank_col="_pay").select("uf", "cbo_2002", "_pay")
-    out = kept.join(pay_rank, ["uf", "cbo_2002"], "left").join(cbo, "cbo_2002", "left")
+    # Pay ranking among the kept codes: eligible codes first, by median.
+    eligible = (F.col("saldo") > 0) & (F.col("admissoes") >= min_hires_pay)
+    pay_order = Window.partitionBy("uf").orderBy(eligible.desc(), F.coalesce(F.col("_q")[1], F.lit(0.0)).desc(),
+                                                 F.col("cbo_2002"))
+    kept = kept.withColumn("_pay", F.when(eligible, F.row_number().over(pay_order)))
+    out = kept.join(F.broadcast(cbo), "cbo_2002", "left")
     return out.select(
         "uf", "ano", F.col("posicao").cast("int"), F.col("cbo_2002").alias("cbo"), "descricao",
         "saldo", "admissoes",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
         (F.col("posicao") <= k_saldo).alias("top_saldo"),
-        F.col("_pay").isNotNull().alias("top_salario"),
+        F.coalesce(F.col("_pay") <= k_salario, F.lit(False)).alias("top_salario"),
     )
 
 
@@ -135,27 +144,30 @@ def mer_demanda_mesorregiao(caged: DataFrame, municipio: DataFrame, min_abs_sald
     a directory of fixed size, so Spark broadcasts it and the hot town never
     drives a shuffle of raw rows.
     """
-    rows = technicians(caged).filter(F.col("id_municipio").isNotNull())
-    years = scope_rollup(rows, [], {"ano": lambda _: F.max("ano")}).select("uf", "ano")
+    rows = keep_latest_periods(technicians(caged).filter(F.col("id_municipio").isNotNull()))
     towns = municipio.select("id_municipio", F.col("sigla_uf").alias("_uf_meso"),
                              "id_mesorregiao", "nome_mesorregiao")
-    joined = rows.join(towns, "id_municipio")
-    per_meso = scope_rollup(joined, ["ano", "id_mesorregiao"], {
+    # Left join: towns missing from the directory still count when choosing
+    # each scope's latest year; their (null) mesoregion group is dropped after.
+    joined = rows.join(F.broadcast(towns), "id_municipio", "left") \
+        .withColumn("_matched", F.col("_uf_meso").isNotNull())
+    per_meso = scope_rollup(joined, ["ano", "_matched", "id_mesorregiao"], {
         "saldo": msum("saldo_movimentacao"),
         "admissoes": mcount_if(_hire()),
         "_q": unmasked(_quartiles(_hire() & (F.col("salario_mensal") > 0))),
         "nome_mesorregiao": unmasked(F.min("nome_mesorregiao")),
         "_states": unmasked(F.collect_set("_uf_meso")),
     })
-    per_meso = per_meso.join(years, ["uf", "ano"])
+    per_meso = latest_period(per_meso, ["uf"]).filter(F.col("_matched"))
     kept = top_k(per_meso.filter(F.abs("saldo") >= min_abs_saldo), ["uf"],
                  [F.col("saldo").desc(), F.col("id_mesorregiao")], k)
-    totals = kept.groupBy("uf").agg(
-        F.sum("saldo").alias("saldo_total"), F.count(F.lit(1)).alias("n_mesorregioes"),
-        (F.size(F.array_distinct(F.flatten(F.collect_list("_states")))) > 1).alias("modo_nacional"))
-    out = kept.join(totals, "uf")
+    w = Window.partitionBy("uf")
+    kept = (kept.withColumn("saldo_total", F.sum("saldo").over(w))
+            .withColumn("n_mesorregioes", F.count(F.lit(1)).over(w))
+            .withColumn("modo_nacional",
+                        F.size(F.array_distinct(F.flatten(F.collect_list("_states").over(w)))) > 1))
     pay_ok = F.col("admissoes") >= min_hires_pay
-    return out.select(
+    return kept.select(
         "uf", "ano", "id_mesorregiao", "nome_mesorregiao", "saldo", "admissoes",
         *[F.when(pay_ok, F.col("_q")[i]).alias(n) for i, n in enumerate(["p25", "p50", "p75"])],
         F.when(F.col("saldo_total") != 0, safe_percent("saldo", "saldo_total", 2)).alias("share_pct"),
@@ -172,17 +184,24 @@ def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, first_year: int =
     """
     supply_rows = qualifying_courses(turma, first_year, last_year).withColumn(
         "eixo", course_axis("id_curso_educacao_profissional"))
+    by_scope = Window.partitionBy("uf")
     supply = latest_period(scope_rollup(supply_rows, ["ano", "eixo"],
                                         {"matriculas": msum("quantidade_matriculas")}), ["uf"])
-    supply_total = supply.groupBy("uf").agg(F.sum("matriculas").alias("_tot_m"), F.max("ano").alias("_ano"))
+    # Totals include null and out-of-range axes; they ride along as window sums.
+    supply = supply.withColumn("_tot_m", F.sum("matriculas").over(by_scope))
     demand_rows = technicians(caged).filter(_hire() & (F.col("ano") == global_latest(caged))) \
         .withColumn("eixo", occupation_axis()).filter(F.col("eixo").isNotNull())
     demand = scope_rollup(demand_rows, ["eixo"], {"admissoes": lambda m: F.count(F.lit(1))})
-    demand_total = demand.groupBy("uf").agg(F.sum("admissoes").alias("_tot_a"))
+    demand = demand.withColumn("_tot_a", F.sum("admissoes").over(by_scope))
     spine = scopes_df(turma.sparkSession).withColumn("eixo", F.explode(F.sequence(F.lit(1), F.lit(len(AXES)))))
-    out = (spine.join(supply.select("uf", "eixo", "matriculas"), ["uf", "eixo"], "left")
-           .join(demand.select("uf", "eixo", "admissoes"), ["uf", "eixo"], "left")
-           .join(supply_total, "uf", "left").join(demand_total, "uf", "left"))
+    # A full join keeps supply rows of null or out-of-range axes long enough
+    # to spread the scope totals over the spine; they are dropped afterwards.
+    out = (spine.withColumn("_spine", F.lit(True))
+           .join(supply.select("uf", "eixo", "matriculas", "_tot_m"), ["uf", "eixo"], "full")
+           .join(demand.select("uf", "eixo", "admissoes", "_tot_a"), ["uf", "eixo"], "left")
+           .withColumn("_tot_m", F.max("_tot_m").over(by_scope))
+           .withColumn("_tot_a", F.max("_tot_a").over(by_scope))
+           .filter(F.col("_spine")))
     mat = F.coalesce(F.col("matriculas"), F.lit(0))
     adm = F.coalesce(F.col("admissoes"), F.lit(0))
     oferta = F.when(F.col("_tot_m") > 0, safe_percent(mat, "_tot_m", 2))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import TOTAL
@@ -78,16 +78,14 @@ def qua_saeb_proficiencia_ept(escola: DataFrame, saeb: DataFrame, serie: int = 1
     """State-network grade-12 scores in towns with vocational supply against towns without."""
     subject = (F.when(F.col("disciplina").isin(MATH_ALIASES), F.lit("mat"))
                .when(F.col("disciplina").isin(PORTUGUESE_ALIASES), F.lit("por")))
-    years = scope_rollup(saeb, [], {"ano": lambda _: F.max("ano")})
-    rows = (saeb.filter((F.col("serie") == serie) & (F.col("rede") == rede)
-                        & F.col("media").isNotNull())
-            .withColumn("_subject", subject).filter(F.col("_subject").isNotNull()))
+    qualifying = ((F.col("serie") == serie) & (F.col("rede") == rede) & F.col("media").isNotNull()
+                  & subject.isNotNull())
     # Several aliases of one subject in one town and year: the first alias in
-    # sort order stands for the subject.
-    first_alias = rows.groupBy("sigla_uf", "ano", "id_municipio", "_subject").agg(
-        F.min("disciplina").alias("disciplina"))
-    rows = rows.join(first_alias, ["sigla_uf", "ano", "id_municipio", "_subject", "disciplina"],
-                     "left_semi")
+    # sort order stands for the subject (a window over the town's rows).
+    town = Window.partitionBy("sigla_uf", "ano", "id_municipio", "_subject")
+    rows = (saeb.withColumn("_subject", F.when(qualifying, subject))
+            .withColumn("_first", F.min(F.when(qualifying, F.col("disciplina"))).over(town))
+            .withColumn("_use", qualifying & (F.col("disciplina") == F.col("_first"))))
     served = towns_with_ept(escola).withColumn("_ept", F.lit(True))
     rows = rows.join(served, "id_municipio", "left").withColumn("_ept", F.coalesce("_ept", F.lit(False)))
     # Means are exact ratios (sum of decimal scores, count), so differences
@@ -96,10 +94,11 @@ def qua_saeb_proficiencia_ept(escola: DataFrame, saeb: DataFrame, serie: int = 1
     for s in ("mat", "por"):
         is_s = F.col("_subject") == s
         for side, cond in (("com", F.col("_ept")), ("sem", ~F.col("_ept"))):
-            aggs[f"{s}_{side}_s"] = msum(F.when(is_s & cond, exact("media")))
-            aggs[f"{s}_{side}_n"] = mcount_if(is_s & cond)
-    agg = scope_rollup(rows, ["ano"], aggs)
-    out = years.select("uf", "ano").join(agg, ["uf", "ano"], "left")
+            aggs[f"{s}_{side}_s"] = msum(F.when(F.col("_use") & is_s & cond, exact("media")))
+            aggs[f"{s}_{side}_n"] = mcount_if(F.col("_use") & is_s & cond)
+    # All saeb rows take part, so each scope's latest year is chosen before
+    # the grade, network and subject filters.
+    out = latest_period(scope_rollup(rows, ["ano"], aggs), ["uf"])
 
     def mean(s: str, side: str) -> tuple:
         n = F.col(f"{s}_{side}_n")

@@ -145,18 +145,18 @@ def mer_desfecho_29_pnad(pnad: DataFrame, age: int = 29, min_n: int = 50) -> Dat
     before respondents outside the two race groups are dropped.  All four
     groups appear; an empty group is flagged with a sample of 0.
     """
-    rows = pnad.filter((F.col("V2009") == age) & F.col("V1028").isNotNull())
-    years = scope_rollup(rows, [], {"ano": lambda _: F.max("ano")}).select("uf", "ano")
+    rows = pnad.filter((F.col("V2009") == age) & F.col("V1028").isNotNull()).withColumn("_out", outcome_at_29())
     race = F.when(F.col("V2010") == "1", "B").when(F.col("V2010").isin("2", "4"), "N")
     sex = F.when(F.col("V2007") == "1", "H").when(F.col("V2007") == "2", "M")
-    grouped = rows.withColumn("grupo", F.concat(sex, race)).filter(F.col("grupo").isNotNull()) \
-        .withColumn("_out", outcome_at_29())
+    group = F.concat(sex, race)
     aggs = {"_w": msum("V1028"), "n_amostral": mcount()}
     for o in OUTCOMES_29:
         aggs["_w_" + o] = msum(F.when(F.col("_out") == o, F.col("V1028")))
-    cells = scope_rollup(grouped, ["ano", "grupo"], aggs)
-    spine = years.withColumn("grupo", F.explode(F.array(*[F.lit(g) for g in GROUPS_29])))
-    out = spine.join(cells.drop("n_linhas"), ["uf", "ano", "grupo"], "left") \
-        .withColumn("n_amostral", F.coalesce(F.col("n_amostral"), F.lit(0)))
-    small, shares = _suppressed_shares(out, OUTCOMES_29, min_n)
-    return out.select("uf", "ano", "grupo", "n_amostral", small.alias("insuficiente"), *shares)
+    # The four groups are masked aggregates over all rows of the age, so each
+    # appears for every scope and year (empty ones with n = 0), and the
+    # latest year is chosen over all respondents before the race filter.
+    cells = scope_rollup(rows, ["ano"], aggs, {g: F.coalesce(group == g, F.lit(False)) for g in GROUPS_29},
+                         drop_empty_cuts=False)
+    cells = latest_period(cells, ["uf"]).withColumnRenamed("recorte", "grupo")
+    small, shares = _suppressed_shares(cells, OUTCOMES_29, min_n)
+    return cells.select("uf", "ano", "grupo", "n_amostral", small.alias("insuficiente"), *shares)
