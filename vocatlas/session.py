@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -19,15 +20,22 @@ DEFAULT_CONF = {
 
 def get_session(master: str | None = None, app_name: str = "vocatlas",
                 conf: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session, or build one with the library defaults.
+    """Return the active session untouched, or build one with the library defaults.
 
-    Settings already present on a cluster are never overridden; the defaults
-    only fill gaps.
+    Defaults only fill settings that spark-submit or spark-defaults left
+    unset; ``conf`` holds the caller's explicit choices and always applies.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
+    submitted = SparkConf()  # what spark-submit or spark-defaults already set
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in DEFAULT_CONF.items():
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
+    for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
