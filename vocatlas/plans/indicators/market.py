@@ -176,11 +176,13 @@ def mer_demanda_mesorregiao(caged: DataFrame, municipio: DataFrame, min_abs_sald
 
 
 def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, first_year: int = 2020,
-                           last_year: int = 2024, tolerance: float = 5.0) -> DataFrame:
+                           last_year: int = 2024, tolerance: float = 5.0,
+                           year_basis: DataFrame | None = None) -> DataFrame:
     """Training supply against hiring demand for each of the 13 technology axes.
 
     Supply: course enrolment by axis in the scope's latest year with courses.
-    Demand: technician hires by axis in the latest year of the whole register.
+    Demand: technician hires by axis in the latest year of the whole register
+    (``year_basis``, by default ``caged`` itself, when ``caged`` is restricted).
     """
     supply_rows = qualifying_courses(turma, first_year, last_year).withColumn(
         "eixo", course_axis("id_curso_educacao_profissional"))
@@ -189,7 +191,8 @@ def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, first_year: int =
                                         {"matriculas": msum("quantidade_matriculas")}), ["uf"])
     # Totals include null and out-of-range axes; they ride along as window sums.
     supply = supply.withColumn("_tot_m", F.sum("matriculas").over(by_scope))
-    demand_rows = technicians(caged).filter(_hire() & (F.col("ano") == global_latest(caged))) \
+    basis = caged if year_basis is None else year_basis
+    demand_rows = technicians(caged).filter(_hire() & (F.col("ano") == global_latest(basis))) \
         .withColumn("eixo", occupation_axis()).filter(F.col("eixo").isNotNull())
     demand = scope_rollup(demand_rows, ["eixo"], {"admissoes": lambda m: F.count(F.lit(1))})
     demand = demand.withColumn("_tot_a", F.sum("admissoes").over(by_scope))

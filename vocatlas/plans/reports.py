@@ -69,7 +69,9 @@ SPECS: dict[str, CardSpec] = {
     "qua_taxas_rendimento_ept": CardSpec(lambda s: quality.qua_taxas_rendimento_ept(s.escola, s.indicadores), series=5),
     "qua_ideb_escolas_ept": CardSpec(lambda s: quality.qua_ideb_escolas_ept(s.escola, s.ideb), series=5),
     "qua_razao_aluno_professor_ept": CardSpec(lambda s: quality.qua_razao_aluno_professor_ept(s.escola), series=5),
-    "qua_saeb_proficiencia_ept": CardSpec(lambda s: quality.qua_saeb_proficiencia_ept(s.escola, s.saeb)),
+    # Towns with supply and course history match across states, so these
+    # two read whole tables even when a build is restricted to one state.
+    "qua_saeb_proficiencia_ept": CardSpec(lambda s: quality.qua_saeb_proficiencia_ept(s.whole("escola"), s.saeb)),
     "qua_abandono_em_ept": CardSpec(lambda s: quality.qua_abandono_em_ept(s.escola, s.indicadores), series=5),
     "inf_conectividade_ept": CardSpec(lambda s: infrastructure.inf_conectividade_ept(s.escola), series=5),
     "mer_saldo_caged_tecnicos": CardSpec(lambda s: market.mer_saldo_caged_tecnicos(s.caged), series=5,
@@ -81,7 +83,8 @@ SPECS: dict[str, CardSpec] = {
                                     order=("posicao",)),
     "mer_demanda_mesorregiao": CardSpec(lambda s: market.mer_demanda_mesorregiao(s.caged, s.municipio),
                                         layout="items", order=("saldo_desc", "id_mesorregiao")),
-    "mer_aderencia_eixo_cbo": CardSpec(lambda s: market.mer_aderencia_eixo_cbo(s.turma, s.caged),
+    "mer_aderencia_eixo_cbo": CardSpec(lambda s: market.mer_aderencia_eixo_cbo(s.turma, s.caged,
+                                                                               year_basis=s.whole("caged")),
                                        layout="items", order=("eixo",), vintage=_aderencia_vintage),
     "mer_coorte_sintetica_pnad": CardSpec(lambda s: survey.mer_coorte_sintetica_pnad(s.pnad), layout="items",
                                           order=("idade", "sexo")),
@@ -89,7 +92,7 @@ SPECS: dict[str, CardSpec] = {
                                      order=("grupo",)),
     "din_crescimento_matriculas_5y": CardSpec(lambda s: dynamics.din_crescimento_matriculas_5y(s.turma),
                                               vintage="2024", aliases={"crescimento_5y_pct": "valor"}),
-    "din_cursos_novos_ept": CardSpec(lambda s: dynamics.din_cursos_novos_ept(s.turma), vintage="2024",
+    "din_cursos_novos_ept": CardSpec(lambda s: dynamics.din_cursos_novos_ept(s.whole("turma")), vintage="2024",
                                      aliases={"saldo_liquido_2y": "valor"}),
     "pne_m12a": CardSpec(lambda s: targets.pne_m12a(s.escola), series=5, series_fill=0.0),
     "pne_m12b": CardSpec(lambda s: targets.pne_m12b(s.escola), series=10),
@@ -168,15 +171,16 @@ CUT_SCHEMA = "uf string, indicator string, recorte string, valor double, vintage
 
 
 def build_cut_tables(spark: SparkSession, base: str, work: str, codes: Sequence[str] = CODES,
-                     parallelism: int = 4) -> tuple[DataFrame, dict[str, str]]:
+                     parallelism: int = 4, states: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Compute and write every indicator's cut rows; return them and the failures.
 
     Each indicator runs as its own Spark job; an exception marks it failed
     (message cut to 200 characters) and its cards become unavailable.
     Results are written under ``work`` so that a rerun rewrites the same
-    files and later steps read small tables instead of recomputing.
+    files and later steps read small tables instead of recomputing.  With
+    ``states`` the sources are restricted to those states at the scan.
     """
-    sources = Sources(spark, base)
+    sources = Sources(spark, base, states)
     failures: dict[str, str] = {}
 
     def run(code: str) -> str | None:
@@ -373,7 +377,9 @@ def build_state_reports(spark: SparkSession, base: str, out_path: str, scopes: S
         validate_scope(s)
     built_at = built_at or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     work = work or work_folder(spark, "build")
-    cuts, failures = build_cut_tables(spark, base, work)
+    # A single state needs only its own rows; the nation needs them all.
+    only_states = scopes if NATION not in scopes and len(scopes) == 1 else None
+    cuts, failures = build_cut_tables(spark, base, work, states=only_states)
     values = values_table(cuts.filter(F.col("uf").isin(scopes)), scopes, failures)
     if benchmark and set(STATE_CODES) <= set(scopes):
         values = fill_benchmarks(values)

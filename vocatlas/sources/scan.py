@@ -77,18 +77,31 @@ def scan_source(spark: SparkSession, base: str, name: str, states: Iterable[str]
 
 
 class Sources:
-    """Lazy access to the ten sources under one base path."""
+    """Lazy access to the ten sources under one base path.
 
-    def __init__(self, spark: SparkSession, base: str):
+    With ``states`` every source that has a state column is restricted to
+    those states at the scan (the filter reaches the Parquet reader);
+    ``whole(name)`` still gives the unrestricted table for the few inputs
+    defined over the whole register, such as its latest year.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, states: Iterable[str] | None = None):
         self.spark = spark
         self.base = base
+        self.states = validate_states(list(states)) if states is not None else None
         self._cache: dict[str, DataFrame] = {}
 
+    def whole(self, name: str) -> DataFrame:
+        return read_source(self.spark, self.base, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_source(self.spark, self.base, name)
+            df = self.whole(name)
+            if self.states is not None and "sigla_uf" in SOURCES[name].fieldNames() and name != "municipio":
+                df = df.filter(F.col("sigla_uf").isin(self.states))
+            self._cache[name] = df
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:
