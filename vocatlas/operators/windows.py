@@ -54,24 +54,20 @@ def period_growth(base: Column, end: Column, years: int, min_base: float) -> tup
 
 
 def linear_projection(df: DataFrame, by: Sequence[str], value: str, horizon: int,
-                      period: str = "ano") -> DataFrame:
-    """Straight line from the first positive point through the last point.
-
-    Returns (by, base_ano, base_valor, fim_ano, fim_valor, projecao) where the
-    projection is evaluated at ``horizon`` and is null when the base is the
-    last point.  It is not a regression: two points fix the line.
+                      period: str = "ano", where: Column | None = None) -> tuple[Column, Column, Column]:
+    """Straight line from the first positive point through the last point, per group.
+
+    Returns window columns ``(base, end, projection)`` to add to ``df``:
+    ``base`` and ``end`` are structs ``(p, v)`` of period and value, and the
+    projection is evaluated at ``horizon`` (null when the base is the last
+    point or there is no positive point).  Only rows meeting ``where`` take
+    part.  It is not a regression: two points fix the line.
     """
-    agg = df.groupBy(*by).agg(
-        F.min_by(F.struct(F.col(period).alias("p"), F.col(value).alias("v")),
-                 F.when(F.col(value) > 0, F.col(period))).alias("_b"),
-        F.max_by(F.struct(F.col(period).alias("p"), F.col(value).alias("v")),
-                 F.col(period)).alias("_e"),
-    )
-    slope = (F.col("_e.v") - F.col("_b.v")).cast("double") / (F.col("_e.p") - F.col("_b.p"))
-    proj = F.col("_e.v") + slope * (F.lit(horizon) - F.col("_e.p"))
-    return agg.select(
-        *by,
-        F.col("_b.p").alias("base_ano"), F.col("_b.v").alias("base_valor"),
-        F.col("_e.p").alias("fim_ano"), F.col("_e.v").alias("fim_valor"),
-        F.when(F.col("_b.p").isNotNull() & (F.col("_b.p") != F.col("_e.p")), proj).alias("projecao"),
-    )
+    scope = Window.partitionBy(*by)
+    keep = F.lit(True) if where is None else where
+    point = F.struct(F.col(period).alias("p"), F.col(value).alias("v"))
+    base = F.min_by(point, F.when(keep & (F.col(value) > 0), F.col(period))).over(scope)
+    end = F.max_by(point, F.when(keep, F.col(period))).over(scope)
+    slope = (end["v"] - base["v"]).cast("double") / (end["p"] - base["p"])
+    projection = F.when(base["p"] != end["p"], end["v"] + slope * (F.lit(horizon) - end["p"]))
+    return base, end, projection

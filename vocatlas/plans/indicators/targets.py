@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vocatlas.catalog import TOTAL
 from vocatlas.functions import c0, half_up, ratio, safe_percent, trunc_long
 from vocatlas.operators.scope import msum, network_cuts, scope_rollup
+from vocatlas.operators.windows import linear_projection
 from vocatlas.plans.indicators.coverage import m
 
 
@@ -50,17 +51,11 @@ def pne_m12b(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
     # Base (first positive year) and end (last year) of the total cut, spread
     # over the scope's rows with window aggregates: no join back.
     on_total = F.col("recorte") == TOTAL
-    point = F.struct(F.col("ano").alias("p"), F.col("valor").alias("v"))
-    scope = Window.partitionBy("uf")
-    agg = agg.withColumn("_b", F.min_by(point, F.when(on_total & (F.col("valor") > 0), F.col("ano"))).over(scope)) \
-        .withColumn("_e", F.max_by(point, F.when(on_total, F.col("ano"))).over(scope))
-    slope = (F.col("_e.v") - F.col("_b.v")).cast("double") / (F.col("_e.p") - F.col("_b.p"))
-    projection = F.when(F.col("_b.p") != F.col("_e.p"),
-                        trunc_long(F.col("_e.v") + slope * (F.lit(horizon) - F.col("_e.p"))))
-    target = F.round(F.lit(target_factor) * F.col("_b.v")).cast("bigint")
+    base, _, projection = linear_projection(agg, ["uf"], "valor", horizon, where=on_total)
+    target = F.round(F.lit(target_factor) * base["v"]).cast("bigint")
     return agg.select("uf", "recorte", "ano", "valor",
                       F.when(on_total, target).alias("meta_2036"),
-                      F.when(on_total, projection).alias("projecao_2036"))
+                      F.when(on_total, trunc_long(projection)).alias("projecao_2036"))
 
 
 def pne_m12c(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,

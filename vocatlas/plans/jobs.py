@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import NATION, STATE_CODES
+from vocatlas.operators.scope import latest_period
 from vocatlas.plans import benchmarks, checks, official, profiling, reports
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
 from vocatlas.sources import scan
@@ -91,6 +92,20 @@ def mer_neet_rate(spark: SparkSession, base: str) -> DataFrame:
     return survey.mer_neet_rate(_src(spark, base).pnad)
 
 
+def neet_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Each scope's latest NEET rate, ranked and benchmarked among the states.
+
+    The smallest end-to-end slice of the engine: weighted survey rates for
+    every state and the nation in one plan, then quartile, national-mean and
+    rank (lower is better) over the state values.
+    """
+    latest = latest_period(survey.mer_neet_rate(_src(spark, base).pnad), ["uf"])
+    values = latest.select("uf", F.lit("mer_neet_rate").alias("indicator"), F.lit("total_estado").alias("recorte"),
+                           "ano", F.col("ano").cast("string").alias("vintage"), "valor")
+    ranked = benchmarks.fill_benchmarks(values)
+    return ranked.select("uf", "ano", "vintage", "valor", "posicao", "vs_top_quartile", "vs_media_nacional")
+
+
 def mer_demanda_cbo_top(spark: SparkSession, base: str) -> DataFrame:
     s = _src(spark, base)
     return market.mer_demanda_cbo_top(s.caged, s.cbo)
