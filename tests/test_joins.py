@@ -1,0 +1,70 @@
+"""Broadcast hints behind a size check, and the bounded latest-period lookup."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from vocatlas.catalog import constant_table
+from vocatlas.operators.joins import estimated_bytes, parse_bytes, small
+from vocatlas.operators.scope import keep_latest_periods
+
+
+def _hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_parse_bytes_reads_spark_size_settings():
+    assert parse_bytes("10485760b") == 10 * 1024 * 1024
+    assert parse_bytes("10MB") == 10 * 1024 * 1024
+    assert parse_bytes("2g") == 2 << 30
+    assert parse_bytes("-1") == -1
+    with pytest.raises(ValueError):
+        parse_bytes("ten")
+
+
+def test_small_side_is_hinted_and_large_side_is_not(spark):
+    tiny = constant_table(spark, [("a", 1), ("b", 2)], "k string, v int")
+    assert estimated_bytes(tiny) < 1024
+    assert _hinted(small(tiny))
+    assert not _hinted(small(tiny, max_bytes=1))
+    # Rows handed over as an RDD have no size estimate: no hint.
+    unknown = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert not _hinted(small(unknown))
+    # A range of a billion rows is estimated far above any broadcast bound.
+    huge = spark.range(1_000_000_000).withColumnRenamed("id", "k")
+    assert not _hinted(small(huge))
+
+
+def test_joins_give_the_same_rows_with_or_without_the_hint(spark):
+    facts = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "k string, x int")
+    names = constant_table(spark, [("a", "A"), ("c", "C")], "k string, name string")
+    hinted = facts.join(small(names), "k", "left").orderBy("x").collect()
+    plain = facts.join(small(names, max_bytes=1), "k", "left").orderBy("x").collect()
+    assert hinted == plain
+    assert [r.name for r in hinted] == ["A", None, "A", None]
+
+
+def test_session_without_broadcasts_gets_no_hint(spark):
+    tiny = constant_table(spark, [("a", 1)], "k string, v int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not _hinted(small(tiny))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keep_latest_periods_treats_unknown_states_as_unknown(spark):
+    # 'XX' is a made-up state code; it keeps only the nation's latest year.
+    df = spark.createDataFrame([("SP", 2024), ("SP", 2023), ("XX", 2022), ("XX", 2025), (None, 2021)],
+                               "sigla_uf string, ano bigint")
+    kept = sorted(((r.sigla_uf or ""), r.ano) for r in keep_latest_periods(df).collect())
+    assert kept == [("SP", 2024), ("XX", 2025)]
+    assert set(keep_latest_periods(df).columns) == {"sigla_uf", "ano"}
+    assert keep_latest_periods(df.filter(F.lit(False))).count() == 0
+
+
+def test_constant_table_keeps_schema_nulls_and_arrays(spark):
+    df = constant_table(spark, [("a", None, ["x", "y"]), (None, 2.5, [])],
+                        "k string, v double, tags array<string>")
+    assert df.schema.simpleString() == "struct<k:string,v:double,tags:array<string>>"
+    assert [tuple(r) for r in df.collect()] == [("a", None, ["x", "y"]), (None, 2.5, [])]
+    assert constant_table(spark, [], "k string").count() == 0

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOTAL = "total_estado"
@@ -119,29 +122,44 @@ STATES_SCHEMA = "uf string, uf_nome string, pop_15_29 double"
 TARGETS_SCHEMA = "indicator string, meta_2036 double, meta_growth double, meta_2028 double"
 
 
+def constant_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
+    """Constant rows as a table whose size the optimizer knows.
+
+    ``createDataFrame`` hands Spark an RDD of unknown size; here the rows are
+    literals expanded from a one-row range, so the plan is estimated at its
+    true, tiny size and joins against it are broadcast without a hint.
+    """
+    struct = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+    if not rows:
+        return spark.createDataFrame([], struct)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields, strict=True)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def catalog_df(spark: SparkSession) -> DataFrame:
     rows = [(i.code, i.domain, i.name, list(i.cuts), i.inverse, i.rankable, i.lag_months,
              list(i.sources)) for i in INDICATORS]
-    return spark.createDataFrame(rows, CATALOG_SCHEMA)
+    return constant_table(spark, rows, CATALOG_SCHEMA)
 
 
 def states_df(spark: SparkSession, include_nation: bool = False) -> DataFrame:
     rows = list(STATES)
     if include_nation:
         rows.append((NATION, NATION_NAME, None))
-    return spark.createDataFrame(rows, STATES_SCHEMA)
+    return constant_table(spark, rows, STATES_SCHEMA)
 
 
 def targets_df(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(TARGETS), TARGETS_SCHEMA)
+    return constant_table(spark, list(TARGETS), TARGETS_SCHEMA)
 
 
 def scopes_df(spark: SparkSession) -> DataFrame:
     """The 28 scopes: the 27 states and the nation."""
-    return spark.createDataFrame([(c,) for c in (*STATE_CODES, NATION)], "uf string")
+    return constant_table(spark, [(c,) for c in (*STATE_CODES, NATION)], "uf string")
 
 
 def cuts_df(spark: SparkSession) -> DataFrame:
     """(indicator, recorte) pairs each card carries."""
     rows = [(i.code, cut) for i in INDICATORS for cut in i.cuts]
-    return spark.createDataFrame(rows, "indicator string, recorte string")
+    return constant_table(spark, rows, "indicator string, recorte string")

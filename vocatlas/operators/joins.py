@@ -1,0 +1,62 @@
+"""Broadcast hints that are only given behind a size check.
+
+A directory (towns, occupation codes) or a table of per-state rows is small
+by nature, but the caller may pass any DataFrame in its place.  The hint is
+therefore given only when the optimizer's size estimate of the side is under
+a bound; beyond it the join is left to the planner, which shuffles both sides
+(sort-merge) and lets adaptive execution switch to a broadcast at runtime
+when the materialized side turns out small after all.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None when unavailable."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_bound(df: DataFrame) -> int:
+    """The largest side the library broadcasts: the session's threshold, at least 64 MiB."""
+    threshold = parse_bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
+    if threshold < 0:
+        return -1
+    return max(threshold, DEFAULT_MAX_BYTES)
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def parse_bytes(text: str) -> int:
+    """A Spark size setting ('10485760b', '10MB', '-1') in bytes."""
+    match = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", str(text))
+    if not match or match.group(2).lower() not in _UNITS:
+        raise ValueError(f"not a size: {text!r}")
+    return int(match.group(1)) * _UNITS[match.group(2).lower()]
+
+
+def small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``df`` hinted for broadcast when its estimated size is at most ``max_bytes``.
+
+    Without an estimate, or above the bound, ``df`` is returned unhinted.
+    A session that disables broadcasts (threshold -1) gets no hints either.
+    """
+    bound = broadcast_bound(df) if max_bytes is None else max_bytes
+    if bound < 0:
+        return df
+    size = estimated_bytes(df)
+    if size is None or size > bound:
+        return df
+    return F.broadcast(df)

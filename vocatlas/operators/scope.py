@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vocatlas.catalog import NATION, STATE_NETWORK, TOTAL
+from vocatlas.catalog import NATION, STATE_CODES, STATE_NETWORK, TOTAL
 
 # An aggregate that honours a row mask: mask is None for "all rows".
 MaskedAgg = Callable[[Column | None], Column]
@@ -142,14 +142,17 @@ def keep_latest_periods(df: DataFrame, period: str = "ano", state_col: str = "si
 
     Used before costly aggregates (quantile sketches) that only the latest
     period of each scope needs: a narrow pass finds each state's latest
-    period (a table of at most 28 rows, broadcast), and rows of any other
-    period are dropped before the aggregation.  Rows with a null state count
-    only for the nation.
+    period, and rows of any other period are dropped before the aggregation.
+    The lookup is keyed by the state code when it is one of the 27 and by
+    null otherwise, so it has at most 28 rows whatever the data holds and is
+    safe to broadcast.  Rows with a null or unknown state keep only the
+    nation's latest period.
     """
-    latest = df.groupBy(state_col).agg(F.max(period).alias("_state_latest"))
+    known = F.when(F.col(state_col).isin(list(STATE_CODES)), F.col(state_col))
+    keyed = df.withColumn("_s", known)
+    latest = keyed.groupBy("_s").agg(F.max(period).alias("_state_latest"))
     latest = latest.withColumn("_nation_latest", F.max("_state_latest").over(Window.partitionBy(F.lit(0))))
-    joined = df.join(F.broadcast(latest.withColumnRenamed(state_col, "_s")),
-                     df[state_col].eqNullSafe(F.col("_s")))
+    joined = keyed.join(F.broadcast(latest.withColumnRenamed("_s", "_k")), F.col("_s").eqNullSafe(F.col("_k")))
     keep = (F.col(period) == F.col("_nation_latest")) | (
-        F.col(state_col).isNotNull() & (F.col(period) == F.col("_state_latest")))
-    return joined.filter(keep).drop("_s", "_state_latest", "_nation_latest")
+        F.col("_s").isNotNull() & (F.col(period) == F.col("_state_latest")))
+    return joined.filter(keep).drop("_s", "_k", "_state_latest", "_nation_latest")

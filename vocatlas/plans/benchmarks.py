@@ -15,21 +15,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vocatlas.catalog import INVERSE, NATION, RANKABLE, STATES, TARGETS
+from vocatlas.catalog import INVERSE, NATION, RANKABLE, STATES, TARGETS, constant_table
 from vocatlas.functions import half_up
+from vocatlas.operators.joins import small
 
 GROUP = ("indicator", "recorte")
 
 
 def weights_df(spark: SparkSession) -> DataFrame:
     """Default benchmark weights: population aged 15-29 in millions per state."""
-    return spark.createDataFrame([(uf, w) for uf, _, w in STATES], "uf string, peso double")
+    return constant_table(spark, [(uf, w) for uf, _, w in STATES], "uf string, peso double")
 
 
 def targets_df(spark: SparkSession) -> DataFrame:
     """National target per indicator: the first of the 2036, growth and 2028 goals."""
     rows = [(code, next((t for t in (a, b, c) if t is not None), None)) for code, a, b, c in TARGETS]
-    return spark.createDataFrame(rows, "indicator string, meta double")
+    return constant_table(spark, rows, "indicator string, meta double")
 
 
 def top_quartile(values: DataFrame, by: Sequence[str] = GROUP, value: str = "valor") -> DataFrame:
@@ -69,7 +70,7 @@ def national_mean(values: DataFrame, weights: DataFrame | None = None, weighted:
     if weighted:
         if weights is None:
             weights = weights_df(values.sparkSession)
-        rows = values.join(F.broadcast(weights.select(F.col(weights.columns[0]).alias(entity),
+        rows = values.join(small(weights.select(F.col(weights.columns[0]).alias(entity),
                                                       F.col(weights.columns[1]).alias("_w"))),
                            entity, "left")
         w = F.coalesce(F.col("_w"), F.lit(0.0))
@@ -101,7 +102,7 @@ def target_distance(values: DataFrame, targets: DataFrame | None = None,
     """Unrounded distance of each value from its indicator's target, where one exists."""
     if targets is None:
         targets = targets_df(values.sparkSession)
-    out = values.join(F.broadcast(targets), "indicator", "left")
+    out = values.join(small(targets), "indicator", "left")
     vs = F.col(value).cast("double") - F.col("meta")
     return out.withColumn("vs_meta", vs).withColumn("meta_pne_aplicavel", vs.isNotNull())
 
@@ -113,7 +114,7 @@ def benchmark_summary(values: DataFrame, weights: DataFrame | None = None,
         targets = targets_df(values.sparkSession)
     q = top_quartile(values)
     mean = national_mean(values, weights)
-    return (q.join(mean, list(GROUP), "left").join(F.broadcast(targets), "indicator", "left")
+    return (q.join(mean, list(GROUP), "left").join(small(targets), "indicator", "left")
             .select(*GROUP, "n_valores", "p75", "media", "meta"))
 
 

@@ -14,7 +14,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocatlas.catalog import CODES, INVERSE, NOT_RANKABLE, STATE_CODES, UNAVAILABLE, catalog_df
+from vocatlas.catalog import (
+    CODES, INVERSE, NOT_RANKABLE, STATE_CODES, UNAVAILABLE, catalog_df, constant_table,
+)
+from vocatlas.operators.joins import small
 from vocatlas.plans.benchmarks import weights_df
 
 VIOLATION = "check string, uf string, indicator string, recorte string, detail string"
@@ -27,7 +30,7 @@ def _lit_null() -> Column:
 def check_states_present(reports: DataFrame, expected: Sequence[str] = STATE_CODES) -> DataFrame:
     """Each expected state without a stored report."""
     spark = reports.sparkSession
-    want = spark.createDataFrame([(s,) for s in expected], "uf string")
+    want = constant_table(spark, [(s,) for s in expected], "uf string")
     missing = want.join(reports.select("uf").distinct(), "uf", "left_anti")
     return missing.select(F.lit("check_states_present").alias("check"), "uf", _lit_null().alias("indicator"),
                           _lit_null().alias("recorte"),
@@ -49,7 +52,7 @@ def check_catalog_match(cards: DataFrame, catalog: DataFrame | None = None) -> D
     """Catalog indicators missing from a state's report ('missing') and unknown ones ('extra')."""
     if catalog is None:
         catalog = catalog_df(cards.sparkSession)
-    names = F.broadcast(catalog.select("indicator"))
+    names = small(catalog.select("indicator"))
     present = cards.select("uf", "indicator").distinct()
     wanted = catalog.agg(F.collect_set("indicator")).scalar()
     missing = present.groupBy("uf").agg(F.collect_set("indicator").alias("_has")).select(
@@ -126,7 +129,7 @@ def check_weights(spark: SparkSession, weights: DataFrame | None = None,
                   expected: Sequence[str] = STATE_CODES) -> DataFrame:
     """Every state needs a positive benchmark weight."""
     weights = weights if weights is not None else weights_df(spark)
-    want = spark.createDataFrame([(s,) for s in expected], "uf string")
+    want = constant_table(spark, [(s,) for s in expected], "uf string")
     w = weights.select(F.col(weights.columns[0]).alias("uf"), F.col(weights.columns[1]).alias("_w"))
     rows = want.join(w, "uf", "left").withColumn("indicator", _lit_null()).withColumn("recorte", _lit_null())
     return _violations(rows, "check_weights", F.coalesce(F.col("_w") <= 0, F.lit(True)),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.functions import c0, half_up, safe_percent
+from vocatlas.operators.joins import small
 from vocatlas.operators.scope import (
     latest_period, mcount, mcount_distinct, msum, network_cuts, scope_rollup, unmasked,
     with_scopes, within,
@@ -149,7 +150,7 @@ def cob_alcance_ponderado(escola: DataFrame, municipio: DataFrame, k: int = 5) -
         "em": msum(c0(m("medio"))), "ept": msum(ept_d)})
     towns = latest_period(towns, ["uf"])
     directory = municipio.select("id_municipio", "nome", F.lit(True).alias("_known"))
-    in_directory = towns.join(F.broadcast(directory), "id_municipio", "left") \
+    in_directory = towns.join(small(directory), "id_municipio", "left") \
         .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
     unserved = F.col("_known") & (F.col("ept") == 0) & (F.col("em") > 0)
     order = Window.partitionBy("uf").orderBy(unserved.desc(), F.col("em").desc(), F.col("id_municipio"))

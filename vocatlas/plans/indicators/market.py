@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vocatlas.catalog import scopes_df
 from vocatlas.functions import course_axis, half_up, ratio, safe_percent
 from vocatlas.operators.filters import code_family, crosswalk
+from vocatlas.operators.joins import small
 from vocatlas.operators.scope import (
     global_latest, keep_latest_periods, latest_period, mcount_if, msum, scope_rollup, unmasked, with_scopes,
 )
@@ -126,7 +127,7 @@ def mer_demanda_cbo_top(caged: DataFrame, cbo: DataFrame, min_hires: int = 10, k
     pay_order = Window.partitionBy("uf").orderBy(eligible.desc(), F.coalesce(F.col("_q")[1], F.lit(0.0)).desc(),
                                                  F.col("cbo_2002"))
     kept = kept.withColumn("_pay", F.when(eligible, F.row_number().over(pay_order)))
-    out = kept.join(F.broadcast(cbo), "cbo_2002", "left")
+    out = kept.join(small(cbo), "cbo_2002", "left")
     return out.select(
         "uf", "ano", F.col("posicao").cast("int"), F.col("cbo_2002").alias("cbo"), "descricao",
         "saldo", "admissoes",
@@ -149,7 +150,7 @@ def mer_demanda_mesorregiao(caged: DataFrame, municipio: DataFrame, min_abs_sald
                              "id_mesorregiao", "nome_mesorregiao")
     # Left join: towns missing from the directory still count when choosing
     # each scope's latest year; their (null) mesoregion group is dropped after.
-    joined = rows.join(F.broadcast(towns), "id_municipio", "left") \
+    joined = rows.join(small(towns), "id_municipio", "left") \
         .withColumn("_matched", F.col("_uf_meso").isNotNull())
     per_meso = scope_rollup(joined, ["ano", "_matched", "id_mesorregiao"], {
         "saldo": msum("saldo_movimentacao"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import TOTAL
 from vocatlas.functions import c0, exact, half_up, ratio_diff, ratio_mean2, round_ratio
 from vocatlas.operators.scope import (
-    latest_period, mcount, mcount_if, msum, network_cuts, scope_rollup, unmasked, within,
+    latest_period, mcount, msum, network_cuts, scope_rollup, unmasked, within,
 )
 from vocatlas.plans.indicators.coverage import ept_a, ept_e, m
 
@@ -80,22 +80,29 @@ def qua_saeb_proficiencia_ept(escola: DataFrame, saeb: DataFrame, serie: int = 1
                .when(F.col("disciplina").isin(PORTUGUESE_ALIASES), F.lit("por")))
     qualifying = ((F.col("serie") == serie) & (F.col("rede") == rede) & F.col("media").isNotNull()
                   & subject.isNotNull())
+    # Scores are summed per town, year, subject and alias first (partial,
+    # map-side), so a town holding many rows is one small group, never one
+    # task.  Non-qualifying rows stay as a group without subject: they still
+    # mark the year as present for the scope.
+    per_alias = saeb.groupBy(
+        "sigla_uf", "ano", "id_municipio",
+        F.when(qualifying, subject).alias("_subject"),
+        F.when(qualifying, F.col("disciplina")).alias("_alias"),
+    ).agg(F.sum(F.when(qualifying, exact("media"))).alias("_sum"), F.count_if(qualifying).alias("_n"))
     # Several aliases of one subject in one town and year: the first alias in
-    # sort order stands for the subject (a window over the town's rows).
-    town = Window.partitionBy("sigla_uf", "ano", "id_municipio", "_subject")
-    rows = (saeb.withColumn("_subject", F.when(qualifying, subject))
-            .withColumn("_first", F.min(F.when(qualifying, F.col("disciplina"))).over(town))
-            .withColumn("_use", qualifying & (F.col("disciplina") == F.col("_first"))))
+    # sort order stands for the subject.
+    per_subject = per_alias.groupBy("sigla_uf", "ano", "id_municipio", "_subject").agg(
+        F.min_by(F.struct("_sum", "_n"), "_alias").alias("_first"))
     served = towns_with_ept(escola).withColumn("_ept", F.lit(True))
-    rows = rows.join(served, "id_municipio", "left").withColumn("_ept", F.coalesce("_ept", F.lit(False)))
+    rows = per_subject.join(served, "id_municipio", "left").withColumn("_ept", F.coalesce("_ept", F.lit(False)))
     # Means are exact ratios (sum of decimal scores, count), so differences
     # and their mean round correctly on true ties.
     aggs = {}
     for s in ("mat", "por"):
         is_s = F.col("_subject") == s
         for side, cond in (("com", F.col("_ept")), ("sem", ~F.col("_ept"))):
-            aggs[f"{s}_{side}_s"] = msum(F.when(F.col("_use") & is_s & cond, exact("media")))
-            aggs[f"{s}_{side}_n"] = mcount_if(F.col("_use") & is_s & cond)
+            aggs[f"{s}_{side}_s"] = msum(F.when(is_s & cond, F.col("_first._sum")))
+            aggs[f"{s}_{side}_n"] = msum(F.when(is_s & cond, F.col("_first._n")))
     # All saeb rows take part, so each scope's latest year is chosen before
     # the grade, network and subject filters.
     out = latest_period(scope_rollup(rows, ["ano"], aggs), ["uf"])

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocatlas.catalog import constant_table
+
 # Published figures used as the default comparison set: upper-secondary IDEB
 # 2023 of the state network per state (INEP), the NEET rate of people aged
 # 15-29 in 2024 for Brazil and Paraná (IBGE), and the technical share of
@@ -46,7 +48,7 @@ OFFICIAL_SCHEMA = "uf string, indicator string, recorte string, ano bigint, valo
 
 
 def official_df(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(OFFICIAL_FIGURES), OFFICIAL_SCHEMA)
+    return constant_table(spark, list(OFFICIAL_FIGURES), OFFICIAL_SCHEMA)
 
 
 def yearly_values(named: dict[str, DataFrame]) -> DataFrame:

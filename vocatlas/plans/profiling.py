@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from vocatlas.functions import course_axis
 from vocatlas.operators.filters import code_family
+from vocatlas.operators.joins import small
 from vocatlas.operators.scope import global_latest
 
 
@@ -88,7 +89,7 @@ def occupation_leaderboard(caged: DataFrame, cbo: DataFrame, include: Sequence[s
     per = per.filter(F.col("admissoes") >= min_hires)
     key = F.col("admissoes") if order == "admissoes" else F.abs(F.col("saldo"))
     top = _numbered(per, [key.desc(), F.col("cbo_2002")], k)
-    return top.join(F.broadcast(cbo), "cbo_2002", "left").select(
+    return top.join(small(cbo), "cbo_2002", "left").select(
         "posicao", F.col("cbo_2002").alias("cbo"), "descricao", "admissoes", "saldo").orderBy("posicao")
 
 
@@ -130,7 +131,7 @@ def axis_region_matrix(caged: DataFrame, municipio: DataFrame, state: str = "MG"
     rows = caged.filter((F.col("sigla_uf") == state) & code_family("cbo_2002", ("3",), ("33",))
                         & F.col("id_municipio").isNotNull() & (F.col("ano") == global_latest(caged)))
     rows = rows.withColumn("eixo", discovery_axis()).filter(F.col("eixo").isNotNull())
-    joined = rows.join(F.broadcast(municipio.select("id_municipio", "nome_mesorregiao")), "id_municipio")
+    joined = rows.join(small(municipio.select("id_municipio", "nome_mesorregiao")), "id_municipio")
     hire = F.col("saldo_movimentacao") == 1
     cells = joined.groupBy("nome_mesorregiao", "eixo").agg(
         F.sum("saldo_movimentacao").alias("saldo"), F.count_if(hire).alias("admissoes"),
@@ -197,11 +198,13 @@ def profile_sources(spark: SparkSession, sources, out_path: str) -> DataFrame:
         "municipio_hierarquia": hierarchy_cardinality(s.municipio),
         "pnad_subpopulacoes": subpopulation_sizes(s.pnad, youth_filters(s.pnad)),
     }
+    # Each dump is written by as many tasks as its plan has partitions; read
+    # back with its own schema, an empty dump still counts (0 rows).
     for name, df in profiles.items():
-        df.coalesce(1).write.mode("overwrite").json(f"{out_path}/{name}")
+        df.write.mode("overwrite").json(f"{out_path}/{name}")
     index = None
-    for name in profiles:
-        part = spark.read.json(f"{out_path}/{name}").agg(F.count(F.lit(1)).alias("linhas")) \
+    for name, df in profiles.items():
+        part = spark.read.schema(df.schema).json(f"{out_path}/{name}").agg(F.count(F.lit(1)).alias("linhas")) \
             .select(F.lit(name).alias("perfil"), "linhas")
         index = part if index is None else index.unionByName(part)
     return index

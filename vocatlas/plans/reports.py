@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from vocatlas.catalog import (
     BY_CODE, CODES, INDICATORS, NATION, NATION_NAME, RANKABLE, STATE_CODES, STATES, TOTAL,
-    UNAVAILABLE, catalog_df,
+    UNAVAILABLE, catalog_df, constant_table,
 )
 from vocatlas.functions import half_up
+from vocatlas.operators.joins import small
 from vocatlas.operators.windows import sparkline
 from vocatlas.plans.benchmarks import BENCHMARK_COLUMNS, fill_benchmarks
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
@@ -208,7 +209,7 @@ def build_cut_tables(spark: SparkSession, base: str, work: str, codes: Sequence[
 
 def spine(spark: SparkSession, scopes: Sequence[str], codes: Sequence[str] = CODES) -> DataFrame:
     rows = [(uf, code, cut) for uf in scopes for code in codes for cut in BY_CODE[code].cuts]
-    return spark.createDataFrame(rows, "uf string, indicator string, recorte string")
+    return constant_table(spark, rows, "uf string, indicator string, recorte string")
 
 
 def values_table(cuts: DataFrame, scopes: Sequence[str], failures: dict[str, str] | None = None,
@@ -221,12 +222,12 @@ def values_table(cuts: DataFrame, scopes: Sequence[str], failures: dict[str, str
     spark = cuts.sparkSession
     failures = failures or {}
     card_vintage = cuts.groupBy("uf", "indicator").agg(F.max("vintage").alias("_card_vintage"))
-    failed = spark.createDataFrame([(k, v) for k, v in failures.items()] or [("", "")],
-                                   "indicator string, _error string")
+    failed = constant_table(spark, [(k, v) for k, v in failures.items()] or [("", "")],
+                            "indicator string, _error string")
     lag = F.create_map(*[x for i in INDICATORS for x in (F.lit(i.code), F.lit(i.lag_months))])
     out = (spine(spark, scopes, codes).join(cuts, ["uf", "indicator", "recorte"], "left")
            .join(card_vintage, ["uf", "indicator"], "left")
-           .join(F.broadcast(failed), "indicator", "left"))
+           .join(small(failed), "indicator", "left"))
     available = F.col("_card_vintage").isNotNull()
     caveat = (F.when(available, F.replace(F.lit(CAVEATS["ok"]), F.lit("{lag}"),
                                           lag[F.col("indicator")].cast("string")))
@@ -295,8 +296,8 @@ def assemble_reports(values: DataFrame, built_at: str, envelope: DataFrame | Non
     per_scope = cards.groupBy("uf").agg(
         F.map_from_entries(F.collect_list(F.struct("indicator", card.alias("c")))).alias("indicators"))
     if envelope is None:
-        names = spark.createDataFrame([(uf, name) for uf, name, _ in STATES] + [(NATION, NATION_NAME)],
-                                      "uf string, uf_nome string")
+        names = constant_table(spark, [(uf, name) for uf, name, _ in STATES] + [(NATION, NATION_NAME)],
+                               "uf string, uf_nome string")
         vint = source_vintages(values.select("uf", "indicator", "vintage").distinct())
         envelope = names.join(vint, "uf").select(
             "uf", "uf_nome",
@@ -414,7 +415,7 @@ def purge_retired_cards(rows: DataFrame, catalog: DataFrame | None = None) -> Da
     """Keep only rows whose indicator is in the catalog (exact names)."""
     if catalog is None:
         catalog = catalog_df(rows.sparkSession)
-    return rows.join(F.broadcast(catalog.select("indicator")), "indicator", "left_semi").select(*rows.columns)
+    return rows.join(small(catalog.select("indicator")), "indicator", "left_semi").select(*rows.columns)
 
 
 GROWTH = "din_crescimento_matriculas_5y"
