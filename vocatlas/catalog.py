@@ -7,9 +7,9 @@ caller can pass replacements wherever a function accepts them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,15 +126,16 @@ def constant_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.Stru
     """Constant rows as a table whose size the optimizer knows.
 
     ``createDataFrame`` hands Spark an RDD of unknown size; here the rows are
-    literals expanded from a one-row range, so the plan is estimated at its
-    true, tiny size and joins against it are broadcast without a hint.
+    one JSON literal parsed in the plan and expanded from a one-row range, so
+    the plan is estimated as tiny and joins against it are broadcast without
+    a hint.  One literal keeps planning fast even for a thousand rows.
     """
     struct = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
     if not rows:
         return spark.createDataFrame([], struct)
-    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields, strict=True)])
-               for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    names = struct.fieldNames()
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(struct))))
 
 
 def catalog_df(spark: SparkSession) -> DataFrame:
