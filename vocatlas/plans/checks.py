@@ -313,7 +313,7 @@ def quality_gate(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]]
             rows.append((name, n, examples, False, n == 0))
         except Exception as exc:  # a broken check fails the gate, it does not stop it
             rows.append((name, None, [f"{type(exc).__name__}: {exc}"[:200]], True, False))
-    return spark.createDataFrame(rows, GATE_SCHEMA)
+    return constant_table(spark, rows, GATE_SCHEMA)
 
 
 class GateFailed(RuntimeError):

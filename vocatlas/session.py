@@ -40,17 +40,29 @@ def get_session(master: str | None = None, app_name: str = "vocatlas",
     return builder.getOrCreate()
 
 
+LOCAL_CHECKPOINT_KEY = "vocatlas.localCheckpointDir"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a local run) does the library pick a fresh folder of its own.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
+    session without that setting gets a fresh folder of its own; on a
+    cluster a folder on one machine's disk would not be shared by the
+    executors, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    # spark.checkpoint.dir cannot be changed on a running session, so the
+    # folder picked for a local run is remembered under a key of our own.
+    chosen = spark.conf.get(LOCAL_CHECKPOINT_KEY, None)
+    if chosen:
+        return chosen
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder on shared storage")
     local = tempfile.mkdtemp(prefix="vocatlas-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
+    spark.conf.set(LOCAL_CHECKPOINT_KEY, local)
     return local
