@@ -80,29 +80,31 @@ def qua_saeb_proficiencia_ept(escola: DataFrame, saeb: DataFrame, serie: int = 1
                .when(F.col("disciplina").isin(PORTUGUESE_ALIASES), F.lit("por")))
     qualifying = ((F.col("serie") == serie) & (F.col("rede") == rede) & F.col("media").isNotNull()
                   & subject.isNotNull())
-    # Scores are summed per town, year, subject and alias first (partial,
-    # map-side), so a town holding many rows is one small group, never one
-    # task.  Non-qualifying rows stay as a group without subject: they still
-    # mark the year as present for the scope.
-    per_alias = saeb.groupBy(
-        "sigla_uf", "ano", "id_municipio",
-        F.when(qualifying, subject).alias("_subject"),
-        F.when(qualifying, F.col("disciplina")).alias("_alias"),
-    ).agg(F.sum(F.when(qualifying, exact("media"))).alias("_sum"), F.count_if(qualifying).alias("_n"))
+    # One partial, map-side aggregation per town and year with a score sum
+    # and count per alias, so a town holding many rows is one small group,
+    # never one task.  Non-qualifying rows still mark the year as present.
+    aliases = {"mat": sorted(MATH_ALIASES), "por": sorted(PORTUGUESE_ALIASES)}
+    per_alias = []
+    for s, names in aliases.items():
+        for i, a in enumerate(names):
+            hit = qualifying & (F.col("disciplina") == a)
+            per_alias += [F.sum(F.when(hit, exact("media"))).alias(f"_{s}{i}_s"), F.count_if(hit).alias(f"_{s}{i}_n")]
+    per_town = saeb.groupBy("sigla_uf", "ano", "id_municipio").agg(*per_alias)
     # Several aliases of one subject in one town and year: the first alias in
     # sort order stands for the subject.
-    per_subject = per_alias.groupBy("sigla_uf", "ano", "id_municipio", "_subject").agg(
-        F.min_by(F.struct("_sum", "_n"), "_alias").alias("_first"))
+    first = {s: F.coalesce(*[F.when(F.col(f"_{s}{i}_n") > 0, F.struct(F.col(f"_{s}{i}_s").alias("s"),
+                                                                       F.col(f"_{s}{i}_n").alias("n")))
+                             for i in range(len(names))]) for s, names in aliases.items()}
+    per_town = per_town.select("sigla_uf", "ano", "id_municipio", *[c.alias(f"_{s}") for s, c in first.items()])
     served = towns_with_ept(escola).withColumn("_ept", F.lit(True))
-    rows = per_subject.join(served, "id_municipio", "left").withColumn("_ept", F.coalesce("_ept", F.lit(False)))
+    rows = per_town.join(served, "id_municipio", "left").withColumn("_ept", F.coalesce("_ept", F.lit(False)))
     # Means are exact ratios (sum of decimal scores, count), so differences
     # and their mean round correctly on true ties.
     aggs = {}
     for s in ("mat", "por"):
-        is_s = F.col("_subject") == s
         for side, cond in (("com", F.col("_ept")), ("sem", ~F.col("_ept"))):
-            aggs[f"{s}_{side}_s"] = msum(F.when(is_s & cond, F.col("_first._sum")))
-            aggs[f"{s}_{side}_n"] = msum(F.when(is_s & cond, F.col("_first._n")))
+            aggs[f"{s}_{side}_s"] = msum(F.when(cond, F.col(f"_{s}.s")))
+            aggs[f"{s}_{side}_n"] = msum(F.when(cond, F.col(f"_{s}.n")))
     # All saeb rows take part, so each scope's latest year is chosen before
     # the grade, network and subject filters.
     out = latest_period(scope_rollup(rows, ["ano"], aggs), ["uf"])
