@@ -8,7 +8,7 @@ from vocatlas.operators.scope import (
     keep_latest_periods, latest_period, mcount, msum, network_cuts, scope_rollup,
 )
 from vocatlas.operators.topk import top_k, top_k_array
-from vocatlas.operators.windows import lag_change, linear_projection, period_growth, sparkline
+from vocatlas.operators.windows import lag_change, linear_projection, period_growth, sparkline, with_sparkline
 
 ROWS = "sigla_uf string, ano bigint, rede string, x bigint"
 
@@ -55,6 +55,20 @@ def test_sparkline_skips_or_fills_nulls(spark):
     assert filled.valor_5y == [1.0, 0.0, 3.0]
 
 
+def test_with_sparkline_matches_the_grouped_series(spark):
+    df = spark.createDataFrame([("SP", y, v) for y, v in
+                                [(2018, 1.0), (2019, None), (2020, 3.0), (2021, 4.0), (2022, 5.0), (2023, 6.0),
+                                 (2024, 7.0)]] + [("MG", 2024, None), ("RJ", 2023, 2.0), ("RJ", 2024, None)],
+                               "uf string, ano bigint, valor double")
+    for fill in (None, 0.0):
+        for n in (1, 3, 5):
+            grouped = {r.uf: (r.valor_5y, r.anos_5y) for r in sparkline(df, ["uf"], "valor", n=n, fill_null=fill).collect()}
+            rows = with_sparkline(df, ["uf"], "valor", n=n, fill_null=fill).collect()
+            assert len(rows) == df.count()
+            for r in rows:
+                assert (r.valor_5y, r.anos_5y) == grouped.get(r.uf, (None, None))
+
+
 def test_lag_change_counts_rows_not_years(spark):
     df = spark.createDataFrame([("SP", 2018, 1.0), ("SP", 2020, 4.0), ("SP", 2024, 10.0)],
                                "uf string, ano bigint, valor double")

@@ -31,6 +31,23 @@ def sparkline(df: DataFrame, by: Sequence[str], value: str, period: str = "ano",
                          F.transform("_s", lambda x: x["_p"]).alias("anos_5y"))
 
 
+def with_sparkline(df: DataFrame, by: Sequence[str], value: str, period: str = "ano",
+                   n: int = 5, fill_null: float | None = None) -> DataFrame:
+    """``df`` with its group's last ``n`` non-null points on every row: valor_5y, anos_5y.
+
+    The same series as ``sparkline``, built by a window over the group
+    instead of a grouped table joined back, so ``df`` is computed once.
+    Groups without a point get nulls.  Each group holds one row per period.
+    """
+    v = F.col(value) if fill_null is None else F.coalesce(F.col(value), F.lit(fill_null))
+    point = F.when(v.isNotNull(), F.struct(F.col(period).alias("_p"), v.cast("double").alias("_v")))
+    pts = F.sort_array(F.collect_list(point).over(Window.partitionBy(*by)))
+    size = F.size(pts)
+    last = F.slice(pts, F.greatest(size - n + 1, F.lit(1)), F.least(size, F.lit(n)))
+    return df.select("*", F.when(size > 0, F.transform(last, lambda x: x["_v"])).alias("valor_5y"),
+                     F.when(size > 0, F.transform(last, lambda x: x["_p"])).alias("anos_5y"))
+
+
 def lag_change(df: DataFrame, by: Sequence[str], value: str, period: str = "ano",
                rows: int = 2) -> Column:
     """value minus the value ``rows`` rows earlier in period order, whatever its period."""

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import (
@@ -28,7 +28,7 @@ from vocatlas.catalog import (
 )
 from vocatlas.functions import half_up
 from vocatlas.operators.joins import small
-from vocatlas.operators.windows import sparkline
+from vocatlas.operators.windows import with_sparkline
 from vocatlas.plans.benchmarks import BENCHMARK_COLUMNS, fill_benchmarks
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
 from vocatlas.session import checkpoint_dir
@@ -126,10 +126,13 @@ def cut_rows(code: str, result: DataFrame, sources: Sources) -> DataFrame:
         df = df.withColumn("valor", F.lit(None).cast("double"))
     has_year = "ano" in df.columns
     if has_year:
-        latest = df.groupBy("uf").agg(F.max("ano").alias("_card_year"))
+        # Each scope's latest year as a window over the indicator's small,
+        # aggregated result, not a join of the result with its own summary:
+        # such a self-join computes the indicator, and scans its sources, twice.
+        df = df.withColumn("_card_year", F.max("ano").over(Window.partitionBy("uf")))
     if spec.layout == "items":
         if has_year:
-            df = df.join(latest, "uf").filter(F.col("ano") == F.col("_card_year")).drop("_card_year")
+            df = df.filter(F.col("ano") == F.col("_card_year")).drop("_card_year")
         order = [F.col("saldo") * -1 if o == "saldo_desc" else F.col(o) for o in spec.order]
         item_cols = [c for c in df.columns if c not in ("uf", "recorte")]
         items = df.groupBy("uf", "recorte").agg(
@@ -142,14 +145,12 @@ def cut_rows(code: str, result: DataFrame, sources: Sources) -> DataFrame:
                                F.transform("_items", lambda x: x["item"]).alias("itens")), JSON_OPTS)
             .alias("payload"))
     else:
+        if spec.series and has_year:
+            df = with_sparkline(df, ["uf", "recorte"], "valor", n=spec.series, fill_null=spec.series_fill)
         if has_year:
-            rows = df.join(latest, "uf")
-            current = rows.filter(F.col("ano") == F.col("_card_year")).drop("_card_year")
+            current = df.filter(F.col("ano") == F.col("_card_year")).drop("_card_year")
         else:
             current = df
-        if spec.series and has_year:
-            series = sparkline(df, ["uf", "recorte"], "valor", n=spec.series, fill_null=spec.series_fill)
-            current = current.join(series, ["uf", "recorte"], "left")
         year = F.col("ano").cast("string") if has_year else F.lit(None).cast("string")
         cards = current.select("uf", "recorte", F.col("valor").cast("double").alias("valor"),
                                year.alias("_year"),
