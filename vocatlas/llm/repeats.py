@@ -116,16 +116,22 @@ class RunIndex:
         for j in range(step):  # nine bits a byte: 0 stands for the end of the text
             key <<= np.uint64(9)
             key[:max(self.size - j, 0)] |= (self.words[j:self.size] >> np.uint64(56)) + np.uint64(1)
-        while True:
-            order = np.argsort(key, kind="stable")
-            new = key[order[1:]] != key[order[:-1]]
-            rank = np.empty(self.size, np.uint64)
-            rank[order] = np.concatenate([[1], 1 + np.cumsum(new)]).astype(np.uint64)
-            if new.all():
-                return order
-            key = rank << np.uint64(32)
-            key[:max(self.size - step, 0)] |= rank[step:]
+        order = np.argsort(key)
+        key = key[order]
+        rows, rank = np.arange(self.size), np.empty(self.size, np.uint64)
+        begins = np.ones(self.size, bool)  # rows that differ from the one above in the bytes compared so far
+        while len(rows):
+            some = order[rows]
+            begins[rows[1:]] = fresh = key[1:] != key[:-1]
+            rank[some] = np.maximum.accumulate(np.where(np.concatenate([[True], fresh]), rows, 0))
+            rows = rows[~begins[rows] | ~np.append(begins, True)[rows + 1]]
+            some = order[rows]
+            after = np.minimum(some + step, self.size - 1)
+            key = (rank[some] << np.uint64(32)) | np.where(some + step < self.size, rank[after] + np.uint64(1), np.uint64(0))
+            by = np.argsort(key)
+            order[rows], key = some[by], key[by]
             step *= 2
+        return order
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the longest common beginning of suffixes ``a`` and ``b``."""
@@ -250,7 +256,9 @@ def find_repeats(placed: DataFrame, length: int = LENGTH, most_kinds: int = KIND
     found = settle(find_stretches(placed, length), "stretches")
     again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("a"),
                                         F.max("digest").alias("b")).filter("n > 1")
-    again = settle(found.join(again.select("anchor", (F.col("a") != F.col("b")).alias("mixed")), "anchor"), "again")
+    # Settled first, so that the join can split an anchor that much of the corpus shares.
+    again = settle(again.select("anchor", (F.col("a") != F.col("b")).alias("mixed")), "anchors")
+    again = settle(found.join(again, "anchor"), "again")
     kinds = again.groupBy("anchor", "digest", "mixed").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("file", "line", "begin", "strings")).alias("one"))
     whole = kinds.filter("n > 1").select("anchor", "digest", F.lit(True).alias("whole"))
