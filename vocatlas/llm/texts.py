@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -43,14 +43,15 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Consecutive rows holding about ``block_bytes`` of text, or one longer text, with their bytes and offsets."""
     for batch in batches:
-        data, offsets = flatten(batch.column(batch.schema.get_field_index(column)))
-        first = 0
+        texts = batch.column(batch.schema.get_field_index(column))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+        first = begin = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
-            yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
-                   offsets[first:last + 1] - offsets[first])
-            first = last
+            last = max(int(np.searchsorted(ends, begin + block_bytes, "right")), first + 1)
+            yield batch.slice(first, last - first), *flatten(texts.slice(first, last - first))
+            first, begin = last, ends[last - 1]
+        del batch, texts
+        pa.default_memory_pool().release_unused()  # two workers share an executor's memory with Spark
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
