@@ -1,23 +1,11 @@
-"""Survey jobs over the derived person table, against a brute-force pandas computation."""
+"""Survey jobs over the education supplement, against a brute-force pandas computation."""
 
 import os
-import sys
 
 import pandas as pd
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-
-from _checks.vocatlas.people import people_from_pnad
 from vocatlas.plans.indicators import people as P
-from vocatlas.session import get_session
-
-
-@pytest.fixture(scope="module")
-def spark():
-    s = get_session("local[4]", conf={"spark.sql.shuffle.partitions": "8"})
-    s.sparkContext.setLogLevel("ERROR")
-    return s
 
 
 def _half_up(x, d):
@@ -27,18 +15,18 @@ def _half_up(x, d):
 
 def test_pne_m12f_matches_brute_force(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    persons = people_from_pnad(spark.read.parquet(os.path.join(base, "pnad.parquet")))
+    persons = P.people_from_supplement(spark.read.parquet(os.path.join(base, "pnad_educacao.parquet")))
     got = {(r.uf, r.ano): r for r in P.pne_m12f(persons).collect()}
     pdf = persons.toPandas()
     pdf = pdf[(pdf.idade.between(18, 24)) & pdf.peso.notna()]
     frames = [pdf.assign(uf=pdf.sigla_uf), pdf.assign(uf="BR")]
     both = pd.concat(frames)
     for (uf, ano), g in both.groupby(["uf", "ano"]):
-        expected = _half_up(100.0 * (g.peso[g.tem_ept].sum() / g.peso.sum()), 2)
+        expected = _half_up(100.0 * (g.peso[g.tem_ept.eq(True)].sum() / g.peso.sum()), 2)
         assert got[(uf, ano)].valor == pytest.approx(expected, abs=1e-9)
         men = g[g.sexo == "1"]
         if len(men):
-            assert got[(uf, ano)].pct_homens == pytest.approx(_half_up(100.0 * (men.peso[men.tem_ept].sum() / men.peso.sum()), 2), abs=1e-9)
+            assert got[(uf, ano)].pct_homens == pytest.approx(_half_up(100.0 * (men.peso[men.tem_ept.eq(True)].sum() / men.peso.sum()), 2), abs=1e-9)
     assert len(got) == both.groupby(["uf", "ano"]).ngroups
 
 

@@ -31,7 +31,7 @@ def ept_e() -> Column:
             + m("profissional_tecnica_subsequente") + m("eja_medio_tecnico"))
 
 
-def qualifying_courses(turma: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def qualifying_courses(turma: DataFrame, first_year: int = 0, last_year: int = 9999) -> DataFrame:
     return turma.filter(F.col("ano").between(first_year, last_year)
                         & F.col("id_curso_educacao_profissional").isNotNull()
                         & F.col("quantidade_matriculas").isNotNull())

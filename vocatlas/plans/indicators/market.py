@@ -176,8 +176,7 @@ def mer_demanda_mesorregiao(caged: DataFrame, municipio: DataFrame, min_abs_sald
     )
 
 
-def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, first_year: int = 2020,
-                           last_year: int = 2024, tolerance: float = 5.0,
+def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, tolerance: float = 5.0,
                            year_basis: DataFrame | None = None) -> DataFrame:
     """Training supply against hiring demand for each of the 13 technology axes.
 
@@ -185,7 +184,7 @@ def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, first_year: int =
     Demand: technician hires by axis in the latest year of the whole register
     (``year_basis``, by default ``caged`` itself, when ``caged`` is restricted).
     """
-    supply_rows = qualifying_courses(turma, first_year, last_year).withColumn(
+    supply_rows = qualifying_courses(turma).withColumn(
         "eixo", course_axis("id_curso_educacao_profissional"))
     by_scope = Window.partitionBy("uf")
     supply = latest_period(scope_rollup(supply_rows, ["ano", "eixo"],
@@ -221,9 +220,9 @@ def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, first_year: int =
     return out.withColumn("status", status)
 
 
-def supply_year(turma: DataFrame, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
+def supply_year(turma: DataFrame) -> DataFrame:
     """Latest year with vocational courses per scope (the vintage of the axis card)."""
-    rows = qualifying_courses(turma, first_year, last_year)
+    rows = qualifying_courses(turma)
     return scope_rollup(rows, [], {"ano": lambda _: F.max("ano")}).select("uf", "ano")
 
 

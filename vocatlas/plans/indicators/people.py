@@ -21,6 +21,15 @@ PEOPLE_SCHEMA = ("ano bigint, sigla_uf string, idade bigint, sexo string, raca s
                  "tem_ept boolean, concluiu_em boolean, cursou_superior boolean, renda double")
 
 
+def people_from_supplement(pnad_educacao: DataFrame) -> DataFrame:
+    """One person per respondent of the yearly education supplement, whose weights add up to the population each year."""
+    level = F.col("VD3004").cast("int")
+    return pnad_educacao.select(
+        "ano", "sigla_uf", F.col("V2009").alias("idade"), F.col("V2007").alias("sexo"), F.col("V2010").alias("raca"),
+        F.col("V1028").alias("peso"), (F.col("concluiu_tecnico") == "1").alias("tem_ept"),
+        (level >= 5).alias("concluiu_em"), (level >= 6).alias("cursou_superior"), F.col("renda_mensal").alias("renda"))
+
+
 def _yes(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 

@@ -110,7 +110,7 @@ def qua_saeb_proficiencia_ept(escola: DataFrame, saeb: DataFrame, serie: int = 1
     out = latest_period(scope_rollup(rows, ["ano"], aggs), ["uf"])
 
     def mean(s: str, side: str) -> tuple:
-        n = F.col(f"{s}_{side}_n")
+        n = F.col(f"{s}_{side}_n").cast("decimal(12,0)")  # products of four counts outgrow a bigint
         return F.col(f"{s}_{side}_s"), F.when(n > 0, n)
 
     d_mat = ratio_diff(mean("mat", "com"), mean("mat", "sem"))

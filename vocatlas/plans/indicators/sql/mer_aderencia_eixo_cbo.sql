@@ -2,7 +2,7 @@
 WITH sup_rows AS (
   SELECT ano, sigla_uf, quantidade_matriculas AS q,
     CAST(trunc(TRY_CAST(id_curso_educacao_profissional AS BIGINT) / 1000) AS INTEGER) AS eixo
-  FROM turma WHERE ano BETWEEN 2020 AND 2024 AND id_curso_educacao_profissional IS NOT NULL AND quantidade_matriculas IS NOT NULL
+  FROM turma WHERE id_curso_educacao_profissional IS NOT NULL AND quantidade_matriculas IS NOT NULL
 ), sup_scoped AS (
   SELECT sigla_uf AS uf, * FROM sup_rows WHERE sigla_uf IS NOT NULL UNION ALL SELECT 'BR', * FROM sup_rows
 ), sup_year AS (SELECT uf, max(ano) AS ano FROM sup_scoped GROUP BY uf

@@ -47,7 +47,7 @@ def mer_neet_rate(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025
         aggs[f"n_{g}"] = unmasked(F.sum(F.when(cond & neet, _w())))
     aggs["w_seek"] = unmasked(F.sum(F.when(neet & seeking, _w())))
     agg = scope_rollup(rows, ["ano"], aggs)
-    procurando_raw = F.lit(100.0) * F.try_divide(F.col("w_seek"), F.col("n_all"))
+    procurando_raw = F.lit(100.0) * F.try_divide(F.coalesce("w_seek", F.lit(0.0)), F.col("n_all"))
     return agg.select(
         "uf", "ano",
         _rate("n_all", "w_all").alias("valor"),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from vocatlas.catalog import NATION, STATE_CODES
 from vocatlas.operators.scope import latest_period
 from vocatlas.plans import benchmarks, checks, official, profiling, reports
-from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
+from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, people, quality, survey, targets
+from vocatlas.schemas import PNAD_EDUCACAO
 from vocatlas.sources import scan
 from vocatlas.sources.scan import Sources
 
@@ -92,6 +93,22 @@ def mer_neet_rate(spark: SparkSession, base: str) -> DataFrame:
     return survey.mer_neet_rate(_src(spark, base).pnad)
 
 
+def _people(spark: SparkSession, base: str) -> DataFrame:
+    return people.people_from_supplement(spark.read.schema(PNAD_EDUCACAO).parquet(f"{base}/pnad_educacao.parquet"))
+
+
+def pne_m12f(spark: SparkSession, base: str) -> DataFrame:
+    return people.pne_m12f(_people(spark, base))
+
+
+def qua_ingresso_es_pnad(spark: SparkSession, base: str) -> DataFrame:
+    return people.qua_ingresso_es_pnad(_people(spark, base))
+
+
+def mer_renda_jovens_pnad(spark: SparkSession, base: str) -> DataFrame:
+    return people.mer_renda_jovens_pnad(_people(spark, base))
+
+
 def neet_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Each scope's latest NEET rate, ranked and benchmarked among the states.
 

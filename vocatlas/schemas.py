@@ -69,6 +69,10 @@ PNAD = _schema(
     ("VD4002", S), ("V4029", S), ("VD4009", S), ("V4010", S),
 )
 
+PNAD_EDUCACAO = _schema(
+    ("ano", L), ("sigla_uf", S), ("V1028", D), ("V2007", S), ("V2009", L), ("V2010", S), ("VD3004", S),
+    ("concluiu_tecnico", S), ("renda_mensal", D))
+
 MUNICIPIO = _schema(
     ("id_municipio", S), ("nome", S), ("sigla_uf", S), ("id_mesorregiao", S),
     ("nome_mesorregiao", S),
