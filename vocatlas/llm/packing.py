@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from vocatlas.llm.texts import blocks
-from vocatlas.llm.tokenizing import tokenizer
+from vocatlas.llm.tokenizing import WordTokenizer
 
 LENGTH = 2048
 END = 1
@@ -101,7 +101,7 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, with_ids: bool
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = tokenizer(shared.value), LevelPacker(length)
+        encoder, packer = WordTokenizer(shared.value), LevelPacker(length)
         sequence = TaskContext.get().partitionId() << 40
         end = END.to_bytes(4, "little")
         id_type = None

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: A word of Latin letters and the full stops or commas after it, which the tokenizer always separates.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
-#: Chunks and words remembered at most per process, about 100 bytes each.
+#: Chunks and words remembered at most per task, about 200 bytes each.
 CHUNKS, WORDS = 500_000, 900_000
 TOGETHER = 256
 
@@ -67,9 +66,3 @@ class WordTokenizer:
         if new:
             self._learn(new)
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
-
-
-@lru_cache(maxsize=1)
-def tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per process, so that its memory of words outlives a task."""
-    return WordTokenizer(definition)
