@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from vocatlas.catalog import CODES, STATE_CODES
 from vocatlas.plans import checks as C
+from vocatlas.plans.reports import stored_cuts
 
 VALUES = ("uf string, indicator string, recorte string, valor double, posicao int, "
           "vs_top_quartile double, vs_media_nacional double")
@@ -97,6 +99,21 @@ def test_peer_consistency(spark):
     assert C.check_peer_consistency(no_peer).count() == 0
 
 
+def test_checks_see_reports_without_cards_and_the_nation(spark):
+    card = {"vintage": "1999", "caveat": "c", "total_estado": {"valor": 130.0}}
+    docs = spark.createDataFrame(
+        [(uf, json.dumps({"uf": uf, "uf_nome": 1 if uf == "BR" else uf, "vintage": {}, "last_built": "x", "indicators": cards}))
+         for uf, cards in (("SP", {"pne_m12a": card}), ("MG", {}), ("BR", {"pne_m12a": card}))],
+        "uf string, json string").withColumn("doc", F.try_parse_json("json"))
+    run = C.report_checks(spark, docs, stored_cuts(docs))
+    missing = [r.uf for r in run["check_catalog_match"]().collect()]
+    assert missing.count("MG") == len(CODES) and missing.count("SP") == len(CODES) - 1 and "BR" not in missing
+    assert [(r.uf, r.indicator) for r in run["check_peer_consistency"]().collect()] == [("MG", "pne_m12a")]
+    assert sorted(r.uf for r in run["check_range"]().collect()) == ["BR", "SP"]
+    assert sorted(r.uf for r in run["check_vintage"]().collect()) == ["BR", "SP"]
+    assert [(r.documento, r.regra) for r in run["check_report_schema"]().collect()] == [("BR", "uf_nome")]
+
+
 def test_quality_gate_counts_and_isolates_errors(spark):
     def broken():
         raise RuntimeError("boom")

@@ -62,9 +62,51 @@ def test_rebuild_is_idempotent_and_writes_elsewhere(spark, built, tmp_path):
     assert once.filter(~F.col("ranking_aplicavel") & F.col("posicao").isNotNull()).count() == 0
 
 
+def _publish(root, scope, cards, indent=None):
+    """Store a small report that the test made up."""
+    folder = root / f"uf={scope}"
+    folder.mkdir(parents=True)
+    doc = {"uf": scope, "uf_nome": scope, "vintage": {}, "last_built": "2026", "indicators": cards}
+    (folder / "report.txt").write_text(json.dumps(doc, indent=indent), encoding="utf-8")
+
+
+def _cards(spark, path, scope):
+    return json.loads(R.read_reports(spark, str(path), [scope]).first().json)["indicators"]
+
+
+def test_rebuild_keeps_every_card(spark, built, tmp_path):
+    out, _, _ = built
+    R.rebuild_benchmarks(spark, out, str(tmp_path / "again"))
+    for row in R.read_reports(spark, str(tmp_path / "again")).collect():
+        assert sorted(json.loads(row.json)["indicators"]) == sorted(CODES)
+
+
+def test_rebuild_restores_growth_headline_and_suppresses_small_bases(spark, tmp_path):
+    growth = {"valor": None, "matriculas_base": 2000, "crescimento_5y_pct": 50.0, "cagr_5y_pct": 8.4}
+    tiny = dict(growth, valor=50.0, matriculas_base=20)
+    unavailable = {"vintage": "indisponível", "caveat": "none"}
+    _publish(tmp_path / "old", "SP", {"din_crescimento_matriculas_5y": {
+        "vintage": "2024", "caveat": "c", "total_estado": growth, "rede_estadual": tiny}, "pne_m12a": unavailable,
+        "retired_card": unavailable}, indent=2)
+    _publish(tmp_path / "old", "MG", {})
+    rows = {r.recorte: r.valor for r in R.rebuild_benchmarks(spark, str(tmp_path / "old"), str(tmp_path / "new")).collect()}
+    assert rows == {"total_estado": 50.0, "rede_estadual": None}
+    cards = _cards(spark, tmp_path / "new", "SP")
+    assert set(cards) == {"din_crescimento_matriculas_5y", "pne_m12a"} and cards["pne_m12a"] == unavailable
+    card = cards["din_crescimento_matriculas_5y"]
+    assert card["total_estado"]["crescimento_5y_pct"] == card["total_estado"]["valor"] == 50.0
+    assert card["rede_estadual"]["crescimento_5y_pct"] is None and card["rede_estadual"]["cagr_5y_pct"] is None
+    assert _cards(spark, tmp_path / "new", "MG") == {}
+
+
+def test_available_cards_have_rows_for_emitted_cuts_only(built):
+    _, values, _ = built
+    assert values.filter((F.col("vintage") != "indisponível") & F.col("payload").isNull()).count() == 0
+
+
 def test_rebuild_with_fewer_states_and_missing_values(spark, built, tmp_path):
     out, _, _ = built
-    docs = R.read_reports(spark, out, states=["SP", "MG", "RJ", "BA", "PE"])
+    docs = R.read_reports(spark, out, ["SP", "MG", "RJ", "BA", "PE"])
     cuts = R.stored_cuts(docs).withColumn(
         "valor", F.when(F.col("indicator") == "qua_taxas_rendimento_ept", F.lit(None)).otherwise(F.col("valor")))
     ranked = R.rerank_stored(cuts)

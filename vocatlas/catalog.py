@@ -99,6 +99,7 @@ STATES: tuple[tuple[str, str, float], ...] = (
 )
 STATE_CODES = tuple(code for code, _, _ in STATES)
 NATION_NAME = "Brasil"
+SCOPES = (*STATE_CODES, NATION)
 
 # National education-plan targets: indicator, meta_2036, meta_growth, meta_2028.
 TARGETS: tuple[tuple[str, float | None, float | None, float | None], ...] = (
@@ -157,7 +158,7 @@ def targets_df(spark: SparkSession) -> DataFrame:
 
 def scopes_df(spark: SparkSession) -> DataFrame:
     """The 28 scopes: the 27 states and the nation."""
-    return constant_table(spark, [(c,) for c in (*STATE_CODES, NATION)], "uf string")
+    return constant_table(spark, [(c,) for c in SCOPES], "uf string")
 
 
 def cuts_df(spark: SparkSession) -> DataFrame:

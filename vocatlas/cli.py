@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from vocatlas.catalog import SCOPES
 from vocatlas.plans import checks, profiling, reports
 from vocatlas.session import get_session
 from vocatlas.sources.scan import Sources
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         reports.rebuild_benchmarks(spark, args.stored, args.out)
         return 0
     if args.command == "gate":
-        docs = reports.read_reports(spark, args.stored)
+        docs = reports.read_reports(spark, args.stored, SCOPES)
         gate = checks.quality_gate(spark, checks.report_checks(spark, docs, reports.stored_cuts(docs), args.peer))
         for row in gate.collect():
             print(f"{row.check}: {'ok' if row.passed else 'FAIL'} {row.n_violations} {row.examples[:3]}")

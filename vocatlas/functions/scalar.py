@@ -33,7 +33,8 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 def safe_percent(num: Column | str, den: Column | str, digits: int | None = 2,
                  on_zero: float | None = None) -> Column:
     """100 * num / den, rounded; ``on_zero`` replaces the result when den is 0."""
-    pct = F.lit(100.0) * ratio(num, den)
+    # Scaled before the division, so that a true tie such as 23 of 160 stays one.
+    pct = ratio(F.lit(100.0) * _col(num), den)
     if digits is not None:
         pct = half_up(pct, digits)
     if on_zero is not None:

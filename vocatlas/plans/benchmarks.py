@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from vocatlas.catalog import INVERSE, NATION, RANKABLE, STATES, TARGETS, constant_table
 from vocatlas.functions import half_up
-from vocatlas.operators.joins import small
 
 GROUP = ("indicator", "recorte")
 
@@ -70,8 +69,8 @@ def national_mean(values: DataFrame, weights: DataFrame | None = None, weighted:
     if weighted:
         if weights is None:
             weights = weights_df(values.sparkSession)
-        rows = values.join(small(weights.select(F.col(weights.columns[0]).alias(entity),
-                                                      F.col(weights.columns[1]).alias("_w"))),
+        rows = values.join(weights.select(F.col(weights.columns[0]).alias(entity),
+                                                      F.col(weights.columns[1]).alias("_w")),
                            entity, "left")
         w = F.coalesce(F.col("_w"), F.lit(0.0))
         media = F.coalesce(F.try_divide(F.sum(v * w), F.sum(F.when(v.isNotNull(), w))), F.avg(v))
@@ -102,7 +101,7 @@ def target_distance(values: DataFrame, targets: DataFrame | None = None,
     """Unrounded distance of each value from its indicator's target, where one exists."""
     if targets is None:
         targets = targets_df(values.sparkSession)
-    out = values.join(small(targets), "indicator", "left")
+    out = values.join(targets, "indicator", "left")
     vs = F.col(value).cast("double") - F.col("meta")
     return out.withColumn("vs_meta", vs).withColumn("meta_pne_aplicavel", vs.isNotNull())
 
@@ -114,7 +113,7 @@ def benchmark_summary(values: DataFrame, weights: DataFrame | None = None,
         targets = targets_df(values.sparkSession)
     q = top_quartile(values)
     mean = national_mean(values, weights)
-    return (q.join(mean, list(GROUP), "left").join(small(targets), "indicator", "left")
+    return (q.join(mean, list(GROUP), "left").join(targets, "indicator", "left")
             .select(*GROUP, "n_valores", "p75", "media", "meta"))
 
 

@@ -3,8 +3,9 @@
 Every check returns violation rows (empty when the reports are clean), so
 checks compose with ``unionByName`` and the quality gate is a plain
 aggregation over them.  Inputs are the long tables read back from stored
-reports: ``stored_cuts`` (one row per state, indicator and cut with its
-payload) and the card list (one row per state and indicator).
+reports: ``stored_cuts`` (one row per scope, indicator and cut with its
+payload) and the card list (one row per scope and indicator; a report
+without cards has one row with a null indicator, so that it is not missed).
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import (
-    CODES, INVERSE, NOT_RANKABLE, STATE_CODES, UNAVAILABLE, catalog_df, constant_table,
+    INVERSE, NATION, NOT_RANKABLE, STATE_CODES, UNAVAILABLE, catalog_df, constant_table,
 )
-from vocatlas.operators.joins import small
 from vocatlas.plans.benchmarks import weights_df
+from vocatlas.plans.reports import stored_cards
 
 VIOLATION = "check string, uf string, indicator string, recorte string, detail string"
 
@@ -37,14 +38,8 @@ def check_states_present(reports: DataFrame, expected: Sequence[str] = STATE_COD
                           F.concat(F.lit("sem relatório para "), F.col("uf")).alias("detail"))
 
 
-def report_cards(reports: DataFrame) -> DataFrame:
-    """``uf, indicator, card`` for every card of the stored documents."""
-    return reports.select("uf", F.explode(F.try_variant_get("doc", "$.indicators", "map<string, variant>"))
-                          .alias("indicator", "card"))
-
-
 def card_vintages(reports: DataFrame) -> DataFrame:
-    return report_cards(reports).select(
+    return stored_cards(reports).select(
         "uf", "indicator", F.try_variant_get("card", "$.vintage", "string").alias("vintage"))
 
 
@@ -52,13 +47,14 @@ def check_catalog_match(cards: DataFrame, catalog: DataFrame | None = None) -> D
     """Catalog indicators missing from a state's report ('missing') and unknown ones ('extra')."""
     if catalog is None:
         catalog = catalog_df(cards.sparkSession)
-    names = small(catalog.select("indicator"))
+    names = catalog.select("indicator")
     present = cards.select("uf", "indicator").distinct()
     wanted = catalog.agg(F.collect_set("indicator")).scalar()
     missing = present.groupBy("uf").agg(F.collect_set("indicator").alias("_has")).select(
         "uf", F.explode(F.array_except(wanted, F.col("_has"))).alias("indicator")) \
         .withColumn("kind", F.lit("missing"))
-    extra = present.join(names, "indicator", "left_anti").select("uf", "indicator") \
+    extra = present.filter(F.col("indicator").isNotNull()) \
+        .join(names, "indicator", "left_anti").select("uf", "indicator") \
         .withColumn("kind", F.lit("extra"))
     out = missing.unionByName(extra)
     return out.select(F.lit("check_catalog_match").alias("check"), "uf", "indicator", "kind",
@@ -275,16 +271,22 @@ def check_peer_consistency(cards: DataFrame, peer: str = "SP") -> DataFrame:
 
 def report_checks(spark: SparkSession, reports: DataFrame, cuts: DataFrame,
                   peer: str = "SP") -> dict[str, Callable[[], DataFrame]]:
-    """All checks over stored reports, each as a thunk (so a broken one can be isolated)."""
-    cards = report_cards(reports).select("uf", "indicator")
+    """All checks over stored reports, each as a thunk (so a broken one can be isolated).
+
+    ``reports`` and ``cuts`` include the national report when it is stored.
+    Completeness and ranking concern the states; content checks see every report.
+    """
+    is_state = F.col("uf") != NATION
+    states, ranked = reports.filter(is_state), cuts.filter(is_state)
+    cards = stored_cards(states).select("uf", "indicator")
     vint = card_vintages(reports)
     return {
-        "check_states_present": lambda: check_states_present(reports),
+        "check_states_present": lambda: check_states_present(states),
         "check_catalog_match": lambda: check_catalog_match(cards),
-        "check_rank_ties": lambda: check_rank_ties(cuts),
-        "check_rank_nullity": lambda: check_rank_nullity(cuts),
-        "check_unranked_clean": lambda: check_unranked_clean(cuts),
-        "check_polarity": lambda: check_polarity(cuts),
+        "check_rank_ties": lambda: check_rank_ties(ranked),
+        "check_rank_nullity": lambda: check_rank_nullity(ranked),
+        "check_unranked_clean": lambda: check_unranked_clean(ranked),
+        "check_polarity": lambda: check_polarity(ranked),
         "check_weights": lambda: check_weights(spark),
         "check_shares_sum": lambda: check_shares_sum(cuts),
         "check_range": lambda: check_range(cuts),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocatlas.catalog import STATE_NETWORK, TOTAL
 from vocatlas.functions import c0, half_up, safe_percent
-from vocatlas.operators.joins import small
 from vocatlas.operators.scope import (
     latest_period, mcount, mcount_distinct, msum, network_cuts, scope_rollup, unmasked,
     with_scopes, within,
@@ -57,9 +57,12 @@ def cob_distribuicao_dependencia(escola: DataFrame, first_year: int = 2020,
 def cob_municipios_com_ept(escola: DataFrame, municipio: DataFrame, first_year: int = 2020,
                            last_year: int = 2024) -> DataFrame:
     """Percent of the directory's towns with at least one vocational school, per year."""
-    rows = escola.filter(F.col("ano").between(first_year, last_year) & (ept_a() > 0))
-    served = scope_rollup(rows, ["ano"], {"municipios_com_ept": mcount_distinct("id_municipio")},
-                          network_cuts())
+    schools = escola.filter(F.col("ano").between(first_year, last_year) & (ept_a() > 0))
+    # One row per town first: the distinct counts then copy towns, not schools.
+    served_towns = schools.groupBy("sigla_uf", "ano", "id_municipio").agg(
+        F.max(F.col("rede") == "2").alias("_state_network"))
+    served = scope_rollup(served_towns, ["ano"], {"municipios_com_ept": mcount_distinct("id_municipio")},
+                          {TOTAL: None, STATE_NETWORK: F.col("_state_network")})
     towns = scope_rollup(municipio, [], {"total_municipios": mcount_distinct("id_municipio")})
     out = served.join(towns.select("uf", "total_municipios"), "uf", "left")
     total = F.coalesce(F.col("total_municipios"), F.lit(0))
@@ -150,7 +153,7 @@ def cob_alcance_ponderado(escola: DataFrame, municipio: DataFrame, k: int = 5) -
         "em": msum(c0(m("medio"))), "ept": msum(ept_d)})
     towns = latest_period(towns, ["uf"])
     directory = municipio.select("id_municipio", "nome", F.lit(True).alias("_known"))
-    in_directory = towns.join(small(directory), "id_municipio", "left") \
+    in_directory = towns.join(directory, "id_municipio", "left") \
         .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
     unserved = F.col("_known") & (F.col("ept") == 0) & (F.col("em") > 0)
     order = Window.partitionBy("uf").orderBy(unserved.desc(), F.col("em").desc(), F.col("id_municipio"))

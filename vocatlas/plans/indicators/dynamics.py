@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vocatlas.catalog import STATE_NETWORK, TOTAL, scopes_df
+from vocatlas.catalog import NATION, STATE_NETWORK, TOTAL, scopes_df
 from vocatlas.functions import half_up
 from vocatlas.operators.scope import MaskedAgg, msum, network_cuts, scope_rollup
 from vocatlas.operators.windows import period_growth
@@ -63,15 +63,25 @@ def din_cursos_novos_ept(turma: DataFrame, first_year: int = 2020, current_year:
         .withColumn("_hist_any", F.max("_hist").over(pair))
     opened = F.col("_cur") & ~F.col("_hist_any")
     closed = F.col("_prev") & ~F.col("_cur_any")
-    key = F.struct("id_escola", "curso")
+    flags = {"_new": opened, "_new_st": opened & F.col("_cur_st"),
+             "_gone": closed, "_gone_st": closed & F.col("_prev_st")}
+    # An offering is one row per state.  For the nation its first row stands
+    # for all of them, so plain counts do and no row is copied per distinct count.
+    first = F.row_number().over(pair.orderBy("sigla_uf")) == 1
+    flagged = flagged.select("sigla_uf", first.alias("_first"), *[c.alias(n) for n, c in flags.items()],
+                             *[F.max(c).over(pair).alias(f"{n}_any") for n, c in flags.items()])
 
-    def count(cond: Column, state_cond: Column) -> MaskedAgg:
-        return lambda m: F.count_distinct(F.when(cond if m is None else (cond & state_cond), key))
+    def count(flag: str, suffix: str = "") -> MaskedAgg:
+        keep = F.col("_first") if suffix else F.lit(True)
+        return lambda m: F.count_if(keep & F.col(flag + ("" if m is None else "_st") + suffix))
 
     counts = scope_rollup(flagged, [], {
-        "novos": count(opened, F.col("_cur_st")),
-        "fechados": count(closed, F.col("_prev_st")),
+        "_novos": count("_new"), "_novos_br": count("_new", "_any"),
+        "_fechados": count("_gone"), "_fechados_br": count("_gone", "_any"),
     }, {TOTAL: None, STATE_NETWORK: F.lit(True)}, drop_empty_cuts=False)
+    for name in ("novos", "fechados"):
+        counts = counts.withColumn(name, F.when(F.col("uf") == NATION, F.col(f"_{name}_br"))
+                                   .otherwise(F.col(f"_{name}")))
     spine = scopes_df(turma.sparkSession).withColumn(
         "recorte", F.explode(F.array(F.lit(TOTAL), F.lit(STATE_NETWORK))))
     out = spine.join(counts.select("uf", "recorte", "novos", "fechados"), ["uf", "recorte"], "left")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vocatlas.catalog import scopes_df
 from vocatlas.functions import course_axis, half_up, ratio, safe_percent
 from vocatlas.operators.filters import code_family, crosswalk
-from vocatlas.operators.joins import small
 from vocatlas.operators.scope import (
     global_latest, keep_latest_periods, latest_period, mcount_if, msum, scope_rollup, unmasked, with_scopes,
 )
@@ -94,6 +93,7 @@ def mer_premio_salarial_escolaridade(rais: DataFrame, first_year: int = 2019,
                         & (F.col("valor_remuneracao_media") > 0)
                         & (F.col("vinculo_ativo_3112") == "1"))
             .withColumn("_grupo", group).filter(F.col("_grupo").isNotNull()))
+    rows = keep_latest_periods(rows)
     aggs = {
         f"med_{name}": unmasked(F.percentile_approx(
             F.when(F.col("_grupo") == name, F.col("valor_remuneracao_media")), 0.5, PERCENTILE_ACCURACY))
@@ -127,7 +127,7 @@ def mer_demanda_cbo_top(caged: DataFrame, cbo: DataFrame, min_hires: int = 10, k
     pay_order = Window.partitionBy("uf").orderBy(eligible.desc(), F.coalesce(F.col("_q")[1], F.lit(0.0)).desc(),
                                                  F.col("cbo_2002"))
     kept = kept.withColumn("_pay", F.when(eligible, F.row_number().over(pay_order)))
-    out = kept.join(small(cbo), "cbo_2002", "left")
+    out = kept.join(cbo, "cbo_2002", "left")
     return out.select(
         "uf", "ano", F.col("posicao").cast("int"), F.col("cbo_2002").alias("cbo"), "descricao",
         "saldo", "admissoes",
@@ -150,7 +150,7 @@ def mer_demanda_mesorregiao(caged: DataFrame, municipio: DataFrame, min_abs_sald
                              "id_mesorregiao", "nome_mesorregiao")
     # Left join: towns missing from the directory still count when choosing
     # each scope's latest year; their (null) mesoregion group is dropped after.
-    joined = rows.join(small(towns), "id_municipio", "left") \
+    joined = rows.join(towns, "id_municipio", "left") \
         .withColumn("_matched", F.col("_uf_meso").isNotNull())
     per_meso = scope_rollup(joined, ["ano", "_matched", "id_mesorregiao"], {
         "saldo": msum("saldo_movimentacao"),
@@ -226,6 +226,39 @@ def supply_year(turma: DataFrame) -> DataFrame:
     return scope_rollup(rows, [], {"ano": lambda _: F.max("ano")}).select("uf", "ano")
 
 
+AXIS_NAMES = (
+    "Ambiente e Saúde", "Desenvolvimento Educacional e Social", "Controle e Processos Industriais",
+    "Gestão e Negócios", "Turismo, Hospitalidade e Lazer", "Informação e Comunicação", "Infraestrutura",
+    "Militar", "Produção Alimentícia", "Produção Cultural e Design", "Produção Industrial",
+    "Recursos Naturais", "Segurança",
+)
+
+
+def axis_gap_summary(turma: DataFrame, caged: DataFrame, k: int = 3) -> DataFrame:
+    """Per scope: the axes by name, the largest training surpluses and shortages and the totals behind them."""
+    name = F.element_at(F.array(*[F.lit(n) for n in AXIS_NAMES]), F.col("eixo"))
+    rows = mer_aderencia_eixo_cbo(turma, caged).withColumn("nome", name)
+
+    def largest(status: str, order: Column) -> Column:
+        found = F.sort_array(F.collect_list(F.when(F.col("status") == status, F.struct(
+            order.alias("o"), "eixo", "nome", "gap_pp"))))
+        return F.transform(F.slice(found, 1, k), lambda x: F.struct(x["eixo"].alias("eixo"), x["nome"].alias("nome"),
+                                                                    x["gap_pp"].alias("gap_pp")))
+
+    def number(status: str) -> Column:
+        return F.count_if(F.col("status") == status).cast("int")
+
+    summary = rows.groupBy("uf").agg(
+        F.sum("matriculas").alias("total_matriculas"), F.sum("admissoes").alias("total_admissoes"),
+        F.sort_array(F.collect_list(F.struct("eixo", "nome", "status"))).alias("eixos"),
+        largest("over_supply", -F.col("gap_pp")).alias("top_over_supply"),
+        largest("under_supply", F.col("gap_pp")).alias("top_under_supply"),
+        *[number(s).alias(f"n_{s}") for s in ("over_supply", "under_supply", "match")])
+    return summary.join(supply_year(turma), "uf", "left").select(
+        "uf", F.col("ano").alias("ano_oferta"), global_latest(caged).alias("ano_demanda"),
+        *[c for c in summary.columns if c != "uf"])
+
+
 def occupation_axis_crosswalk(caged: DataFrame, cbo: DataFrame) -> DataFrame:
     """Every hired occupation code with its technology axis and hires, to audit the mapping.
 

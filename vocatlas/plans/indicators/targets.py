@@ -37,6 +37,27 @@ def pne_m12a(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
     )
 
 
+NETWORKS = {"1": "federal", "2": "estadual", "3": "municipal", "4": "privada"}
+
+
+def technical_share_by_network(escola: DataFrame, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
+    """Technical share of upper-secondary enrolment in each school network, per year.
+
+    Shows which network carries the 50 percent target.  All four networks
+    appear in every year that has schools, with 0 where they have no students.
+    """
+    k = c0(m("profissional_tecnica_concomitante"))
+    rows = escola.filter(F.col("ano").between(first_year, last_year))
+    sums = {}
+    for code, name in NETWORKS.items():
+        sums[f"{name}_num"] = msum(F.when(F.col("rede") == code, c0(m("medio_tecnico")) + k))
+        sums[f"{name}_den"] = msum(F.when(F.col("rede") == code, c0(m("medio")) + k))
+    shares = [F.struct(F.lit(name).alias("rede"), F.least(
+        F.lit(100.0), F.coalesce(safe_percent(f"{name}_num", f"{name}_den", 2), F.lit(0.0))).alias("valor"))
+        for name in NETWORKS.values()]
+    return scope_rollup(rows, ["ano"], sums).select("uf", "ano", F.inline(F.array(*shares)))
+
+
 def pne_m12b(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
              horizon: int = 2036, target_factor: float = 1.6) -> DataFrame:
     """Post-secondary technical enrolment per year, the 2036 target and a linear projection.

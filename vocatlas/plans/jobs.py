@@ -8,16 +8,19 @@ take DataFrames and can be reused on catalog tables as well.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocatlas.catalog import NATION, STATE_CODES
+from vocatlas.catalog import CODES, NATION, SCOPES, STATE_CODES
 from vocatlas.operators.scope import latest_period
-from vocatlas.plans import benchmarks, checks, official, profiling, reports
+from vocatlas.plans import benchmarks, checks, official, planning, profiling, reports
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, people, quality, survey, targets
 from vocatlas.schemas import PNAD_EDUCACAO
-from vocatlas.sources import scan
+from vocatlas.sources import references, scan
 from vocatlas.sources.scan import Sources
+from vocatlas.streaming import hiring
 
 
 def _src(spark: SparkSession, base: str) -> Sources:
@@ -172,13 +175,49 @@ def pne_m12c(spark: SparkSession, base: str) -> DataFrame:
     return targets.pne_m12c(_src(spark, base).escola)
 
 
+def technical_share_by_network(spark: SparkSession, base: str) -> DataFrame:
+    return targets.technical_share_by_network(_src(spark, base).escola)
+
+
+# Planning, weights and source upkeep.
+def axis_gap_summary(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return market.axis_gap_summary(s.turma, s.caged)
+
+
+def town_supply_demand(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return planning.town_supply_demand(s.municipio, s.escola, s.caged)
+
+
+def youth_population_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the benchmark weights and store them."""
+    stored = reports.work_folder(spark, "weights")
+    planning.youth_population_weights(_src(spark, base).pnad).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def source_references(spark: SparkSession, base: str) -> DataFrame:
+    return references.source_references(_src(spark, base), reports.work_folder(spark, "orphans"))
+
+
+def hiring_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Take in the whole register as a stream, then read the monthly result."""
+    path = scan.source_path(base, "caged")
+    files = _src(spark, base).caged.inputFiles()
+    # A stream reads folders or patterns; a register in one file is a pattern that matches it.
+    arrivals = f"{path}*" if len(files) == 1 and files[0].endswith("/caged.parquet") else path
+    store = reports.work_folder(spark, "hiring")
+    hiring.take_in(spark, arrivals, store)
+    return hiring.hiring_revisions(spark, store)
+
+
 # Reports, benchmarks and re-ranking.
-def state_values(spark: SparkSession, base: str) -> DataFrame:
-    """Values table of every scope (states and the nation), before benchmarks."""
+def state_values(spark: SparkSession, base: str, codes: Sequence[str] = CODES) -> DataFrame:
+    """Values table of every scope (states and the nation), before benchmarks; only ``codes`` are computed."""
     work = reports.work_folder(spark, "values")
-    cuts, failures = reports.build_cut_tables(spark, base, work)
-    scopes = [*STATE_CODES, NATION]
-    values = reports.values_table(cuts, scopes, failures)
+    cuts, failures = reports.build_cut_tables(spark, base, work, codes)
+    values = reports.values_table(cuts, SCOPES, failures, codes)
     values.write.mode("overwrite").parquet(f"{work}/values")
     return spark.read.parquet(f"{work}/values")
 
@@ -232,7 +271,8 @@ def fill_benchmarks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_vintages(spark: SparkSession, base: str) -> DataFrame:
-    cards = state_values(spark, base).select("uf", "indicator", "vintage").distinct()
+    values = state_values(spark, base, list(reports.SOURCE_CARDS.values()))
+    cards = values.select("uf", "indicator", "vintage").distinct()
     return reports.source_vintages(cards)
 
 
@@ -253,10 +293,10 @@ def derive_headline(spark: SparkSession, base: str) -> DataFrame:
 
 # Checks over published reports.
 def published_reports(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Build and publish all reports, then read the state reports back: (documents, cuts)."""
+    """Build and publish all reports, then read them back: (documents, cuts)."""
     path = reports.work_folder(spark, "reports")
     reports.build_state_reports(spark, base, path)
-    docs = reports.read_reports(spark, path)
+    docs = reports.read_reports(spark, path, SCOPES)
     return docs, reports.stored_cuts(docs)
 
 
@@ -275,13 +315,22 @@ check_rank_ties = _check("check_rank_ties")
 check_rank_nullity = _check("check_rank_nullity")
 check_unranked_clean = _check("check_unranked_clean")
 check_polarity = _check("check_polarity")
-check_shares_sum = _check("check_shares_sum")
-check_range = _check("check_range")
 check_vintage = _check("check_vintage")
 check_report_schema = _check("check_report_schema")
 check_peer_consistency = _check("check_peer_consistency")
 
 
+def check_shares_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Share blocks of freshly computed cards that do not add up to 100."""
+    codes = sorted({indicator for indicator, *_ in checks.SHARE_BLOCKS})
+    return checks.check_shares_sum(state_values(spark, base, codes))
+
+
+def check_range(spark: SparkSession, base: str) -> DataFrame:
+    """Freshly computed headline values outside their plausible range."""
+    return checks.check_range(state_values(spark, base, list(checks.RANGES)))
+
+
 def quality_gate(spark: SparkSession, base: str) -> DataFrame:
     docs, cuts = published_reports(spark, base)
     return checks.quality_gate(spark, checks.report_checks(spark, docs, cuts))

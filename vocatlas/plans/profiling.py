@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from vocatlas.functions import course_axis
 from vocatlas.operators.filters import code_family
-from vocatlas.operators.joins import small
 from vocatlas.operators.scope import global_latest
 
 
@@ -89,7 +88,7 @@ def occupation_leaderboard(caged: DataFrame, cbo: DataFrame, include: Sequence[s
     per = per.filter(F.col("admissoes") >= min_hires)
     key = F.col("admissoes") if order == "admissoes" else F.abs(F.col("saldo"))
     top = _numbered(per, [key.desc(), F.col("cbo_2002")], k)
-    return top.join(small(cbo), "cbo_2002", "left").select(
+    return top.join(cbo, "cbo_2002", "left").select(
         "posicao", F.col("cbo_2002").alias("cbo"), "descricao", "admissoes", "saldo").orderBy("posicao")
 
 
@@ -131,7 +130,7 @@ def axis_region_matrix(caged: DataFrame, municipio: DataFrame, state: str = "MG"
     rows = caged.filter((F.col("sigla_uf") == state) & code_family("cbo_2002", ("3",), ("33",))
                         & F.col("id_municipio").isNotNull() & (F.col("ano") == global_latest(caged)))
     rows = rows.withColumn("eixo", discovery_axis()).filter(F.col("eixo").isNotNull())
-    joined = rows.join(small(municipio.select("id_municipio", "nome_mesorregiao")), "id_municipio")
+    joined = rows.join(municipio.select("id_municipio", "nome_mesorregiao"), "id_municipio")
     hire = F.col("saldo_movimentacao") == 1
     cells = joined.groupBy("nome_mesorregiao", "eixo").agg(
         F.sum("saldo_movimentacao").alias("saldo"), F.count_if(hire).alias("admissoes"),

@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import (
-    BY_CODE, CODES, INDICATORS, NATION, NATION_NAME, RANKABLE, STATE_CODES, STATES, TOTAL,
+    BY_CODE, CODES, INDICATORS, NATION, NATION_NAME, RANKABLE, SCOPES, STATE_CODES, STATES, TOTAL,
     UNAVAILABLE, catalog_df, constant_table,
 )
 from vocatlas.functions import half_up
-from vocatlas.operators.joins import small
 from vocatlas.operators.windows import with_sparkline
 from vocatlas.plans.benchmarks import BENCHMARK_COLUMNS, fill_benchmarks
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
@@ -215,10 +214,11 @@ def spine(spark: SparkSession, scopes: Sequence[str], codes: Sequence[str] = COD
 
 def values_table(cuts: DataFrame, scopes: Sequence[str], failures: dict[str, str] | None = None,
                  codes: Sequence[str] = CODES) -> DataFrame:
-    """One row per scope, indicator and catalog cut: ``valor``, ``vintage``, ``payload``, ``caveat``.
+    """One row per scope, indicator and emitted cut: ``valor``, ``vintage``, ``payload``, ``caveat``.
 
-    A card without any cut row is unavailable: null value, vintage
-    'indisponível' and a caveat (the error text when the indicator failed).
+    A card without any cut row is unavailable: it keeps one row per catalog
+    cut with a null value, vintage 'indisponível' and a caveat (the error text
+    when the indicator failed).
     """
     spark = cuts.sparkSession
     failures = failures or {}
@@ -228,8 +228,9 @@ def values_table(cuts: DataFrame, scopes: Sequence[str], failures: dict[str, str
     lag = F.create_map(*[x for i in INDICATORS for x in (F.lit(i.code), F.lit(i.lag_months))])
     out = (spine(spark, scopes, codes).join(cuts, ["uf", "indicator", "recorte"], "left")
            .join(card_vintage, ["uf", "indicator"], "left")
-           .join(small(failed), "indicator", "left"))
+           .join(failed, "indicator", "left"))
     available = F.col("_card_vintage").isNotNull()
+    out = out.filter(~available | F.col("payload").isNotNull())
     caveat = (F.when(available, F.replace(F.lit(CAVEATS["ok"]), F.lit("{lag}"),
                                           lag[F.col("indicator")].cast("string")))
               .otherwise(F.coalesce(F.col("_error"), F.lit(CAVEATS["empty"]))))
@@ -305,10 +306,12 @@ def assemble_reports(values: DataFrame, built_at: str, envelope: DataFrame | Non
             F.map_filter(F.create_map(*[x for src in SOURCE_CARDS for x in (F.lit(src), F.col(src))]),
                          lambda _, v: v.isNotNull()).alias("vintage_fontes"),
             F.lit(built_at).alias("last_built"))
-    doc = per_scope.join(envelope, "uf").select(
+    # A stored report left without any card is still a report.
+    no_cards = F.from_json(F.lit("{}"), "map<string, variant>")
+    doc = envelope.join(per_scope, "uf", "left").select(
         "uf", F.to_json(F.struct(
             F.col("uf"), F.col("uf_nome"), F.col("vintage_fontes").alias("vintage"),
-            F.col("last_built"), F.col("indicators")), JSON_OPTS).alias("json"))
+            F.col("last_built"), F.coalesce("indicators", no_cards).alias("indicators")), JSON_OPTS).alias("json"))
     return doc
 
 
@@ -323,14 +326,15 @@ def write_reports(reports: DataFrame, path: str) -> None:
      .partitionBy("uf").text(path))
 
 
-def read_reports(spark: SparkSession, path: str, states: Sequence[str] = STATE_CODES) -> DataFrame:
-    """Stored state reports as ``uf, json, doc`` (``doc`` parsed as a variant).
+def read_reports(spark: SparkSession, path: str, scopes: Sequence[str] = STATE_CODES) -> DataFrame:
+    """Stored reports as ``uf, json, doc`` (``doc`` parsed as a variant).
 
-    Absent states are skipped and the national report is never loaded: the
-    state filter prunes the partition folders.
+    Each file is one document, indented or not.  Absent scopes are skipped,
+    and the national report is loaded only when asked for: the filter prunes
+    the partition folders.
     """
-    raw = spark.read.option("basePath", path).text(path)
-    return (raw.filter(F.col("uf").isin(list(states)))
+    raw = spark.read.option("basePath", path).text(path, wholetext=True)
+    return (raw.filter(F.col("uf").isin(list(scopes)))
             .select(F.col("uf").cast("string"), F.col("value").alias("json"),
                     F.try_parse_json("value").alias("doc")))
 
@@ -339,17 +343,24 @@ STORED_BENCHMARKS = [("posicao", "int"), ("vs_top_quartile", "double"), ("vs_med
                      ("vs_meta_pne_2034", "double"), ("meta_pne_aplicavel", "boolean")]
 
 
+def stored_cards(reports: DataFrame) -> DataFrame:
+    """``uf, indicator, card`` per stored card; a report without cards has one row with nulls."""
+    return reports.select("uf", F.explode_outer(F.try_variant_get("doc", "$.indicators", "map<string, variant>"))
+                          .alias("indicator", "card"))
+
+
+def _label(name: str) -> Column:
+    return F.try_variant_get("card", f"$.{name}", "string").alias(name)
+
+
 def stored_cuts(reports: DataFrame) -> DataFrame:
     """Explode stored documents into cut rows with their stored benchmark fields.
 
     Columns: ``uf, indicator, recorte, valor, vintage, caveat, payload`` and
     the benchmark columns as written in each cut.
     """
-    cards = reports.select("uf", F.explode(F.try_variant_get("doc", "$.indicators", "map<string, variant>"))
-                           .alias("indicator", "card"))
-    cuts = cards.select("uf", "indicator",
-                        F.try_variant_get("card", "$.vintage", "string").alias("vintage"),
-                        F.try_variant_get("card", "$.caveat", "string").alias("caveat"),
+    cuts = stored_cards(reports).select(
+                        "uf", "indicator", _label("vintage"), _label("caveat"),
                         F.explode(F.array(*[F.struct(F.lit(c).alias("recorte"),
                                                      F.try_variant_get("card", f"$.{c}", "variant").alias("cut"))
                                             for c in (TOTAL, "rede_estadual")])).alias("_c"))
@@ -374,7 +385,7 @@ def build_state_reports(spark: SparkSession, base: str, out_path: str, scopes: S
     benchmark columns) and the failed indicators.  States are benchmarked
     only when all 27 are built; the nation never is.
     """
-    scopes = list(scopes) if scopes is not None else [*STATE_CODES, NATION]
+    scopes = list(scopes) if scopes is not None else list(SCOPES)
     for s in scopes:
         validate_scope(s)
     built_at = built_at or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -416,7 +427,7 @@ def purge_retired_cards(rows: DataFrame, catalog: DataFrame | None = None) -> Da
     """Keep only rows whose indicator is in the catalog (exact names)."""
     if catalog is None:
         catalog = catalog_df(rows.sparkSession)
-    return rows.join(small(catalog.select("indicator")), "indicator", "left_semi").select(*rows.columns)
+    return rows.join(catalog.select("indicator"), "indicator", "left_semi").select(*rows.columns)
 
 
 GROWTH = "din_crescimento_matriculas_5y"
@@ -466,9 +477,10 @@ def rerank_stored(cuts: DataFrame) -> DataFrame:
         "matriculas_base", _field("matriculas_base", "bigint")).withColumn(
         "cagr_5y_pct", _field("cagr_5y_pct"))
     growth = resuppress_growth(growth)
+    # The stored growth survives a missing headline, which is derived from it.
     growth_payload = F.to_json(cut_object(F.col("payload"), {
-        "valor": F.col("valor"), "crescimento_5y_pct": F.col("valor"), "cagr_5y_pct": F.col("cagr_5y_pct"),
-        "base_insuficiente": F.col("base_insuficiente")}))
+        "crescimento_5y_pct": F.when(~F.col("base_insuficiente"), _field("crescimento_5y_pct")),
+        "cagr_5y_pct": F.col("cagr_5y_pct"), "base_insuficiente": F.col("base_insuficiente")}))
     growth = growth.withColumn("payload", growth_payload).drop("matriculas_base", "cagr_5y_pct",
                                                                 "base_insuficiente")
     rows = rows.filter(F.col("indicator") != GROWTH).unionByName(growth)
@@ -486,7 +498,12 @@ def rebuild_benchmarks(spark: SparkSession, stored_path: str, out_path: str) ->
     if out_path.rstrip("/") == stored_path.rstrip("/"):
         raise ValueError("re-ranked reports must go to a new location")
     reports = read_reports(spark, stored_path)
-    ranked = rerank_stored(stored_cuts(reports))
+    cuts = stored_cuts(reports)
+    ranked = rerank_stored(cuts)
+    # Unavailable cards have no cut to rank; they are published as they were.
+    without_cuts = purge_retired_cards(
+        stored_cards(reports).join(cuts.select("uf", "indicator"), ["uf", "indicator"], "left_anti")
+        .select("uf", "indicator", _label("vintage"), _label("caveat")))
     envelope = reports.select(
         "uf", F.try_variant_get("doc", "$.uf_nome", "string").alias("uf_nome"),
         F.try_variant_get("doc", "$.vintage", "variant").alias("vintage_fontes"),
@@ -494,5 +511,6 @@ def rebuild_benchmarks(spark: SparkSession, stored_path: str, out_path: str) ->
     work = work_folder(spark, "rerank")
     ranked.write.mode("overwrite").parquet(f"{work}/values")
     ranked = spark.read.parquet(f"{work}/values")
-    write_reports(assemble_reports(ranked, "", envelope), out_path)
+    cards = ranked.unionByName(without_cuts, allowMissingColumns=True)
+    write_reports(assemble_reports(cards, "", envelope), out_path)
     return ranked.select("uf", "indicator", "recorte", "valor", *BENCHMARK_COLUMNS, "ranking_aplicavel")

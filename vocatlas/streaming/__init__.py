@@ -1,6 +1 @@
-"""No streaming jobs: indicators are a quarterly batch recomputed from revised sources.
-
-Revised source data arrives as new table versions; a rebuild overwrites the
-published reports of the scopes it builds.  There is no event stream, late
-data or state to carry between batches.
-"""
+"""Results kept current as source rows arrive."""
