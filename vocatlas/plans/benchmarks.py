@@ -70,8 +70,7 @@ def national_mean(values: DataFrame, weights: DataFrame | None = None, weighted:
         if weights is None:
             weights = weights_df(values.sparkSession)
         rows = values.join(weights.select(F.col(weights.columns[0]).alias(entity),
-                                                      F.col(weights.columns[1]).alias("_w")),
-                           entity, "left")
+                                          F.col(weights.columns[1]).alias("_w")), entity, "left")
         w = F.coalesce(F.col("_w"), F.lit(0.0))
         media = F.coalesce(F.try_divide(F.sum(v * w), F.sum(F.when(v.isNotNull(), w))), F.avg(v))
     else:
