@@ -47,6 +47,17 @@ def test_counts_equal_brute_force_and_model_beats_counts(spark, rows, frequent,
     assert gain > (0.5 if frequent > 60 else 0.1)
 
 
+def test_rare_words_are_told_apart_by_what_they_follow(spark):
+    rng = np.random.default_rng(4)
+    docs = []
+    for i in range(600):  # two made-up languages, each with two common words and 200 rare ones
+        name = "ab"[i % 2]
+        docs.append((i, " ".join(f"{name}{rng.integers(2)} {name}rare{rng.integers(200)}" for _ in range(20))))
+    found = language_model.score_texts(spark.createDataFrame(docs, "doc_id long, text string"), 5, 100).filter("held_out").collect()
+    gain = sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found)
+    assert gain > 0.45  # the order of common and rare words alone gives 0.3, the language as much again
+
+
 def test_probabilities_after_each_word_add_up():
     pairs = np.random.default_rng(1).integers(0, 50, (11, 10))
     assert np.allclose(np.exp(language_model.train(pairs, steps=50)).sum(axis=1), 1)
