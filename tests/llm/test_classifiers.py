@@ -66,3 +66,9 @@ def test_without_labels(spark, docs):
     assert {r["score"] for r in quality.score_quality(docs.limit(5), labels).collect()} == {0.5}
     unknown = language.identify(docs.limit(5).withColumn("lang", F.lit(None).cast("string")))
     assert {r["lang_pred"] for r in unknown.collect()} == {language.UNKNOWN}
+
+
+def test_unlabelled_texts_pass_the_language_filter(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in language.keep_identified(docs).collect()] == [1]

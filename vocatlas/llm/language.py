@@ -198,9 +198,8 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> li
     return sorted((r["lang"], r["text"].encode()) for r in rows)
 
 
-def _judge(spark: SparkSession, docs: DataFrame):
-    """A function giving the language and score of each text in a batch, trained on the labelled documents of ``docs``."""
-    samples = labelled_sample(docs)
+def _judge(spark: SparkSession, samples: list[tuple[str, bytes]]):
+    """A function giving the language and score of each text in a batch, trained on ``samples``."""
     network = spark.sparkContext.broadcast(train(samples) if samples else None)
 
     def judge(data: np.ndarray, offsets: np.ndarray, lettered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +219,7 @@ def _lettered(column: pa.Array) -> np.ndarray:
 
 def identify(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` (its mean probability over the text's bytes) of each document."""
-    judge = _judge(docs.sparkSession, docs)
+    judge = _judge(docs.sparkSession, labelled_sample(docs))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in texts.blocks(batches):
@@ -238,8 +237,12 @@ def keep_identified(docs: DataFrame, least: float = 0.4) -> DataFrame:
     """The documents written mainly in one known language, with all their columns.
 
     Rejected are texts without a letter and those in which no language reaches the mean probability ``least``.
+    Without labelled documents to learn from, all texts with a letter stay.
     """
-    judge = _judge(docs.sparkSession, docs)
+    samples = labelled_sample(docs)
+    if not samples:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judge = _judge(docs.sparkSession, samples)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in texts.blocks(batches):
