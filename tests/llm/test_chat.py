@@ -32,3 +32,10 @@ def test_every_path_ranked_by_score(spark):
     assert [r["path"] for r in found] == ["13", "1256", "124"]
     assert [r["leaf"] for r in chat.format_paths(messages, best=1).collect()] == [3]
     assert chat.format_paths(messages.limit(0)).count() == 0
+
+
+def test_turns_without_conversation_id_stay_together(spark):
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (1, 1, "user", "c"), (1, 2, "assistant", "d")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.format_paths(chat.threads_as_trees(turns)).select("tree", chat.read_turns().alias("turns")).collect()
+    assert {r["tree"]: [t["text"] for t in r["turns"]] for r in found} == {None: ["a", "b"], 1: ["c", "d"]}

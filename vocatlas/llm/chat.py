@@ -11,7 +11,7 @@ and texts ``\\``, ``<`` and ``>`` are written ``\\b``, ``\\l`` and ``\\g``, so n
 can imitate markup and reading back restores it exactly.
 
 Defined results for odd input: null text, role or score counts as empty or 0;
-a message whose parent is missing starts a tree; messages that answer each
+a message whose parent is missing starts a tree; messages without a tree form one of their own; messages that answer each
 other in a circle have no root and are left out; rows that repeat a turn follow
 one another; an empty table gives no conversations.
 """
@@ -80,7 +80,8 @@ def format_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     ``leaf``, ``rank``, ``formatted`` and ``loss``, the spans (``first``, ``last``, end exclusive, in
     code points of ``formatted``) that training predicts.
     """
-    messages = settle(messages, "messages")
+    # Wrapped, a null tree equals itself in joins.
+    messages = settle(messages.withColumn("tree", F.struct("tree")), "messages")
     role, text = (escape(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
     head = F.concat(F.lit(OPEN), role, F.lit(">"))
     written = messages.select(
@@ -98,7 +99,7 @@ def format_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     if best is not None:
         ranked = ranked.filter(F.col("rank") <= best)
     return ranked.select(
-        "tree", "leaf", "rank", F.array_join(F.col("turns")["turn"], "").alias("formatted"),
+        F.col("tree.tree").alias("tree"), "leaf", "rank", F.array_join(F.col("turns")["turn"], "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["trained"]),
                     lambda t: F.struct(t["first"].alias("first"), t["last"].alias("last"))).alias("loss"))
 
