@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vocatlas.llm.decontamination import drop_contaminated
+from vocatlas.llm.decontamination import remove_contamination
 from vocatlas.llm.exact_dedup import drop_copies
 from vocatlas.llm.language import keep_identified
 from vocatlas.llm.near_dedup import drop_near_copies
@@ -32,8 +32,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
-    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that repeat a passage of the benchmark, and cut out its items of a few words."""
+    return remove_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

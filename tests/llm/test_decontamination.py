@@ -68,3 +68,15 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id string, text string")
     assert decontamination.find_contamination(docs, none).first()["contaminated"] is False
     assert decontamination.drop_contaminated(docs.limit(0), none).count() == 0
+
+
+def test_short_items_are_cut_and_long_ones_drop_the_document(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "a clean text of the day"), (2, f"so {passage} it is"), (3, "nothing here")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("short", "of the"), ("long", f"{passage} eleven"), ("none", None)],
+                                  "item_id string, text string")
+    left = decontamination.remove_contamination(docs, items)
+    assert left.columns == docs.columns
+    assert {r["doc_id"]: words(r["text"]) for r in left.collect()} == {
+        1: ["a", "clean", "text", "day"], 3: ["nothing", "here"]}

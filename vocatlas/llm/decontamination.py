@@ -117,6 +117,18 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return items.mapInArrow(spell, "size int, code long, words binary, item string").distinct()
 
 
+def long_enough(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The benchmark with a column ``whole``: whether an item has at least ``window`` words."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in texts.blocks(batches):
+            whole = np.diff(Words(data, offsets).first) >= window
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(whole)], ["item_id", "text", "whole"])
+
+    return benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").mapInArrow(
+        measure, "item_id string, text string, whole boolean")
+
+
 def window_sets(benchmark: DataFrame, window: int = WINDOW,
                 at_most: int = BROADCAST_WINDOWS) -> Iterator[WindowSet]:
     """The benchmark's windows in sets of about ``at_most``, so that each fits into a broadcast."""
@@ -224,6 +236,18 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     return docs
 
 
+def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents without benchmark passages, with all their columns.
+
+    A document that repeats a whole window is dropped.  Items shorter than a window may be common words
+    that clean documents hold too, so these are only cut out of ``text``.
+    """
+    items = settle(long_enough(benchmark, window))
+    short = items.filter(~F.col("whole"))
+    docs = drop_contaminated(docs, items.filter("whole"), window)
+    return docs if short.isEmpty() else cut_contaminated(docs, short, window)
+
+
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document under ``base`` held against every benchmark item."""
     found = find_contamination(spark.read.parquet(f"{base}/documents.parquet"),
