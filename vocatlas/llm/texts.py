@@ -23,7 +23,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 _BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def flatten(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,21 +84,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray
     return starts, ends - starts, np.searchsorted(starts, offsets)
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base, modulo 2**64."""
-    out = np.full(max(n, 1), _BASE)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def word_codes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """64-bit code of each word; equal words have equal codes in every task."""
+    """64-bit code of each word; equal words have equal codes in every task.
+
+    Every place in a word has a factor of its own.  With powers of one number instead, some pairs of
+    long words would have equal codes whatever that number is.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum()))
     place -= np.repeat(first, lengths)
-    values = powers(int(lengths.max()))[place]
+    values = mix(np.arange(1, int(lengths.max()) + 1, dtype=np.uint64) * _STEP)[place]
     place += np.repeat(starts, lengths)
     values *= _BYTE_CODES[data[place]]
     return mix(np.add.reduceat(values, first))
