@@ -25,7 +25,7 @@ UNAVAILABLE = "indisponível"
 class Indicator:
     code: str
     name: str
-    cuts: tuple[str, ...]          # cuts the card carries
+    cuts: tuple[str, ...]          # cuts that the catalog declares; a card may hold others
     inverse: bool                  # lower values are better
     rankable: bool
     lag_months: int
@@ -52,9 +52,9 @@ _ONE = (TOTAL,)
 INDICATORS: tuple[Indicator, ...] = (
     Indicator("cob_distribuicao_dependencia", "Matrículas EPT por rede", _ONE, False, True, 12, ("escola",)),
     Indicator("cob_municipios_com_ept", "Municípios com oferta EPT", _BOTH, False, True, 12, ("escola", "municipio")),
-    Indicator("cob_eixos_cobertos", "Cursos EPT ofertados", _ONE, False, True, 12, ("turma",)),
-    Indicator("cob_distribuicao_modalidade", "Matrículas EPT e etapas", _ONE, False, True, 12, ("turma",)),
-    Indicator("cob_perfil_alunos", "Perfil dos estudantes EPT", _BOTH, False, False, 12, ("escola",)),
+    Indicator("cob_eixos_cobertos", "Cursos EPT ofertados", _BOTH, False, True, 12, ("turma",)),
+    Indicator("cob_distribuicao_modalidade", "Matrículas EPT e etapas", _BOTH, False, True, 12, ("turma",)),
+    Indicator("cob_perfil_alunos", "Perfil dos estudantes EPT", _ONE, False, False, 12, ("escola",)),
     Indicator("cob_alcance_ponderado", "Alcance da oferta EPT ponderado pelo EM", _ONE, False, True, 12, ("escola", "municipio")),
     Indicator("qua_taxas_rendimento_ept", "Rendimento escolar das escolas EPT", _BOTH, True, True, 12, ("escola", "indicadores")),
     Indicator("qua_ideb_escolas_ept", "IDEB das escolas EPT", _BOTH, False, True, 24, ("escola", "ideb")),
@@ -162,6 +162,6 @@ def scopes_df(spark: SparkSession) -> DataFrame:
 
 
 def cuts_df(spark: SparkSession) -> DataFrame:
-    """(indicator, recorte) pairs each card carries."""
+    """(indicator, recorte) pairs that the catalog declares."""
     rows = [(i.code, cut) for i in INDICATORS for cut in i.cuts]
     return constant_table(spark, rows, "indicator string, recorte string")

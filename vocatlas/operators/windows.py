@@ -65,7 +65,8 @@ def period_growth(base: Column, end: Column, years: int, min_base: float) -> tup
     """(% growth, CAGR %, insufficient-base flag); growth and CAGR null on a small base."""
     insufficient = base.isNull() | (base < min_base)
     r = end.cast("double") / base.cast("double")
-    growth = F.when(~insufficient, F.lit(100.0) * (r - 1))
+    # The difference is scaled before the division, so that a true tie such as -48.125 stays one.
+    growth = F.when(~insufficient, F.lit(100.0) * (end - base).cast("double") / base.cast("double"))
     cagr = F.when(~insufficient, F.lit(100.0) * (F.pow(r, 1.0 / years) - 1))
     return growth, cagr, insufficient
 

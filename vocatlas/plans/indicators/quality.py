@@ -151,7 +151,6 @@ def qua_abandono_em_ept(escola: DataFrame, indicadores: DataFrame, first_year: i
     })
     com = (F.col("num_com"), F.when(F.col("den_com") != 0, F.col("den_com")))
     sem = (F.col("num_sem"), F.when(F.col("den_sem") != 0, F.col("den_sem")))
-    return agg.select("uf", "ano", round_ratio(*com, 2).alias("com_ept_pct"),
-                      round_ratio(*sem, 2).alias("sem_ept_pct"),
-                      round_ratio(*ratio_diff(sem, com), 2).alias("diferenca_pp"),
-                      round_ratio(*com, 2).alias("valor"))
+    rates = agg.select("uf", "ano", round_ratio(*com, 2).alias("com_ept_pct"), round_ratio(*sem, 2).alias("sem_ept_pct"))
+    return rates.select("*", half_up(F.col("sem_ept_pct") - F.col("com_ept_pct")).alias("diferenca_pp"),
+                        F.col("com_ept_pct").alias("valor"))

@@ -13,7 +13,7 @@ WITH base AS (
   FROM cuts GROUP BY uf, recorte
 )
 SELECT uf, recorte, b AS matriculas_base, e AS matriculas_atual,
-  CASE WHEN b >= 1000 THEN round(CAST(CAST(100.0 * (CAST(e AS DOUBLE) / b - 1) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END AS valor,
+  CASE WHEN b >= 1000 THEN round(CAST(CAST(100.0 * CAST(e - b AS DOUBLE) / b AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END AS valor,
   CASE WHEN b >= 1000 THEN round(CAST(CAST(100.0 * (pow(CAST(e AS DOUBLE) / b, 1.0 / 5) - 1) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END AS cagr_5y_pct,
   b < 1000 AS base_insuficiente
 FROM agg

@@ -25,13 +25,13 @@ WITH base AS (
   FROM cells GROUP BY uf, ano, idade, sexo
 ), sh AS (
   SELECT uf, ano, idade, sexo, n, (n < 50 OR w <= 0) AS small,
-    coalesce(round(CAST(CAST(100.0 * (w1 / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s1,
-    coalesce(round(CAST(CAST(100.0 * (w2 / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s2,
-    coalesce(round(CAST(CAST(100.0 * (w3 / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s3,
-    coalesce(round(CAST(CAST(100.0 * (w4 / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s4,
-    coalesce(round(CAST(CAST(100.0 * (w5 / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s5,
-    coalesce(round(CAST(CAST(100.0 * (w6 / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s6,
-    coalesce(round(CAST(CAST(100.0 * (w7 / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s7
+    coalesce(round(CAST(CAST(100.0 * w1 / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s1,
+    coalesce(round(CAST(CAST(100.0 * w2 / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s2,
+    coalesce(round(CAST(CAST(100.0 * w3 / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s3,
+    coalesce(round(CAST(CAST(100.0 * w4 / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s4,
+    coalesce(round(CAST(CAST(100.0 * w5 / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s5,
+    coalesce(round(CAST(CAST(100.0 * w6 / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s6,
+    coalesce(round(CAST(CAST(100.0 * w7 / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) AS s7
   FROM agg
 )
 SELECT uf, ano, idade, sexo, n AS n_amostral, small AS insuficiente,

@@ -26,9 +26,9 @@ WITH base AS (
   FROM spine s LEFT JOIN agg a ON a.uf = s.uf AND a.ano = s.ano AND a.grupo = s.grupo
 )
 SELECT uf, ano, grupo, n AS n_amostral, small AS insuficiente,
-  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * (a / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS alta,
-  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * (m / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS media,
-  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * (b / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS baixa,
-  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * (e / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS estudando,
-  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * (z / w) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS neet
+  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * a / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS alta,
+  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * m / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS media,
+  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * b / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS baixa,
+  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * e / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS estudando,
+  CASE WHEN NOT small THEN coalesce(round(CAST(CAST(100.0 * z / w AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE, 0.0) END AS neet
 FROM j

@@ -22,10 +22,10 @@ WITH base AS (
   FROM flagged GROUP BY uf, ano
 ), rates AS (
   SELECT uf, ano,
-    100.0 * (n_all / nullif(w_all, 0)) AS r_all, 100.0 * (n_a / nullif(w_a, 0)) AS r_a,
-    100.0 * (n_b / nullif(w_b, 0)) AS r_b, 100.0 * (n_c / nullif(w_c, 0)) AS r_c,
-    100.0 * (n_h / nullif(w_h, 0)) AS r_h, 100.0 * (n_m / nullif(w_m, 0)) AS r_m,
-    round(CAST(CAST(100.0 * (coalesce(n_seek, 0) / nullif(n_all, 0)) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE AS seek
+    100.0 * n_all / nullif(w_all, 0) AS r_all, 100.0 * n_a / nullif(w_a, 0) AS r_a,
+    100.0 * n_b / nullif(w_b, 0) AS r_b, 100.0 * n_c / nullif(w_c, 0) AS r_c,
+    100.0 * n_h / nullif(w_h, 0) AS r_h, 100.0 * n_m / nullif(w_m, 0) AS r_m,
+    round(CAST(CAST(100.0 * coalesce(n_seek, 0) / nullif(n_all, 0) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE AS seek
   FROM agg
 )
 SELECT uf, ano,

@@ -12,7 +12,7 @@ WITH base AS (
   SELECT uf, recorte, ano, sum(num) AS num, sum(den) AS den FROM cuts GROUP BY uf, recorte, ano
 ), v AS (
   SELECT uf, recorte, ano,
-    CASE WHEN den <> 0 THEN round(CAST(CAST(least(100.0, 100.0 * (num / den)) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END AS valor
+    CASE WHEN den <> 0 THEN round(CAST(CAST(least(100.0, CAST(100 * num AS DOUBLE) / den) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END AS valor
   FROM agg
 )
 SELECT uf, recorte, ano, valor,

@@ -14,10 +14,13 @@ WITH j AS (
     CAST(sum(CASE WHEN NOT com THEN CAST(ab AS DECIMAL(18, 6)) * medio END) * 1000000 AS HUGEINT) AS sn,
     CAST(nullif(sum(CASE WHEN NOT com THEN medio END), 0) AS HUGEINT) * 1000000 AS sd
   FROM scoped GROUP BY uf, ano
-), q AS (SELECT *, sn * cd - cn * sd AS dn, sd * cd AS dd FROM agg)
-SELECT uf, ano,
-  (sign(cn) * ((2 * abs(cn) * 100 + cd) // (2 * cd)))::DOUBLE / 100 AS com_ept_pct,
-  (sign(sn) * ((2 * abs(sn) * 100 + sd) // (2 * sd)))::DOUBLE / 100 AS sem_ept_pct,
-  (sign(dn) * ((2 * abs(dn) * 100 + dd) // (2 * dd)))::DOUBLE / 100 AS diferenca_pp,
-  (sign(cn) * ((2 * abs(cn) * 100 + cd) // (2 * cd)))::DOUBLE / 100 AS valor
-FROM q
+), rates AS (
+  SELECT uf, ano,
+    (sign(cn) * ((2 * abs(cn) * 100 + cd) // (2 * cd)))::DOUBLE / 100 AS com_ept_pct,
+    (sign(sn) * ((2 * abs(sn) * 100 + sd) // (2 * sd)))::DOUBLE / 100 AS sem_ept_pct
+  FROM agg
+)
+SELECT uf, ano, com_ept_pct, sem_ept_pct,
+  round(CAST(CAST(sem_ept_pct - com_ept_pct AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE AS diferenca_pp,
+  com_ept_pct AS valor
+FROM rates

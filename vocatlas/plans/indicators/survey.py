@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocatlas.functions import code_major_group, half_up
+from vocatlas.functions import code_major_group, half_up, safe_percent
 from vocatlas.operators.scope import latest_period, msum, mcount, scope_rollup, unmasked
 
 
@@ -15,8 +15,7 @@ def _w() -> Column:
 
 def _rate(num: str, den: str, digits: int = 2) -> Column:
     """Weighted rate in percent, 0.0 on an empty base."""
-    return F.coalesce(half_up(F.lit(100.0) * F.try_divide(F.col(num), F.col(den)), digits),
-                      F.lit(0.0))
+    return F.coalesce(safe_percent(num, den, digits), F.lit(0.0))
 
 
 def mer_neet_rate(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025,
@@ -47,7 +46,7 @@ def mer_neet_rate(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025
         aggs[f"n_{g}"] = unmasked(F.sum(F.when(cond & neet, _w())))
     aggs["w_seek"] = unmasked(F.sum(F.when(neet & seeking, _w())))
     agg = scope_rollup(rows, ["ano"], aggs)
-    procurando_raw = F.lit(100.0) * F.try_divide(F.coalesce("w_seek", F.lit(0.0)), F.col("n_all"))
+    procurando = safe_percent(F.coalesce("w_seek", F.lit(0.0)), "n_all")
     return agg.select(
         "uf", "ano",
         _rate("n_all", "w_all").alias("valor"),
@@ -56,8 +55,8 @@ def mer_neet_rate(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025
         _rate("n_25_29", "w_25_29").alias("pct_25_29"),
         _rate("n_homens", "w_homens").alias("pct_homens"),
         _rate("n_mulheres", "w_mulheres").alias("pct_mulheres"),
-        F.coalesce(half_up(procurando_raw), F.lit(0.0)).alias("procurando"),
-        F.coalesce(half_up(F.lit(100.0) - half_up(procurando_raw)), F.lit(0.0)).alias("inativo"),
+        F.coalesce(procurando, F.lit(0.0)).alias("procurando"),
+        F.coalesce(half_up(F.lit(100.0) - procurando), F.lit(0.0)).alias("inativo"),
     )
 
 
@@ -93,8 +92,7 @@ def cohort_path() -> Column:
 def _suppressed_shares(df: DataFrame, parts: list[str], min_n: int) -> tuple[Column, list[Column]]:
     """Small-sample flag and per-part weighted shares (2 dp), null when flagged."""
     small = (F.col("n_amostral") < min_n) | F.coalesce(F.col("_w") <= 0, F.lit(True))
-    shares = [F.when(~small, F.coalesce(half_up(F.lit(100.0) * F.try_divide(F.col("_w_" + p), F.col("_w")), 2),
-                                        F.lit(0.0))).alias(p)
+    shares = [F.when(~small, F.coalesce(safe_percent("_w_" + p, "_w"), F.lit(0.0))).alias(p)
               for p in parts]
     return small, shares
 

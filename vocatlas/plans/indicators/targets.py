@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import TOTAL
-from vocatlas.functions import c0, half_up, ratio, safe_percent, trunc_long
+from vocatlas.functions import c0, half_up, safe_percent, trunc_long
 from vocatlas.operators.scope import msum, network_cuts, scope_rollup
 from vocatlas.operators.windows import linear_projection
 from vocatlas.plans.indicators.coverage import m
@@ -26,8 +26,8 @@ def pne_m12a(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
         "_num": msum(c0(m("medio_tecnico")) + k),
         "_den": msum(c0(m("medio")) + k),
     }, network_cuts())
-    share = F.least(F.lit(100.0), F.lit(100.0) * ratio("_num", "_den"))
-    valor = F.when(F.col("_den") != 0, half_up(share, 2))
+    share = safe_percent("_num", "_den")
+    valor = F.when(share.isNotNull(), F.least(F.lit(100.0), share))
     out = agg.select("uf", "recorte", "ano", valor.alias("valor"))
     w = Window.partitionBy("uf", "recorte").orderBy("ano")
     return out.select(

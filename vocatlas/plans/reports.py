@@ -216,29 +216,26 @@ def values_table(cuts: DataFrame, scopes: Sequence[str], failures: dict[str, str
                  codes: Sequence[str] = CODES) -> DataFrame:
     """One row per scope, indicator and emitted cut: ``valor``, ``vintage``, ``payload``, ``caveat``.
 
-    A card without any cut row is unavailable: it keeps one row per catalog
-    cut with a null value, vintage 'indisponível' and a caveat (the error text
-    when the indicator failed).
+    An available card has the cuts that its indicator emitted, whatever the
+    catalog declares.  A card without any is unavailable: it has one row per
+    catalog cut with a null value, vintage 'indisponível' and a caveat (the
+    error text when the indicator failed).
     """
     spark = cuts.sparkSession
-    failures = failures or {}
-    card_vintage = cuts.groupBy("uf", "indicator").agg(F.max("vintage").alias("_card_vintage"))
-    failed = constant_table(spark, [(k, v) for k, v in failures.items()] or [("", "")],
-                            "indicator string, _error string")
     lag = F.create_map(*[x for i in INDICATORS for x in (F.lit(i.code), F.lit(i.lag_months))])
-    out = (spine(spark, scopes, codes).join(cuts, ["uf", "indicator", "recorte"], "left")
-           .join(card_vintage, ["uf", "indicator"], "left")
-           .join(failed, "indicator", "left"))
-    available = F.col("_card_vintage").isNotNull()
-    out = out.filter(~available | F.col("payload").isNotNull())
-    caveat = (F.when(available, F.replace(F.lit(CAVEATS["ok"]), F.lit("{lag}"),
-                                          lag[F.col("indicator")].cast("string")))
-              .otherwise(F.coalesce(F.col("_error"), F.lit(CAVEATS["empty"]))))
-    return out.select(
-        "uf", "indicator", "recorte", F.when(available, F.col("valor")).alias("valor"),
-        F.coalesce(F.col("_card_vintage"), F.lit(UNAVAILABLE)).alias("vintage"),
-        "payload", F.substring(caveat, 1, MAX_CAVEAT).alias("caveat"),
-    )
+    emitted = (cuts.filter(F.col("uf").isin(list(scopes)) & F.col("indicator").isin(list(codes)))
+               .withColumn("vintage", F.max("vintage").over(Window.partitionBy("uf", "indicator")))
+               .filter(F.col("vintage").isNotNull())
+               .withColumn("caveat", F.replace(F.lit(CAVEATS["ok"]), F.lit("{lag}"),
+                                               lag[F.col("indicator")].cast("string"))))
+    failed = constant_table(spark, list((failures or {}).items()) or [("", "")], "indicator string, _error string")
+    missing = (spine(spark, scopes, codes).join(emitted, ["uf", "indicator"], "left_anti")
+               .join(failed, "indicator", "left")
+               .withColumn("vintage", F.lit(UNAVAILABLE))
+               .withColumn("caveat", F.coalesce("_error", F.lit(CAVEATS["empty"]))).drop("_error"))
+    rows = emitted.unionByName(missing, allowMissingColumns=True)
+    return rows.select("uf", "indicator", "recorte", "valor", "vintage", "payload",
+                       F.substring("caveat", 1, MAX_CAVEAT).alias("caveat"))
 
 
 SOURCE_CARDS = {
