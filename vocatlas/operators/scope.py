@@ -1,16 +1,17 @@
 """Per-state and national aggregation in one plan.
 
-``scope_rollup`` groups by the state column and, in the same aggregation,
-by the nation (the grouping set without the state), so that 'BR' is always
-recomputed from rows rather than summed from state results.  The cuts of a
-card (all networks, state network only) are masked aggregates over the same
-rows: no row is duplicated before the partial, map-side aggregation, and the
-shuffle carries one partial row per group and cut.
+``scope_rollup`` reduces the rows to one per state, key and set of cuts they
+belong to, and puts states, the nation ('BR') and the cuts of a card (all
+networks, state network only) together from those few rows: raw rows are
+neither copied nor read twice.  Measures say how their parts add up; where one
+can't be put together from parts, as a distinct count, all are computed from
+rows, by masked aggregates over two grouping sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,38 +22,73 @@ from vocatlas.catalog import NATION, STATE_CODES, STATE_NETWORK, TOTAL
 MaskedAgg = Callable[[Column | None], Column]
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A masked aggregate, and how the results of several parts of the rows make that of all.
+
+    With ``every_cut`` it takes all the scope's rows, whatever the cut.
+    """
+    of: MaskedAgg
+    merge: Callable[[Column], Column] | None = None
+    every_cut: bool = False
+
+    def __call__(self, mask: Column | None) -> Column:
+        return self.of(None if self.every_cut else mask)
+
+
+def add_counts(c: Column) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0))
+
+
 def masked(col: Column | str, mask: Column | None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c if mask is None else F.when(mask, c)
 
 
-def msum(col: Column | str) -> MaskedAgg:
-    return lambda m: F.sum(masked(col, m))
+def msum(col: Column | str) -> Measure:
+    return Measure(lambda m: F.sum(masked(col, m)), F.sum)
 
 
-def mcount() -> MaskedAgg:
-    return lambda m: F.count(F.lit(1)) if m is None else F.count_if(m)
+def mcount() -> Measure:
+    return Measure(lambda m: F.count(F.lit(1)) if m is None else F.count_if(m), add_counts)
 
 
-def mcount_if(cond: Column) -> MaskedAgg:
-    return lambda m: F.count_if(cond if m is None else (m & cond))
+def mcount_if(cond: Column) -> Measure:
+    return Measure(lambda m: F.count_if(cond if m is None else (m & cond)), add_counts)
 
 
-def mcount_distinct(col: Column | str) -> MaskedAgg:
-    return lambda m: F.count_distinct(masked(col, m))
+def mcount_distinct(col: Column | str) -> Measure:
+    return Measure(lambda m: F.count_distinct(masked(col, m)))
 
 
-def mavg(col: Column | str) -> MaskedAgg:
-    return lambda m: F.avg(masked(col, m))
+def mavg(col: Column | str) -> Measure:
+    return Measure(lambda m: F.avg(masked(col, m)))
 
 
-def mmax(col: Column | str) -> MaskedAgg:
-    return lambda m: F.max(masked(col, m))
+def mmax(col: Column | str) -> Measure:
+    return Measure(lambda m: F.max(masked(col, m)), F.max)
 
 
-def unmasked(agg: Column) -> MaskedAgg:
+#: Size of a quantile sketch: about 0.3% of rank off, and exact for groups of up to this many values.
+SKETCH_VALUES = 1024
+
+
+def msketch(col: Column | str) -> Measure:
+    """A mergeable sketch of the values' distribution; ``sketch_quantiles`` reads it."""
+    return Measure(lambda m: F.kll_sketch_agg_double(masked(col, m), F.lit(SKETCH_VALUES)),
+                   lambda c: F.kll_merge_agg_double(c, F.lit(SKETCH_VALUES)))
+
+
+def sketch_quantiles(sketch: Column | str, shares: Sequence[float]) -> Column:
+    """The values at the given shares of a sketch, as an array; null without values."""
+    c = F.col(sketch) if isinstance(sketch, str) else sketch
+    return F.when(F.kll_sketch_get_n_double(c) > 0,
+                  F.kll_sketch_get_quantile_double(c, F.array(*[F.lit(float(x)) for x in shares])))
+
+
+def unmasked(agg: Column, merge: Callable[[Column], Column] | None = None) -> Measure:
     """An aggregate computed over all the scope's rows, whatever the cut."""
-    return lambda m: agg
+    return Measure(lambda m: agg, merge, every_cut=True)
 
 
 def network_cuts(rede_col: str = "rede", code: str = "2") -> dict[str, Column | None]:
@@ -72,29 +108,34 @@ def scope_rollup(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, MaskedAg
     row; otherwise it yields its (null) aggregates.
     """
     keys = list(keys)
+    aggs = {**aggs, "n_linhas": mcount()}
     cut_items: list[tuple[str | None, Column | None]] = (
         list(cuts.items()) if cuts else [(None, None)])
-    exprs = []
-    for i, (_, cond) in enumerate(cut_items):
-        for name, fn in aggs.items():
-            exprs.append(fn(cond).alias(f"_c{i}_{name}"))
-        exprs.append(mcount()(cond).alias(f"_c{i}_n_linhas"))
+    if all(getattr(fn, "merge", None) for fn in aggs.values()):
+        inside = {i: F.coalesce(cond, F.lit(False)).alias(f"_in{i}")
+                  for i, (_, cond) in enumerate(cut_items) if cond is not None}
+        df = df.groupBy(state_col, *keys, *inside.values()).agg(*[fn(None).alias(name) for name, fn in aggs.items()])
+        types = dict(df.dtypes)
+        exprs = [fn.merge(masked(name, F.col(f"_in{i}") if i in inside and not fn.every_cut else None))
+                 .cast(types[name]).alias(f"_c{i}_{name}")
+                 for i in range(len(cut_items)) for name, fn in aggs.items()]
+    else:
+        exprs = [fn(cond).alias(f"_c{i}_{name}") for i, (_, cond) in enumerate(cut_items) for name, fn in aggs.items()]
     sets = [[state_col, *keys]] + ([keys] if national else [])
     grouped = df.groupingSets(sets, state_col, *keys).agg(
         *exprs, F.grouping(state_col).alias("_is_nation"))
     grouped = grouped.withColumn(
         scope_col, F.when(F.col("_is_nation") == 1, F.lit(NATION)).otherwise(F.col(state_col))
     ).filter(F.col(scope_col).isNotNull())
-    names = [*aggs.keys(), "n_linhas"]
     if cuts:
         structs = [
             F.struct(F.lit(cut).alias("recorte"),
-                     *[F.col(f"_c{i}_{n}").alias(n) for n in names])
+                     *[F.col(f"_c{i}_{n}").alias(n) for n in aggs])
             for i, (cut, _) in enumerate(cut_items)
         ]
         out = grouped.select(scope_col, *keys, F.inline(F.array(*structs)))
     else:
-        out = grouped.select(scope_col, *keys, *[F.col(f"_c0_{n}").alias(n) for n in names])
+        out = grouped.select(scope_col, *keys, *[F.col(f"_c0_{n}").alias(n) for n in aggs])
     if drop_empty_cuts:
         out = out.filter(F.col("n_linhas") > 0)
     return out
@@ -122,9 +163,10 @@ def global_latest(df: DataFrame, period: str = "ano") -> Column:
     return df.select(F.max(period)).scalar()
 
 
-def within(cond: Column, agg: Callable[[Column], Column]) -> MaskedAgg:
-    """A masked aggregate over rows meeting ``cond`` (and the cut's mask)."""
-    return lambda m: agg(cond if m is None else (m & cond))
+def within(cond: Column, agg: Callable[[Column], Column],
+           merge: Callable[[Column], Column] | None = F.sum) -> Measure:
+    """An aggregate over rows meeting ``cond`` (and the cut's mask); by default its parts add up."""
+    return Measure(lambda m: agg(cond if m is None else (m & cond)), merge)
 
 
 def with_scopes(df: DataFrame, state_col: str = "sigla_uf", scope_col: str = "uf") -> DataFrame:

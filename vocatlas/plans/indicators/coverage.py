@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from vocatlas.catalog import STATE_NETWORK, TOTAL
 from vocatlas.functions import c0, half_up, safe_percent
 from vocatlas.operators.scope import (
-    latest_period, mcount, mcount_distinct, msum, network_cuts, scope_rollup, unmasked,
-    with_scopes, within,
+    add_counts, latest_period, mcount, mcount_distinct, msum, network_cuts, scope_rollup,
+    within,
 )
-from vocatlas.operators.topk import top_k_array
+from vocatlas.plans.indicators.census import Census, census_indicator
 
 M = "quantidade_matricula_"
 
@@ -37,21 +37,22 @@ def qualifying_courses(turma: DataFrame, first_year: int = 0, last_year: int = 9
                         & F.col("quantidade_matriculas").isNotNull())
 
 
-def cob_distribuicao_dependencia(escola: DataFrame, first_year: int = 2020,
-                                 last_year: int = 2024) -> DataFrame:
+@census_indicator
+def cob_distribuicao_dependencia(first_year: int = 2020, last_year: int = 2024) -> Census:
     """Share of vocational enrolment held by each network, latest year per scope."""
-    rows = escola.filter(F.col("ano").between(first_year, last_year)).withColumn("_ept", ept_a())
     nets = {"federal": "1", "estadual": "2", "municipal": "3", "privada": "4"}
-    aggs = {"total": msum("_ept")}
+    measures = {"total": msum(ept_a())}
     for name, code in nets.items():
-        aggs[name] = msum(F.when(F.col("rede") == code, F.col("_ept")))
-    agg = latest_period(scope_rollup(rows, ["ano"], aggs), ["uf"])
-    return agg.select(
-        "uf", "ano",
-        *[F.coalesce(safe_percent(name, "total", 2, on_zero=0.0), F.lit(0.0)).alias(name)
-          for name in nets],
-        F.col("total").alias("total_matriculas"),
-    )
+        measures[name] = msum(F.when(F.col("rede") == code, ept_a()))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return latest_period(rows, ["uf"]).select(
+            "uf", "ano",
+            *[F.coalesce(safe_percent(name, "total", 2, on_zero=0.0), F.lit(0.0)).alias(name)
+              for name in nets],
+            F.col("total").alias("total_matriculas"))
+
+    return Census(F.col("ano").between(first_year, last_year), measures, finish, cuts=False)
 
 
 def cob_municipios_com_ept(escola: DataFrame, municipio: DataFrame, first_year: int = 2020,
@@ -107,20 +108,18 @@ def _profile_counter(name: str) -> str:
     return "idade_" + name if name[0].isdigit() else name
 
 
-def cob_perfil_alunos(escola: DataFrame) -> DataFrame:
+@census_indicator
+def cob_perfil_alunos() -> Census:
     """Sex, race and age profile of vocational students in the scope's latest census year."""
     q = (F.col("etapa_ensino_profissional_tecnica") == 1) & (m("educacao_basica") > 0)
-    aggs = {
-        "_n_scope": unmasked(F.count(F.lit(1))),
+    measures = {
         "valor": within(q, lambda k: F.sum(F.when(k, ept_e()))),
-        "qtd_escolas_ept": within(q, F.count_if),
+        "qtd_escolas_ept": within(q, F.count_if, add_counts),
     }
     for block in PROFILE_BLOCKS.values():
         for part in block:
             col = m(_profile_counter(part))
-            aggs["s_" + part] = within(q, lambda k, col=col: F.sum(F.when(k, col)))
-    agg = scope_rollup(escola, ["ano"], aggs, network_cuts(), drop_empty_cuts=False)
-    agg = latest_period(agg, ["uf"])
+            measures["s_" + part] = within(q, lambda k, col=col: F.sum(F.when(k, col)))
     has = F.col("qtd_escolas_ept") > 0
     shares = []
     for block in PROFILE_BLOCKS.values():
@@ -129,12 +128,12 @@ def cob_perfil_alunos(escola: DataFrame) -> DataFrame:
             pct = F.coalesce(safe_percent(F.coalesce(F.col("s_" + part), F.lit(0)), total, 1,
                                           on_zero=0.0), F.lit(0.0))
             shares.append(F.when(has, pct).alias("pct_" + part))
-    return agg.select(
-        "uf", "recorte", "ano",
-        F.when(has, F.col("valor")).alias("valor"),
-        F.when(has, F.col("qtd_escolas_ept")).alias("qtd_escolas_ept"),
-        *shares,
-    )
+    def finish(rows: DataFrame) -> DataFrame:
+        return latest_period(rows, ["uf"]).select(
+            "uf", "recorte", "ano", F.when(has, F.col("valor")).alias("valor"),
+            F.when(has, F.col("qtd_escolas_ept")).alias("qtd_escolas_ept"), *shares)
+
+    return Census(F.lit(True), measures, finish, empty_cuts=True)
 
 
 def cob_alcance_ponderado(escola: DataFrame, municipio: DataFrame, k: int = 5) -> DataFrame:

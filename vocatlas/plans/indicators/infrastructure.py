@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocatlas.functions import c0, safe_percent
-from vocatlas.operators.scope import mcount, mcount_if, network_cuts, scope_rollup
+from vocatlas.operators.scope import mcount, mcount_if
+from vocatlas.plans.indicators.census import Census, census_indicator
 from vocatlas.plans.indicators.coverage import m
 
 
@@ -18,14 +19,16 @@ def connectivity_tier() -> F.Column:
             .otherwise(4))
 
 
-def inf_conectividade_ept(escola: DataFrame, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
+@census_indicator
+def inf_conectividade_ept(first_year: int = 2020, last_year: int = 2024) -> Census:
     """Percent of technical secondary schools in each connectivity tier, per year."""
-    rows = escola.filter(F.col("ano").between(first_year, last_year)
-                         & (c0(m("medio_tecnico")) > 0)).withColumn("_tier", connectivity_tier())
-    aggs = {"n_escolas": mcount()}
+    measures = {"n_escolas": mcount()}
     for t in range(1, 5):
-        aggs[f"_t{t}"] = mcount_if(F.col("_tier") == t)
-    agg = scope_rollup(rows, ["ano"], aggs, network_cuts())
+        measures[f"_t{t}"] = mcount_if(connectivity_tier() == t)
     tiers = [safe_percent(f"_t{t}", "n_escolas", 2).alias(f"tier_{t}") for t in range(1, 5)]
-    return agg.select("uf", "recorte", "ano", "n_escolas", *tiers,
-                      safe_percent("_t1", "n_escolas", 2).alias("valor"))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.select("uf", "recorte", "ano", "n_escolas", *tiers,
+                           safe_percent("_t1", "n_escolas", 2).alias("valor"))
+
+    return Census(F.col("ano").between(first_year, last_year) & (c0(m("medio_tecnico")) > 0), measures, finish)

@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import scopes_df
-from vocatlas.functions import course_axis, half_up, ratio, safe_percent
+from vocatlas.functions import course_axis, half_up, safe_percent
 from vocatlas.operators.filters import code_family, crosswalk
 from vocatlas.operators.scope import (
-    global_latest, keep_latest_periods, latest_period, mcount_if, msum, scope_rollup, unmasked, with_scopes,
+    Measure, global_latest, keep_latest_periods, latest_period, mcount, mcount_if, mmax, msketch, msum, scope_rollup,
+    sketch_quantiles, unmasked,
 )
-from vocatlas.operators.topk import top_k, top_k_array
+from vocatlas.operators.topk import top_k
 from vocatlas.plans.indicators.coverage import qualifying_courses
 
 QUARTILES = [0.25, 0.5, 0.75]
-# Relative rank error of percentile_approx is 1/accuracy.
-PERCENTILE_ACCURACY = 10000
 
 # Occupation (CBO 2002) to technology axis.  Exact six-digit codes win over
 # three-digit prefixes.
@@ -44,14 +43,15 @@ def technicians(caged: DataFrame, exclude_33: bool = True) -> DataFrame:
     return caged.filter(code_family("cbo_2002", ("3",), ("33",) if exclude_33 else ()))
 
 
-def _quartiles(cond: Column) -> Column:
-    return F.percentile_approx(F.when(cond, F.col("salario_mensal")), QUARTILES, PERCENTILE_ACCURACY)
-
-
 def _hire() -> Column:
     return F.col("saldo_movimentacao") == 1
 
 
+def _hire_wages() -> Measure:
+    """The distribution of the wages paid to the hired."""
+    return msketch(F.when(_hire() & (F.col("salario_mensal") > 0), F.col("salario_mensal")))
+
+
 def mer_saldo_caged_tecnicos(caged: DataFrame, first_year: int = 2020, last_year: int = 2026,
                              k: int = 3) -> DataFrame:
     """Calendar-year net hiring in technician occupations and the k codes that moved most."""
@@ -95,12 +95,11 @@ def mer_premio_salarial_escolaridade(rais: DataFrame, first_year: int = 2019,
             .withColumn("_grupo", group).filter(F.col("_grupo").isNotNull()))
     rows = keep_latest_periods(rows)
     aggs = {
-        f"med_{name}": unmasked(F.percentile_approx(
-            F.when(F.col("_grupo") == name, F.col("valor_remuneracao_media")), 0.5, PERCENTILE_ACCURACY))
+        f"med_{name}": msketch(F.when(F.col("_grupo") == name, F.col("valor_remuneracao_media")))
         for name in SCHOOLING_GROUPS
     }
     agg = latest_period(scope_rollup(rows, ["ano"], aggs), ["uf"])
-    med = {n: F.coalesce(F.col(f"med_{n}"), F.lit(0.0)).alias(f"mediana_{n}") for n in SCHOOLING_GROUPS}
+    med = {n: F.coalesce(sketch_quantiles(f"med_{n}", [0.5])[0], F.lit(0.0)).alias(f"mediana_{n}") for n in SCHOOLING_GROUPS}
     out = agg.select("uf", "ano", *med.values())
     return out.select(
         "uf", "ano", "mediana_sem_em", "mediana_em", "mediana_superior",
@@ -117,9 +116,9 @@ def mer_demanda_cbo_top(caged: DataFrame, cbo: DataFrame, min_hires: int = 10, k
     per_code = scope_rollup(rows, ["ano", "cbo_2002"], {
         "saldo": msum("saldo_movimentacao"),
         "admissoes": mcount_if(_hire()),
-        "_q": unmasked(_quartiles(_hire() & (F.col("salario_mensal") > 0))),
+        "_q": _hire_wages(),
     })
-    per_code = latest_period(per_code, ["uf"])
+    per_code = latest_period(per_code, ["uf"]).withColumn("_q", sketch_quantiles("_q", QUARTILES))
     kept = top_k(per_code.filter(F.col("admissoes") >= min_hires), ["uf"],
                  [F.col("saldo").desc(), F.col("cbo_2002")], k)
     # Pay ranking among the kept codes: eligible codes first, by median.
@@ -155,11 +154,12 @@ def mer_demanda_mesorregiao(caged: DataFrame, municipio: DataFrame, min_abs_sald
     per_meso = scope_rollup(joined, ["ano", "_matched", "id_mesorregiao"], {
         "saldo": msum("saldo_movimentacao"),
         "admissoes": mcount_if(_hire()),
-        "_q": unmasked(_quartiles(_hire() & (F.col("salario_mensal") > 0))),
-        "nome_mesorregiao": unmasked(F.min("nome_mesorregiao")),
-        "_states": unmasked(F.collect_set("_uf_meso")),
+        "_q": _hire_wages(),
+        "nome_mesorregiao": unmasked(F.min("nome_mesorregiao"), F.min),
+        "_states": unmasked(F.collect_set("_uf_meso"), lambda c: F.array_distinct(F.flatten(F.collect_list(c)))),
     })
-    per_meso = latest_period(per_meso, ["uf"]).filter(F.col("_matched"))
+    per_meso = latest_period(per_meso, ["uf"]).filter(F.col("_matched")).withColumn(
+        "_q", sketch_quantiles("_q", QUARTILES))
     kept = top_k(per_meso.filter(F.abs("saldo") >= min_abs_saldo), ["uf"],
                  [F.col("saldo").desc(), F.col("id_mesorregiao")], k)
     w = Window.partitionBy("uf")
@@ -194,7 +194,7 @@ def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, tolerance: float
     basis = caged if year_basis is None else year_basis
     demand_rows = technicians(caged).filter(_hire() & (F.col("ano") == global_latest(basis))) \
         .withColumn("eixo", occupation_axis()).filter(F.col("eixo").isNotNull())
-    demand = scope_rollup(demand_rows, ["eixo"], {"admissoes": lambda m: F.count(F.lit(1))})
+    demand = scope_rollup(demand_rows, ["eixo"], {"admissoes": mcount()})
     demand = demand.withColumn("_tot_a", F.sum("admissoes").over(by_scope))
     spine = scopes_df(turma.sparkSession).withColumn("eixo", F.explode(F.sequence(F.lit(1), F.lit(len(AXES)))))
     # A full join keeps supply rows of null or out-of-range axes long enough
@@ -223,7 +223,7 @@ def mer_aderencia_eixo_cbo(turma: DataFrame, caged: DataFrame, tolerance: float
 def supply_year(turma: DataFrame) -> DataFrame:
     """Latest year with vocational courses per scope (the vintage of the axis card)."""
     rows = qualifying_courses(turma)
-    return scope_rollup(rows, [], {"ano": lambda _: F.max("ano")}).select("uf", "ano")
+    return scope_rollup(rows, [], {"ano": mmax("ano")}).select("uf", "ano")
 
 
 AXIS_NAMES = (

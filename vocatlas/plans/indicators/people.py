@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocatlas.functions import half_up, trunc_long
-from vocatlas.operators.scope import latest_period, mcount_if, msum, scope_rollup, unmasked
+from vocatlas.operators.scope import latest_period, mcount_if, msketch, msum, scope_rollup, sketch_quantiles
 
 PEOPLE_SCHEMA = ("ano bigint, sigla_uf string, idade bigint, sexo string, raca string, peso double, "
                  "tem_ept boolean, concluiu_em boolean, cursou_superior boolean, renda double")
@@ -107,15 +107,17 @@ def _premium(a: str, b: str) -> Column:
 
 
 def mer_renda_jovens_pnad(people: DataFrame, first_year: int = 2021, last_year: int = 2025,
-                          min_age: int = 18, max_age: int = 29, accuracy: int = 10000) -> DataFrame:
+                          min_age: int = 18, max_age: int = 29) -> DataFrame:
     """Unweighted median income per schooling path at 18-29 and the premiums between paths."""
     rows = people.filter(F.col("ano").between(first_year, last_year) & F.col("idade").between(min_age, max_age)
                          & F.col("renda").isNotNull()).withColumn("_b", income_bucket())
     aggs = {}
     for b in INCOME_BUCKETS:
-        aggs[f"mediana_{b}"] = unmasked(F.percentile_approx(F.when(F.col("_b") == b, F.col("renda")), 0.5, accuracy))
+        aggs[f"mediana_{b}"] = msketch(F.when(F.col("_b") == b, F.col("renda")))
         aggs[f"n_{b}"] = mcount_if(F.col("_b") == b)
     agg = scope_rollup(rows, [], aggs)
+    for b in INCOME_BUCKETS:
+        agg = agg.withColumn(f"mediana_{b}", sketch_quantiles(f"mediana_{b}", [0.5])[0])
     return agg.select(
         "uf", *[half_up(f"mediana_{b}", 2).alias(f"mediana_{b}") for b in INCOME_BUCKETS],
         *[F.col(f"n_{b}") for b in INCOME_BUCKETS],

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from vocatlas.catalog import TOTAL
 from vocatlas.functions import c0, exact, half_up, ratio_diff, ratio_mean2, round_ratio
 from vocatlas.operators.scope import (
-    latest_period, mcount, msum, network_cuts, scope_rollup, unmasked, within,
+    add_counts, latest_period, mcount, msum, network_cuts, scope_rollup, within,
 )
+from vocatlas.plans.indicators.census import Census, census_indicator
 from vocatlas.plans.indicators.coverage import ept_a, ept_e, m
 
 RATES = {"aprovacao": "taxa_aprovacao_em", "reprovacao": "taxa_reprovacao_em",
@@ -53,18 +54,21 @@ def qua_ideb_escolas_ept(escola: DataFrame, ideb: DataFrame,
     return agg.select("uf", "recorte", "ano", round_ratio("_sum", "n_escolas", 2).alias("valor"), "n_escolas")
 
 
-def qua_razao_aluno_professor_ept(escola: DataFrame) -> DataFrame:
+@census_indicator
+def qua_razao_aluno_professor_ept() -> Census:
     """Vocational students per vocational teacher in each scope's latest census year."""
     q = F.col("etapa_ensino_profissional_tecnica") == 1
-    agg = scope_rollup(escola, ["ano"], {
-        "_n_scope": unmasked(F.count(F.lit(1))),
-        "_n_q": within(q, F.count_if),
+    measures = {
+        "_n_q": within(q, F.count_if, add_counts),
         "matriculas": within(q, lambda k: F.sum(F.when(k, ept_e()))),
         "docentes": within(q, lambda k: F.sum(F.when(k, F.col("quantidade_docente_profissional_tecnica")))),
-    }, network_cuts(), drop_empty_cuts=False)
-    agg = latest_period(agg, ["uf"]).filter(F.col("_n_q") > 0)
-    return agg.select("uf", "recorte", "ano", "matriculas", "docentes",
-                      round_ratio("matriculas", "docentes", 2).alias("valor"))
+    }
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return latest_period(rows, ["uf"]).filter(F.col("_n_q") > 0).select(
+            "uf", "recorte", "ano", "matriculas", "docentes", round_ratio("matriculas", "docentes", 2).alias("valor"))
+
+    return Census(F.lit(True), measures, finish, empty_cuts=True)
 
 
 def towns_with_ept(escola: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocatlas.functions import code_major_group, half_up, safe_percent
-from vocatlas.operators.scope import latest_period, msum, mcount, scope_rollup, unmasked
+from vocatlas.operators.scope import latest_period, mcount, msum, scope_rollup
 
 
 def _w() -> Column:
@@ -42,9 +42,9 @@ def mer_neet_rate(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025
     }
     aggs = {}
     for g, cond in groups.items():
-        aggs[f"w_{g}"] = unmasked(F.sum(F.when(cond, _w())))
-        aggs[f"n_{g}"] = unmasked(F.sum(F.when(cond & neet, _w())))
-    aggs["w_seek"] = unmasked(F.sum(F.when(neet & seeking, _w())))
+        aggs[f"w_{g}"] = msum(F.when(cond, _w()))
+        aggs[f"n_{g}"] = msum(F.when(cond & neet, _w()))
+    aggs["w_seek"] = msum(F.when(neet & seeking, _w()))
     agg = scope_rollup(rows, ["ano"], aggs)
     procurando = safe_percent(F.coalesce("w_seek", F.lit(0.0)), "n_all")
     return agg.select(

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from vocatlas.catalog import TOTAL
 from vocatlas.functions import c0, half_up, safe_percent, trunc_long
-from vocatlas.operators.scope import msum, network_cuts, scope_rollup
+from vocatlas.operators.scope import msum, scope_rollup
 from vocatlas.operators.windows import linear_projection
+from vocatlas.plans.indicators.census import Census, census_indicator
 from vocatlas.plans.indicators.coverage import m
 
 
-def pne_m12a(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
-             target: float = 50.0) -> DataFrame:
+@census_indicator
+def pne_m12a(first_year: int = 2020, last_year: int = 2024, target: float = 50.0) -> Census:
     """Technical share of upper-secondary enrolment, its two-year change and gap to target.
 
     Concurrent vocational students count on both sides of the ratio.  The
@@ -21,20 +22,18 @@ def pne_m12a(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
     upper-secondary enrolment.
     """
     k = c0(m("profissional_tecnica_concomitante"))
-    rows = escola.filter(F.col("ano").between(first_year, last_year))
-    agg = scope_rollup(rows, ["ano"], {
-        "_num": msum(c0(m("medio_tecnico")) + k),
-        "_den": msum(c0(m("medio")) + k),
-    }, network_cuts())
     share = safe_percent("_num", "_den")
-    valor = F.when(share.isNotNull(), F.least(F.lit(100.0), share))
-    out = agg.select("uf", "recorte", "ano", valor.alias("valor"))
-    w = Window.partitionBy("uf", "recorte").orderBy("ano")
-    return out.select(
-        "uf", "recorte", "ano", "valor",
-        half_up(F.col("valor") - F.lag("valor", 2).over(w), 2).alias("var_bienio_pp"),
-        half_up(F.lit(target) - F.col("valor"), 2).alias("gap_pp"),
-    )
+
+    def finish(rows: DataFrame) -> DataFrame:
+        out = rows.withColumn("valor", F.when(share.isNotNull(), F.least(F.lit(100.0), share)))
+        w = Window.partitionBy("uf", "recorte").orderBy("ano")
+        return out.select(
+            "uf", "recorte", "ano", "valor",
+            half_up(F.col("valor") - F.lag("valor", 2).over(w), 2).alias("var_bienio_pp"),
+            half_up(F.lit(target) - F.col("valor"), 2).alias("gap_pp"))
+
+    return Census(F.col("ano").between(first_year, last_year), {
+        "_num": msum(c0(m("medio_tecnico")) + k), "_den": msum(c0(m("medio")) + k)}, finish)
 
 
 NETWORKS = {"1": "federal", "2": "estadual", "3": "municipal", "4": "privada"}
@@ -58,50 +57,54 @@ def technical_share_by_network(escola: DataFrame, first_year: int = 2020, last_y
     return scope_rollup(rows, ["ano"], sums).select("uf", "ano", F.inline(F.array(*shares)))
 
 
-def pne_m12b(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
-             horizon: int = 2036, target_factor: float = 1.6) -> DataFrame:
+@census_indicator
+def pne_m12b(first_year: int = 2020, last_year: int = 2024,
+             horizon: int = 2036, target_factor: float = 1.6) -> Census:
     """Post-secondary technical enrolment per year, the 2036 target and a linear projection.
 
     The target is ``target_factor`` times the first positive year; the
     projection extends the line from that year through the last one.  Both
     sit on the total cut only.
     """
-    rows = escola.filter(F.col("ano").between(first_year, last_year))
-    agg = scope_rollup(rows, ["ano"], {
-        "valor": msum(c0(m("profissional_tecnica_subsequente")))}, network_cuts())
-    # Base (first positive year) and end (last year) of the total cut, spread
-    # over the scope's rows with window aggregates: no join back.
-    on_total = F.col("recorte") == TOTAL
-    base, _, projection = linear_projection(agg, ["uf"], "valor", horizon, where=on_total)
-    target = F.round(F.lit(target_factor) * base["v"]).cast("bigint")
-    return agg.select("uf", "recorte", "ano", "valor",
-                      F.when(on_total, target).alias("meta_2036"),
-                      F.when(on_total, trunc_long(projection)).alias("projecao_2036"))
-
-
-def pne_m12c(escola: DataFrame, first_year: int = 2020, last_year: int = 2024,
-             target_2031: float = 0.25) -> DataFrame:
+
+    def finish(rows: DataFrame) -> DataFrame:
+        # Base (first positive year) and end (last year) of the total cut, spread
+        # over the scope's rows with window aggregates: no join back.
+        on_total = F.col("recorte") == TOTAL
+        base, _, projection = linear_projection(rows, ["uf"], "valor", horizon, where=on_total)
+        target = F.round(F.lit(target_factor) * base["v"]).cast("bigint")
+        return rows.select("uf", "recorte", "ano", "valor",
+                           F.when(on_total, target).alias("meta_2036"),
+                           F.when(on_total, trunc_long(projection)).alias("projecao_2036"))
+
+    return Census(F.col("ano").between(first_year, last_year),
+                  {"valor": msum(c0(m("profissional_tecnica_subsequente")))}, finish)
+
+
+@census_indicator
+def pne_m12c(first_year: int = 2020, last_year: int = 2024, target_2031: float = 0.25) -> Census:
     """Share of adult-education enrolment articulated with vocational training.
 
     Articulated upper-secondary adult education is total minus the
     non-vocational part (never negative); at primary level it is the
     initial-training (FIC) enrolment.
     """
-    rows = escola.filter(F.col("ano").between(first_year, last_year))
-    agg = scope_rollup(rows, ["ano"], {
+    measures = {
         "_em": msum(c0(m("eja_medio"))),
         "_em_np": msum(c0(m("eja_medio_nao_profissionalizante"))),
         "_ef": msum(c0(m("eja_fundamental"))),
         "articulada_ef": msum(c0(m("eja_fundamental_fic"))),
-    })
+    }
     art_em = F.greatest(F.col("_em") - F.col("_em_np"), F.lit(0))
-    out = agg.select("uf", "ano", "_em", "_ef", art_em.alias("articulada_em"), "articulada_ef")
     total = F.col("_em") + F.col("_ef")
     articulated = F.col("articulada_em") + F.col("articulada_ef")
-    return out.select(
-        "uf", "ano", "articulada_em", "articulada_ef",
-        safe_percent("articulada_em", "_em", 2, on_zero=0.0).alias("pct_em"),
-        safe_percent("articulada_ef", "_ef", 2, on_zero=0.0).alias("pct_ef"),
-        safe_percent(articulated, total, 2, on_zero=0.0).alias("valor"),
-        trunc_long(F.lit(target_2031) * total - articulated).alias("gap_absoluto_2031"),
-    )
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("articulada_em", art_em).select(
+            "uf", "ano", "articulada_em", "articulada_ef",
+            safe_percent("articulada_em", "_em", 2, on_zero=0.0).alias("pct_em"),
+            safe_percent("articulada_ef", "_ef", 2, on_zero=0.0).alias("pct_ef"),
+            safe_percent(articulated, total, 2, on_zero=0.0).alias("valor"),
+            trunc_long(F.lit(target_2031) * total - articulated).alias("gap_absoluto_2031"))
+
+    return Census(F.col("ano").between(first_year, last_year), measures, finish, cuts=False)
