@@ -34,6 +34,7 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
 from vocatlas.llm import texts
+from vocatlas.llm.alphabet import letters_as_bytes
 from vocatlas.llm.packing import read_tokenizer
 from vocatlas.llm.work import new_folder
 
@@ -43,16 +44,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PARTIAL_ROWS = 1_000_000
 
 
-def letters_as_bytes() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for.
-
-    Printable characters of Latin-1 stand for their own byte; the other bytes, in order, have the letters from 256 on.
-    """
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Tokenizers(NamedTuple):
     """A byte-level tokenizer (A) and a piece tokenizer (B), with the bytes of all their tokens."""
 

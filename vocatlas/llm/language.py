@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from vocatlas.llm import texts
 
 UNKNOWN = "und"
-#: Labelled documents learned from, per language, and the bytes taken from each: the bound of the training sample.
-SAMPLE_DOCUMENTS = 600
-SAMPLE_BYTES = 512
+#: Stretches of labelled text learned from, per language, and the characters of each: the bound of the training sample.
+SAMPLE_STRETCHES = 600
+STRETCH = 512
 #: Bytes of a piece of text, and pieces that advance together.
 PIECE, PIECES = 128, 2048
 
@@ -184,17 +184,19 @@ def train(samples: list[tuple[str, bytes]], units: int = 4, steps: int = 400, pi
     return network
 
 
-def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> list[tuple[str, bytes]]:
-    """About ``per_language`` training documents of each language, one stretch of each at a place drawn from its id."""
-    known = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_STRETCHES) -> list[tuple[str, bytes]]:
+    """About ``per_language`` stretches of each language, drawn alike from all parts of all training documents."""
+    known = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn(
+        "stretches", F.ceil(F.length("text") / STRETCH).cast("int"))
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.sum("stretches").alias("n")).collect()}
     if not counts:
         return []
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
-    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("language")), F.lit(1 << 30))
-    begin = F.pmod(draw, F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(1))).cast("int") + 1
-    rows = (known.filter(draw < share[F.col("lang")] * (1 << 30))
-            .select("lang", F.substring(F.col("text"), begin, F.lit(SAMPLE_BYTES)).alias("text")).collect())
+    limit = share[F.col("lang")] * (1 << 30)
+    places = F.filter(F.sequence(F.lit(0), F.col("stretches") - 1), lambda i: F.pmod(
+        F.xxhash64(F.col("doc_id").cast("string"), i), F.lit(1 << 30)) < limit)
+    rows = (known.select("lang", "text", F.explode(places).alias("place"))
+            .select("lang", F.substring("text", F.col("place") * STRETCH + 1, F.lit(STRETCH)).alias("text")).collect())
     return sorted((r["lang"], r["text"].encode()) for r in rows)
 
 

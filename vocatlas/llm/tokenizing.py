@@ -1,17 +1,43 @@
-"""Fast exact tokenization with a word-level tokenizer: every distinct word is encoded once and remembered."""
+"""Fast exact tokenization with a tokenizer whose tokens mark the ends of words."""
 
 from __future__ import annotations
 
+import json
 import re
+from functools import lru_cache
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from vocatlas.llm.alphabet import letters_as_bytes
+
 #: A word of Latin letters and the full stops or commas after it, which the tokenizer always separates.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
-#: Chunks and words remembered at most per task, about 200 bytes each.
-CHUNKS, WORDS = 500_000, 900_000
-TOGETHER = 256
+#: Chunks remembered at most per task, about 200 bytes each.
+CHUNKS = 300_000
+#: Stands for the end of a word; no text in UTF-8 holds this byte.
+END_OF_WORD = b"\xff"
+
+
+@lru_cache(maxsize=1)
+def word_merges(definition: str) -> tuple[Encoding, list[bytes]]:
+    """An encoder of single words and the id of each of its tokens as four bytes; a process keeps them from task to task.
+
+    It merges bytes in the order of the tokenizer's ids.  A word's last letter takes its end mark
+    before anything else, as in the tokenizer, where the marked letters are tokens from the start.
+    """
+    letters = letters_as_bytes()
+    described = json.loads(definition)
+    mark, special = described["model"]["end_of_word_suffix"], {t["content"] for t in described["added_tokens"]}
+    ids = {}
+    for token, i in described["model"]["vocab"].items():
+        if token not in special:
+            word = token.removesuffix(mark) or token
+            ids[bytes(map(letters.__getitem__, word)) + END_OF_WORD * (word != token)] = i
+    order = sorted(ids, key=lambda token: (not (len(token) == 2 and token.endswith(END_OF_WORD)), ids[token]))
+    merges = Encoding("words", pat_str=".+", mergeable_ranks={token: i for i, token in enumerate(order)}, special_tokens={})
+    return merges, [ids[token].to_bytes(4, "little") for token in order]
 
 
 class WordTokenizer:
@@ -19,49 +45,26 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.merges, self.ids = word_merges(definition)
         self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode many plain words in one text and cut the ids where words end."""
-        groups = [words[i:i + TOGETHER] for i in range(0, len(words), TOGETHER)]
-        for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-            if len(ends) != len(group):
-                self.words.update(zip(group, (x.tobytes() for x in self._ids(group))))
-                continue
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist()):
-                self.words[word] = data[begin:end]
-                begin = end
+    def _word(self, word: str) -> bytes:
+        found = self.merges._core_bpe.encode_single_piece(word.lower().encode() + END_OF_WORD)
+        return b"".join(map(self.ids.__getitem__, found))
 
     def _learn(self, chunks: set[str]) -> None:
-        plain, other = [], []
-        for chunk in chunks:
-            match = PLAIN.fullmatch(chunk)
-            if match:
-                plain.append((chunk, match[1].lower(), match[2]))
-            else:
-                other.append(chunk)
-        other += {marks for _, _, marks in plain if marks}
-        self.chunks.update(zip(other, (x.tobytes() for x in self._ids(other))))
-        self._learn_words(list({word for _, word, _ in plain} - self.words.keys()))
-        for chunk, word, marks in plain:
-            self.chunks[chunk] = self.words[word] + self.chunks[marks] if marks else self.words[word]
+        plain = {chunk: match for chunk in chunks if (match := PLAIN.fullmatch(chunk))}
+        other = list((chunks | {match[2] for match in plain.values()}) - plain.keys())
+        self.chunks.update(zip(other, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(
+            other, add_special_tokens=False))))
+        for chunk, match in plain.items():
+            self.chunks[chunk] = self._word(match[1]) + self.chunks[match[2]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes each."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.chunks) > CHUNKS:
             self.chunks.clear()
-        if len(self.words) > WORDS:
-            self.words.clear()
         new = set().union(*split) - self.chunks.keys()
         if new:
             self._learn(new)
