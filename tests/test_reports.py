@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vocatlas.catalog import CODES, NATION, STATE_CODES
 from vocatlas.plans import reports as R
+from vocatlas.plans.cards import CardStore
 
 
 @pytest.fixture(scope="module")
@@ -142,7 +143,51 @@ def test_failing_indicator_gives_unavailable_cards(spark, data_dir, tmp_path, mo
     def explode(_sources):
         raise RuntimeError("source unreadable")
     monkeypatch.setitem(R.SPECS, "pne_m12c", R.CardSpec(explode))
-    values, failures = R.build_state_reports(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "o"))
-    assert "pne_m12c" in failures
+    options = {"base": os.path.join(data_dir, "sf0.001"), "cards": str(tmp_path / "cards")}
+    values, failures = R.build_state_reports(spark, out_path=str(tmp_path / "o"), **options)
+    assert set(failures) == {"pne_m12c"}
     rows = values.filter(F.col("indicator") == "pne_m12c").collect()
     assert rows and all(r.valor is None and r.vintage == "indisponível" for r in rows)
+
+    # Started again, the build computes what it lacks and nothing else.
+    computed = []
+    monkeypatch.undo()
+    monkeypatch.setattr(R, "cut_rows", lambda code, *rest, real=R.cut_rows: computed.append(code) or real(code, *rest))
+    again, failures = R.build_state_reports(spark, out_path=str(tmp_path / "o"), **options)
+    assert (failures, computed) == ({}, ["pne_m12c"])
+    assert again.filter("indicator = 'pne_m12c' and valor is not null").count() > 0
+    columns = ["uf", "indicator", "recorte", "valor", "vintage", "posicao"]
+    before, after = (v.filter("indicator != 'pne_m12c'").select(columns) for v in (values, again))
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
+
+
+def test_cards_of_changed_sources_are_computed_again(spark, data_dir, tmp_path):
+    base = tmp_path / "raw"
+    for name in ("escola", "municipio", "turma"):
+        (base / f"{name}.parquet").mkdir(parents=True)
+        (base / f"{name}.parquet" / "a.parquet").symlink_to(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+    first = CardStore(spark, str(tmp_path / "cards"), str(base))
+    table = spark.createDataFrame([("SP",)], "uf string")
+    path = first.write("x", ["escola", "municipio"], table)
+    assert first.find("x", ["escola", "municipio"]) is None  # the record is read once
+    assert CardStore(spark, str(tmp_path / "cards"), str(base)).find("x", ["escola", "municipio"]) == path
+    assert CardStore(spark, str(tmp_path / "cards"), str(base), "only SP").find("x", ["escola", "municipio"]) is None
+    (base / "municipio.parquet" / "b.parquet").symlink_to(os.path.join(data_dir, "sf0.001", "municipio.parquet"))
+    assert CardStore(spark, str(tmp_path / "cards"), str(base)).find("x", ["escola", "municipio"]) is None
+
+
+def test_unavailable_cards_have_the_catalog_cuts(spark):
+    cuts = spark.createDataFrame([
+        ("SP", "cob_eixos_cobertos", "total_estado", None, "2024", "{}"),
+        ("SP", "cob_perfil_alunos", "total_estado", 1.0, "2024", "{}"),
+        ("SP", "cob_perfil_alunos", "rede_estadual", 2.0, "2024", "{}")], R.CUT_SCHEMA)
+    rows = {(r.uf, r.indicator, r.recorte): r.vintage for r in R.values_table(cuts, ["SP", "AC"]).collect()}
+    two = {"cob_municipios_com_ept", "cob_eixos_cobertos", "cob_distribuicao_modalidade", "qua_taxas_rendimento_ept",
+           "qua_ideb_escolas_ept", "qua_razao_aluno_professor_ept", "inf_conectividade_ept",
+           "din_crescimento_matriculas_5y", "din_cursos_novos_ept", "pne_m12a", "pne_m12b"}
+    assert {k[1:] for k in rows if k[0] == "AC"} == {(c, "total_estado") for c in CODES} | {
+        (c, "rede_estadual") for c in two}
+    own = {k[1:]: v for k, v in rows.items() if k[0] == "SP" and v != "indisponível"}
+    assert own == {("cob_eixos_cobertos", "total_estado"): "2024", ("cob_perfil_alunos", "total_estado"): "2024",
+                   ("cob_perfil_alunos", "rede_estadual"): "2024"}
+    assert ("SP", "cob_eixos_cobertos", "rede_estadual") not in rows

@@ -215,10 +215,10 @@ def hiring_revisions(spark: SparkSession, base: str) -> DataFrame:
 # Reports, benchmarks and re-ranking.
 def state_values(spark: SparkSession, base: str, codes: Sequence[str] = CODES) -> DataFrame:
     """Values table of every scope (states and the nation), before benchmarks; only ``codes`` are computed."""
-    work = reports.work_folder(spark, "values")
-    cuts, failures = reports.build_cut_tables(spark, base, work, codes)
+    cuts, failures = reports.build_cut_tables(spark, base, codes)
     values = reports.values_table(cuts, SCOPES, failures, codes)
-    values.write.mode("overwrite").parquet(f"{work}/values")
+    work = reports.work_folder(spark, "values")
+    values.write.parquet(f"{work}/values")
     return spark.read.parquet(f"{work}/values")
 
 

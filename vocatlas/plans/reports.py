@@ -3,10 +3,11 @@
 Build flow: each indicator's result (one row per scope, cut and possibly
 year or item) becomes *cut rows* ``(uf, indicator, recorte, valor, vintage,
 payload)``: the row of the card's latest year, its five-point series, or
-the list of items.  Each indicator's cut rows are written to the work
-folder inside their own ``try`` so that one failing indicator yields
-unavailable cards instead of a failed job, and so that the report step
-reads small written tables instead of re-running 25 plans.  The cut rows
+the list of items.  Each indicator's cut rows are written inside their own
+``try`` so that one failing indicator yields unavailable cards instead of a
+failed job, and so that the report step reads small written tables instead
+of re-running 25 plans.  A record of the written cards lets a stopped build go
+on where it was.  The cut rows
 against the spine of scopes and catalog cuts form the values table, which
 is benchmarked and folded into one JSON document per scope.
 """
@@ -16,20 +17,23 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import (
     BY_CODE, CODES, INDICATORS, NATION, NATION_NAME, RANKABLE, SCOPES, STATE_CODES, STATES, TOTAL,
-    UNAVAILABLE, catalog_df, constant_table,
+    UNAVAILABLE, catalog_df, constant_table, cuts_df,
 )
 from vocatlas.functions import half_up
 from vocatlas.operators.windows import with_sparkline
 from vocatlas.plans.benchmarks import BENCHMARK_COLUMNS, fill_benchmarks
+from vocatlas.plans.cards import CardStore
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
+from vocatlas.plans.indicators.census import group, part
 from vocatlas.session import checkpoint_dir
 from vocatlas.sources.scan import Sources, validate_scope
 
@@ -44,8 +48,11 @@ class CardSpec:
     ``layout`` is 'rows' (one row per scope and cut, optionally per year:
     the card shows the latest year) or 'items' (many rows per scope: the card
     lists them).  ``series`` adds the last points of ``valor`` per cut.
+    Instead of ``build``, indicators over the grouped school census name their
+    function as ``census``: a build groups the census once for all of them.
     """
-    build: Callable[[Sources], DataFrame]
+    build: Callable[[Sources], DataFrame] | None = None
+    census: Callable[..., DataFrame] | None = None
     layout: str = "rows"
     series: int = 0
     series_fill: float | None = None
@@ -53,27 +60,34 @@ class CardSpec:
     order: Sequence[str] = field(default_factory=tuple)
     aliases: dict[str, str] = field(default_factory=dict)
 
+    def result(self, code: str, sources: Sources, grouped: DataFrame | None = None) -> DataFrame:
+        if self.build:
+            return self.build(sources)
+        if grouped is None:
+            return self.census(sources.escola)
+        return part(grouped, code, self.census.describe())
+
 
 def _aderencia_vintage(s: Sources) -> DataFrame:
     return market.supply_year(s.turma).select("uf", F.col("ano").cast("string").alias("vintage"))
 
 
 SPECS: dict[str, CardSpec] = {
-    "cob_distribuicao_dependencia": CardSpec(lambda s: coverage.cob_distribuicao_dependencia(s.escola)),
+    "cob_distribuicao_dependencia": CardSpec(census=coverage.cob_distribuicao_dependencia),
     "cob_municipios_com_ept": CardSpec(lambda s: coverage.cob_municipios_com_ept(s.escola, s.municipio), series=5),
     "cob_eixos_cobertos": CardSpec(lambda s: coverage.cob_eixos_cobertos(s.turma)),
     "cob_distribuicao_modalidade": CardSpec(lambda s: coverage.cob_distribuicao_modalidade(s.turma)),
-    "cob_perfil_alunos": CardSpec(lambda s: coverage.cob_perfil_alunos(s.escola),
+    "cob_perfil_alunos": CardSpec(census=coverage.cob_perfil_alunos,
                                   aliases={"total_matriculas_ept": "valor"}),
     "cob_alcance_ponderado": CardSpec(lambda s: coverage.cob_alcance_ponderado(s.escola, s.municipio)),
     "qua_taxas_rendimento_ept": CardSpec(lambda s: quality.qua_taxas_rendimento_ept(s.escola, s.indicadores), series=5),
     "qua_ideb_escolas_ept": CardSpec(lambda s: quality.qua_ideb_escolas_ept(s.escola, s.ideb), series=5),
-    "qua_razao_aluno_professor_ept": CardSpec(lambda s: quality.qua_razao_aluno_professor_ept(s.escola), series=5),
+    "qua_razao_aluno_professor_ept": CardSpec(census=quality.qua_razao_aluno_professor_ept, series=5),
     # Towns with supply and course history match across states, so these
     # two read whole tables even when a build is restricted to one state.
     "qua_saeb_proficiencia_ept": CardSpec(lambda s: quality.qua_saeb_proficiencia_ept(s.whole("escola"), s.saeb)),
     "qua_abandono_em_ept": CardSpec(lambda s: quality.qua_abandono_em_ept(s.escola, s.indicadores), series=5),
-    "inf_conectividade_ept": CardSpec(lambda s: infrastructure.inf_conectividade_ept(s.escola), series=5),
+    "inf_conectividade_ept": CardSpec(census=infrastructure.inf_conectividade_ept, series=5),
     "mer_saldo_caged_tecnicos": CardSpec(lambda s: market.mer_saldo_caged_tecnicos(s.caged), series=5,
                                          vintage="column", aliases={"saldo_12m": "valor"}),
     "mer_premio_salarial_escolaridade": CardSpec(lambda s: market.mer_premio_salarial_escolaridade(s.rais),
@@ -94,9 +108,9 @@ SPECS: dict[str, CardSpec] = {
                                               vintage="2024", aliases={"crescimento_5y_pct": "valor"}),
     "din_cursos_novos_ept": CardSpec(lambda s: dynamics.din_cursos_novos_ept(s.whole("turma")), vintage="2024",
                                      aliases={"saldo_liquido_2y": "valor"}),
-    "pne_m12a": CardSpec(lambda s: targets.pne_m12a(s.escola), series=5, series_fill=0.0),
-    "pne_m12b": CardSpec(lambda s: targets.pne_m12b(s.escola), series=10),
-    "pne_m12c": CardSpec(lambda s: targets.pne_m12c(s.escola), series=5),
+    "pne_m12a": CardSpec(census=targets.pne_m12a, series=5, series_fill=0.0),
+    "pne_m12b": CardSpec(census=targets.pne_m12b, series=10),
+    "pne_m12c": CardSpec(census=targets.pne_m12c, series=5),
 }
 
 CAVEATS = {
@@ -171,39 +185,54 @@ def cut_rows(code: str, result: DataFrame, sources: Sources) -> DataFrame:
 CUT_SCHEMA = "uf string, indicator string, recorte string, valor double, vintage string, payload string"
 
 
-def build_cut_tables(spark: SparkSession, base: str, work: str, codes: Sequence[str] = CODES,
-                     parallelism: int = 4, states: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
+def grouped_census(store: CardStore, sources: Sources) -> DataFrame | None:
+    """The school census grouped once for all indicators that share it.
+
+    None if that fails: then each of them tries on its own, so that one
+    failing indicator doesn't take the others with it.
+    """
+    try:
+        table = group(sources.escola, {code: spec.census.describe() for code, spec in SPECS.items() if spec.census})
+        name = f"census-{sha256(' '.join(table.columns).encode()).hexdigest()[:12]}"
+        path = store.find(name, ["escola"]) or store.write(name, ["escola"], table)
+        return store.spark.read.schema(table.schema).parquet(path)
+    except Exception:
+        return None
+
+
+def build_cut_tables(spark: SparkSession, base: str, codes: Sequence[str] = CODES, parallelism: int = 4,
+                     states: Sequence[str] | None = None, only: Mapping[str, str] | None = None,
+                     cards: str | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Compute and write every indicator's cut rows; return them and the failures.
 
     Each indicator runs as its own Spark job; an exception marks it failed
     (message cut to 200 characters) and its cards become unavailable.
-    Results are written under ``work`` so that a rerun rewrites the same
-    files and later steps read small tables instead of recomputing.  With
-    ``states`` the sources are restricted to those states at the scan.
+    Finished cards stay under ``cards``, by default a folder that all builds
+    share: a build that is started again, or finds a source unchanged, computes
+    only what is missing.  With ``states`` the sources are restricted to those
+    states at the scan, with ``only`` to rows that meet a condition.
     """
-    sources = Sources(spark, base, states)
-    failures: dict[str, str] = {}
+    sources = Sources(spark, base, states, only)
+    store = CardStore(spark, cards or f"{checkpoint_dir(spark).rstrip('/')}/vocatlas-cards", base, sources.view)
+    paths = {code: path for code in codes if (path := store.find(code, BY_CODE[code].sources))}
+    missing = [code for code in codes if code not in paths]
+    grouped = grouped_census(store, sources) if any(SPECS[code].census for code in missing) else None
 
-    def run(code: str) -> str | None:
+    def run(code: str) -> tuple[str | None, str]:
         try:
-            rows = cut_rows(code, SPECS[code].build(sources), sources).drop("indicator")
-            rows.write.mode("overwrite").parquet(f"{work}/cards/indicator={code}")
-            return None
+            rows = cut_rows(code, SPECS[code].result(code, sources, grouped), sources)
+            return store.write(code, BY_CODE[code].sources, rows), ""
         except Exception as exc:  # isolate failures per indicator
-            return f"{type(exc).__name__}: {exc}"[:MAX_CAVEAT]
+            return None, f"{type(exc).__name__}: {exc}"[:MAX_CAVEAT]
 
     # Independent small jobs: submitting them from a few threads lets the
     # scheduler overlap their stages instead of idling between them.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        outcomes = dict(zip(codes, pool.map(run, codes)))
-    failures = {c: err for c, err in outcomes.items() if err is not None}
-    written = [c for c in codes if c not in failures]
-    if written:
-        table = (spark.read.option("basePath", f"{work}/cards")
-                 .parquet(*[f"{work}/cards/indicator={c}" for c in written])
-                 .select("uf", F.col("indicator").cast("string"), "recorte", "valor", "vintage", "payload"))
-    else:
-        table = spark.createDataFrame([], CUT_SCHEMA)
+        outcomes = dict(zip(missing, pool.map(run, missing)))
+    paths |= {code: path for code, (path, _) in outcomes.items() if path}
+    failures = {code: error for code, (path, error) in outcomes.items() if not path}
+    table = (spark.read.schema(CUT_SCHEMA).parquet(*paths.values()) if paths
+             else spark.createDataFrame([], CUT_SCHEMA))
     return table, failures
 
 
@@ -350,6 +379,16 @@ def _label(name: str) -> Column:
     return F.try_variant_get("card", f"$.{name}", "string").alias(name)
 
 
+def stored_rows(reports: DataFrame) -> DataFrame:
+    """Every value of stored reports: the cuts of available cards, and for the others the catalog's cuts without value."""
+    cuts = stored_cuts(reports)
+    without = stored_cards(reports).select("uf", "indicator", _label("vintage")).join(
+        cuts.select("uf", "indicator"), ["uf", "indicator"], "left_anti")
+    columns = ["uf", "indicator", "recorte", "valor", "vintage", "posicao"]
+    return cuts.select(columns).unionByName(
+        without.join(cuts_df(reports.sparkSession), "indicator"), allowMissingColumns=True)
+
+
 def stored_cuts(reports: DataFrame) -> DataFrame:
     """Explode stored documents into cut rows with their stored benchmark fields.
 
@@ -375,21 +414,21 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 def build_state_reports(spark: SparkSession, base: str, out_path: str, scopes: Sequence[str] | None = None,
                         benchmark: bool = True, built_at: str | None = None,
-                        work: str | None = None) -> tuple[DataFrame, dict[str, str]]:
+                        only: Mapping[str, str] | None = None, cards: str | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Quarterly build: all indicators for the scopes, benchmarked, published as JSON.
 
     Returns the values table (one row per scope, indicator and cut with its
     benchmark columns) and the failed indicators.  States are benchmarked
-    only when all 27 are built; the nation never is.
+    only when all 27 are built; the nation never is.  ``only`` and ``cards``
+    are those of ``build_cut_tables``.
     """
     scopes = list(scopes) if scopes is not None else list(SCOPES)
     for s in scopes:
         validate_scope(s)
     built_at = built_at or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    work = work or work_folder(spark, "build")
     # A single state needs only its own rows; the nation needs them all.
     only_states = scopes if NATION not in scopes and len(scopes) == 1 else None
-    cuts, failures = build_cut_tables(spark, base, work, states=only_states)
+    cuts, failures = build_cut_tables(spark, base, states=only_states, only=only, cards=cards)
     values = values_table(cuts.filter(F.col("uf").isin(scopes)), scopes, failures)
     if benchmark and set(STATE_CODES) <= set(scopes):
         values = fill_benchmarks(values)
@@ -397,7 +436,8 @@ def build_state_reports(spark: SparkSession, base: str, out_path: str, scopes: S
         values = values.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                                       zip(BENCHMARK_COLUMNS[:-1], ["int", "double", "double", "double"])],
                                F.lit(False).alias("meta_pne_aplicavel"))
-    values.write.mode("overwrite").parquet(f"{work}/values")
+    work = work_folder(spark, "build")
+    values.write.parquet(f"{work}/values")
     values = spark.read.parquet(f"{work}/values")
     write_reports(assemble_reports(values, built_at), out_path)
     return values, failures

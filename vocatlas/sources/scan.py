@@ -9,7 +9,7 @@ and prunes partitions when the layout allows it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,17 +82,27 @@ class Sources:
     With ``states`` every source that has a state column is restricted to
     those states at the scan (the filter reaches the Parquet reader);
     ``whole(name)`` still gives the unrestricted table for the few inputs
-    defined over the whole register, such as its latest year.
+    defined over the whole register, such as its latest year.  ``only`` holds
+    SQL conditions by source name, such as what had been loaded by some day;
+    other rows don't exist for any reader.
     """
 
-    def __init__(self, spark: SparkSession, base: str, states: Iterable[str] | None = None):
+    def __init__(self, spark: SparkSession, base: str, states: Iterable[str] | None = None,
+                 only: Mapping[str, str] | None = None):
         self.spark = spark
         self.base = base
+        self.only = dict(only or {})
         self.states = validate_states(list(states)) if states is not None else None
         self._cache: dict[str, DataFrame] = {}
 
     def whole(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.base, name)
+        table = read_source(self.spark, self.base, name)
+        return table.filter(self.only[name]) if name in self.only else table
+
+    @property
+    def view(self) -> str:
+        """What decides the rows besides the tables themselves, as text."""
+        return f"{self.states} {sorted(self.only.items())}"
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCES:
