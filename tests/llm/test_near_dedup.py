@@ -49,6 +49,7 @@ def rows():
 @pytest.mark.parametrize("block", [near_dedup.BLOCK, 200])
 def test_groups_equal_brute_force(spark, rows, words, percent, block, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", block)  # small blocks: families compared in many tasks
+    monkeypatch.setattr(near_dedup, "PART", block)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"])
              for r in near_dedup.near_copies(docs, words, percent).collect()}
@@ -71,3 +72,21 @@ def test_rows_without_id_and_repeated_ids(spark):
     found = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_dedup.near_copies(docs).collect()}
     assert found == {(None, 4, 3), (3, 4, 3), (3, 3, 3), (9, 3, 3), (None, 0, None), (7, 0, 7)}
     assert near_dedup.near_copies(docs.limit(0)).count() == 0
+
+
+def test_groups_held_together_by_chains(spark):
+    """Neighbours in a chain are alike, its ends have nothing in common: every document must find its own links."""
+    words = [f"w{i}" for i in range(400)]
+    chain = [(i, " ".join(words[3 * i:3 * i + 60])) for i in range(100)]
+    found = near_dedup.near_copies(spark.createDataFrame(chain, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {
+        doc: root for doc, (_, root) in brute_force(chain, 5, 80).items()}
+
+
+def test_long_words_that_differ_stay_apart(spark):
+    swapped = str.maketrans("ab", "ba")
+    word = "a"
+    for _ in range(11):
+        word += word.translate(swapped)
+    docs = spark.createDataFrame([(1, word), (2, word.translate(swapped)), (3, word.upper())], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_copies(docs).collect()} == {1: 1, 2: 2, 3: 1}

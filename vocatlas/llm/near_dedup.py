@@ -3,10 +3,11 @@
 Every table key combines one band of a first collection of hashes with one
 band of a second, so ``bands``² tables need only ``2 * bands`` bands of hashes.
 Documents with a key in common are candidates.  Candidates that hang together
-form a family; inside a family every pair is compared on the full sets by
-counting shared shingles, so chance collisions never link anything and no
-link between members is missed.  Large families are split into blocks, and
-pairs of blocks are compared in separate tasks.
+form a family; inside a family similarities are counted on the full sets, so
+chance collisions never link anything and no group is torn apart.  Most of a
+family is alike to its first document, which one comparison each shows.  The
+others are compared with all of the family, in blocks of bounded size that
+separate tasks hold while the rest of the family streams by.
 
 With 10 bands of 3 hashes on each side, two documents at a similarity of 0.85
 meet in some table with probability 0.9998, and at 0.8 with 0.998.
@@ -34,8 +35,10 @@ from vocatlas.llm.graph import components
 from vocatlas.llm.work import settle
 
 BANDS, ROWS = 10, 3
-#: Shingles in a block of a family: about 32 MB of codes.
-BLOCK = 4_000_000
+#: Shingles in a block of a family, on average: some 40 MB in memory.
+BLOCK = 1_000_000
+#: Shingles that a task compares with a family's first document, on average.
+PART = 250_000
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _SIDES = np.random.default_rng(6).integers(1, 1 << 63, (2 * BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,74 +104,106 @@ def families(sets: DataFrame) -> DataFrame:
     return components(met.join(tables, "key").filter("id != first").select("id", "first"))
 
 
-def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest id among those it hangs together with.
-
-    A set is compared with all others at once, through the shingles they share.  Sets in the largest
-    group found so far can wait: only those outside it can still add a link.
-    """
-    sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    _, codes, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    holders = owners[np.argsort(codes, kind="stable")]
-    first = np.cumsum(shared) - shared
-    begin = np.concatenate([[0], np.cumsum(sizes)])
-    common = np.add.reduceat(shared[codes] > 1, begin[:-1], dtype=np.int64)
-    group = np.arange(len(sets))
-    # A set too many of whose shingles stand in no other can't be linked.
-    waiting = 100 * common >= percent * sizes
-    while len(left := np.flatnonzero(waiting & (group != np.bincount(group).argmax()))):
-        i = left[0]
-        waiting[i] = False
-        own = codes[begin[i]:begin[i + 1]]
-        many = shared[own]
-        place = np.arange(many.sum()) + np.repeat(first[own] - (np.cumsum(many) - many), many)
-        common = np.bincount(holders[place], minlength=len(sets))
-        near = np.flatnonzero((100 + percent) * common >= percent * (sizes + sizes[i]))
-        joined = np.unique(group[near])
+def alike(common: np.ndarray, sizes: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Whether sets of ``sizes`` that share ``common`` shingles with one of ``size`` are at least ``percent`` alike."""
+    return (100 + percent) * common >= percent * (sizes + size)
+
+
+class ShingleIndex:
+    """Which of a block of sets hold each shingle, and which sets were found to hang together."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray], percent: int):
+        self.ids, self.percent = np.array(ids, np.int64), percent
+        self.sizes = np.array([len(own) for own in sets])
+        self.group = np.arange(len(sets))
+        codes = np.concatenate(sets)
+        order = np.argsort(codes, kind="stable")
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
+        self.codes, self.first, self.many = np.unique(codes[order], return_index=True, return_counts=True)
+
+    def link(self, own: np.ndarray) -> int | None:
+        """Join all sets of the block that are alike to ``own``, and return the id of one of them."""
+        place = np.searchsorted(self.codes, own)
+        place[place == len(self.codes)] = 0
+        place = place[self.codes[place] == own]
+        many = self.many[place]
+        at = np.arange(many.sum()) + np.repeat(self.first[place] - (np.cumsum(many) - many), many)
+        common = np.bincount(self.holders[at], minlength=len(self.ids))
+        near = np.flatnonzero(alike(common, self.sizes, len(own), self.percent))
+        if not len(near):
+            return None
+        joined = np.unique(self.group[near])
         if len(joined) > 1:
-            group[np.isin(group, joined)] = joined[0]
-    least = np.full(len(sets), np.iinfo(np.int64).max)
-    np.minimum.at(least, group, ids)
-    return least[group]
+            self.group[np.isin(self.group, joined)] = joined[0]
+        return int(self.ids[near[0]])
 
 
-def verify(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between documents of one family whose sets are at least ``percent`` alike.
+def _compare(dealt: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the indexed texts of every block with the others dealt to it.
 
-    ``members`` has ``id``, ``family``, ``size`` (shingles) and ``text``.
+    ``dealt`` has ``family``, ``block``, ``other`` (false for the texts to index), ``id`` and ``text``.
+    Gives for each text ``id`` a text ``near`` that it is alike to, null if there is none in the block.
+    Only the indexed sets are held in memory; the others stream by.
     """
-    total = members.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (members.join(total, "family").withColumn("own", own).withColumn("other", other)
-             .select("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-                     "id", "text")
-             .repartition("family", "a", "b").sortWithinPartitions("family", "a", "b"))
+    parts = dealt.select("family", "block", "other", "id", "text").repartition("family", "block").sortWithinPartitions(
+        "family", "block", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets = None, [], []
+        group, ids, sets, index = None, [], [], None
+
+        def joined() -> list[tuple[int, int]]:
+            return list(zip(index.ids.tolist(), index.ids[index.group].tolist())) if index else []
 
-        def links() -> pa.RecordBatch:
-            numbers = np.array(ids, np.int64)
-            least = linked(numbers, sets, percent) if len(sets) > 1 else numbers
-            return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(least)], ["id", "near"])
+        def links(found: list[tuple[int, int | None]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], pa.int64()) for i in (0, 1)], ["id", "near"])
 
         for rows, data, offsets in texts.blocks(batches):
             codes, begin = shingle_codes(data, offsets, words)
+            found: list[tuple[int, int | None]] = []
             places = zip(*(rows.column(i).to_pylist() for i in range(4)), begin[:-1].tolist(), begin[1:].tolist())
-            for family, a, b, doc, start, end in places:
-                if (family, a, b) != group:
-                    if ids:
-                        yield links()
-                    group, ids, sets = (family, a, b), [], []
-                if start < end:
+            for family, block, other, doc, start, end in places:
+                if (family, block) != group:
+                    found += joined()
+                    group, ids, sets, index = (family, block), [], [], None
+                own = np.unique(codes[start:end])
+                if not len(own):
+                    continue
+                if not other:
                     ids.append(doc)
-                    sets.append(np.unique(codes[start:end]))
-        if ids:
-            yield links()
+                    sets.append(own)
+                    continue
+                if sets:
+                    index, ids, sets = ShingleIndex(ids, sets, percent), [], []
+                found.append((doc, index.link(own) if index else None))
+            yield links(found)
+        yield links(joined())
 
-    return dealt.mapInArrow(compare, "id long, near long")
+    return parts.mapInArrow(compare, "id long, near long")
+
+
+def verify(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between documents of one family whose sets are at least ``percent`` alike, enough to connect all of them.
+
+    ``members`` has ``id``, ``family``, ``size`` (shingles) and ``text``.  First every text is compared with its
+    family's first one.  Texts alike to that hang together already; only the rest must be compared with
+    all texts of the family, block by block.
+    """
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("size") / PART).cast("int").alias("blocks"))
+    first = F.col("id") == F.col("family")
+    dealt = members.join(blocks, "family").select(
+        "family", "id", "text", (~first).alias("other"), F.explode(F.when(
+            first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), "blocks").cast("int"))))
+        .alias("block"))
+    with_first = settle(_compare(dealt, words, percent), "links")
+
+    rest = with_first.filter("near is null").select("id").distinct().join(members, "id")
+    rest_blocks = rest.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    indexed = rest.join(rest_blocks, "family").select(
+        "family", "id", "text", F.lit(False).alias("other"), F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    others = members.join(rest_blocks, "family").select(
+        "family", "id", "text", F.lit(True).alias("other"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return with_first.union(_compare(indexed.union(others), words, percent)).filter("near != id")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
