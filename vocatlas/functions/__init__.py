@@ -3,6 +3,7 @@
 from vocatlas.functions.scalar import (
     c0,
     clamp,
+    clean_label,
     clean_value,
     code_major_group,
     course_axis,
@@ -18,6 +19,6 @@ from vocatlas.functions.scalar import (
 )
 
 __all__ = [
-    "c0", "clamp", "clean_value", "code_major_group", "course_axis", "exact", "half_up",
+    "c0", "clamp", "clean_label", "clean_value", "code_major_group", "course_axis", "exact", "half_up",
     "ratio", "ratio_diff", "ratio_mean2", "round_ratio", "safe_percent", "target_gap", "trunc_long",
 ]

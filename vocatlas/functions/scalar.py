@@ -72,12 +72,18 @@ def _div_trunc(x: Column, d: int) -> Column:
 
 
 def clean_value(c: Column | str, default: float | None = None) -> Column:
-    """NaN becomes null (then ``default`` if given)."""
+    """A number that isn't one (NaN) becomes null (then ``default`` if given)."""
     x = _col(c)
     out = F.when(~F.isnan(x), x)
     return F.coalesce(out, F.lit(default)) if default is not None else out
 
 
+def clean_label(c: Column | str, default: str | None = None) -> Column:
+    """A text without surrounding white space of any script; null (then ``default`` if given) when nothing remains."""
+    out = F.nullif(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""), F.lit(""))
+    return F.coalesce(out, F.lit(default)) if default is not None else out
+
+
 def trunc_long(c: Column | str) -> Column:
     """Truncation toward zero, as Python's int() on a float."""
     x = _col(c).cast("double")

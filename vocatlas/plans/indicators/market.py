@@ -9,7 +9,7 @@ from vocatlas.catalog import scopes_df
 from vocatlas.functions import course_axis, half_up, safe_percent
 from vocatlas.operators.filters import code_family, crosswalk
 from vocatlas.operators.scope import (
-    Measure, global_latest, keep_latest_periods, latest_period, mcount, mcount_if, mmax, msketch, msum, scope_rollup,
+    SKETCH_VALUES, Measure, global_latest, keep_latest_periods, latest_period, mcount, mcount_if, mmax, msketch, msum, scope_rollup,
     sketch_quantiles, unmasked,
 )
 from vocatlas.operators.topk import top_k
@@ -226,6 +226,29 @@ def supply_year(turma: DataFrame) -> DataFrame:
     return scope_rollup(rows, [], {"ano": mmax("ano")}).select("uf", "ano")
 
 
+def hiring_last_12_months(caged: DataFrame, months: int = 12) -> DataFrame:
+    """Hires, net hiring and median wage per technology axis in every window of twelve months, against a year earlier.
+
+    Movements are reduced to months first; the windows add those up and merge their wage sketches.  A
+    window counts only when it lies within the register's first and last month.
+    """
+    month = F.col("ano") * 12 + F.col("mes") - 1
+    rows = caged.withColumn("eixo", occupation_axis()).filter(F.col("eixo").isNotNull()).withColumn("_month", month)
+    monthly = scope_rollup(rows, ["eixo", "_month"], {
+        "admissoes": mcount_if(_hire()), "saldo": msum("saldo_movimentacao"), "_wages": _hire_wages()})
+    first, last = (caged.select(f(month)).scalar() for f in (F.min, F.max))
+    windows = monthly.withColumn("_end", F.explode(F.sequence(F.col("_month"), F.col("_month") + months - 1))).filter(
+        (F.col("_end") <= last) & (F.col("_end") - months + 1 >= first)).groupBy("uf", "eixo", "_end").agg(
+        F.sum("admissoes").alias("admissoes"), F.sum("saldo").alias("saldo"),
+        F.kll_merge_agg_double("_wages", F.lit(SKETCH_VALUES)).alias("_wages"))
+    year_before = Window.partitionBy("uf", "eixo").orderBy("_end").rangeBetween(-12, -12)
+    before = F.coalesce(F.first("admissoes").over(year_before), F.lit(0))
+    return windows.select(
+        "uf", "eixo", F.floor(F.col("_end") / 12).alias("ano"), (F.col("_end") % 12 + 1).alias("mes"), "admissoes", "saldo",
+        F.when(F.col("_end") - 12 - months + 1 >= first, before).alias("admissoes_antes"),
+        sketch_quantiles("_wages", [0.5])[0].alias("salario_mediano"))
+
+
 AXIS_NAMES = (
     "Ambiente e Saúde", "Desenvolvimento Educacional e Social", "Controle e Processos Industriais",
     "Gestão e Negócios", "Turismo, Hospitalidade e Lazer", "Informação e Comunicação", "Infraestrutura",

@@ -18,6 +18,19 @@ def _rate(num: str, den: str, digits: int = 2) -> Column:
     return F.coalesce(safe_percent(num, den, digits), F.lit(0.0))
 
 
+def young_people(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025,
+                 min_age: int = 15, max_age: int = 29) -> DataFrame:
+    """Weighted respondents of the ages and years that the NEET rate covers."""
+    return pnad.filter(F.col("ano").between(first_year, last_year)
+                       & F.col("V2009").between(min_age, max_age)
+                       & F.col("V1028").isNotNull())
+
+
+def is_neet() -> Column:
+    """Neither at school nor employed; a null answer counts as "not"."""
+    return ~_is("V3002", "1") & ~_is("VD4002", "1")
+
+
 def mer_neet_rate(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025,
                   min_age: int = 15, max_age: int = 29) -> DataFrame:
     """Weighted share of young people neither studying nor employed.
@@ -25,11 +38,8 @@ def mer_neet_rate(pnad: DataFrame, first_year: int = 2020, last_year: int = 2025
     NEET: not at school (``V3002`` not '1') and not employed (``VD4002`` not
     '1'); a null answer counts as "not".  Quarters of a year are pooled.
     """
-    rows = pnad.filter(F.col("ano").between(first_year, last_year)
-                       & F.col("V2009").between(min_age, max_age)
-                       & F.col("V1028").isNotNull())
-    neet = ~F.coalesce(F.col("V3002") == "1", F.lit(False)) & \
-        ~F.coalesce(F.col("VD4002") == "1", F.lit(False))
+    rows = young_people(pnad, first_year, last_year, min_age, max_age)
+    neet = is_neet()
     age, sex = F.col("V2009"), F.col("V2007")
     seeking = F.coalesce(F.col("VD4001") == "1", F.lit(False))
     groups = {

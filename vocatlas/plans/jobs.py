@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from vocatlas.catalog import CODES, NATION, SCOPES, STATE_CODES
 from vocatlas.operators.scope import latest_period
-from vocatlas.plans import benchmarks, checks, official, planning, profiling, reports
+from vocatlas.plans import benchmarks, checks, official, outlook, planning, profiling, reports, supply, towns
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, people, quality, survey, targets
 from vocatlas.schemas import PNAD_EDUCACAO
-from vocatlas.sources import references, scan
+from vocatlas.sources import references, repair, scan
 from vocatlas.sources.scan import Sources
 from vocatlas.streaming import hiring
 
@@ -185,6 +185,53 @@ def axis_gap_summary(spark: SparkSession, base: str) -> DataFrame:
     return market.axis_gap_summary(s.turma, s.caged)
 
 
+def enrolment_by_modality(spark: SparkSession, base: str) -> DataFrame:
+    return supply.enrolment_by_modality(_src(spark, base).escola)
+
+
+def course_survival(spark: SparkSession, base: str) -> DataFrame:
+    return supply.course_survival(_src(spark, base).turma)
+
+
+def hiring_last_12_months(spark: SparkSession, base: str) -> DataFrame:
+    return market.hiring_last_12_months(_src(spark, base).caged)
+
+
+def position_history(spark: SparkSession, base: str) -> DataFrame:
+    """Positions in all ranked indicators that have a value for every year."""
+    s = _src(spark, base)
+    return outlook.position_history({
+        "cob_municipios_com_ept": coverage.cob_municipios_com_ept(s.escola, s.municipio),
+        "qua_taxas_rendimento_ept": quality.qua_taxas_rendimento_ept(s.escola, s.indicadores),
+        "qua_ideb_escolas_ept": quality.qua_ideb_escolas_ept(s.escola, s.ideb),
+        "qua_abandono_em_ept": quality.qua_abandono_em_ept(s.escola, s.indicadores),
+        "inf_conectividade_ept": infrastructure.inf_conectividade_ept(s.escola),
+        "mer_neet_rate": survey.mer_neet_rate(s.pnad),
+        "pne_m12a": targets.pne_m12a(s.escola),
+        "pne_m12c": targets.pne_m12c(s.escola),
+    })
+
+
+def target_outlook(spark: SparkSession, base: str) -> DataFrame:
+    escola = _src(spark, base).escola
+    return outlook.target_outlook({
+        "pne_m12a": targets.pne_m12a(escola), "pne_m12b": targets.pne_m12b(escola), "pne_m12c": targets.pne_m12c(escola),
+        "inf_conectividade_ept": infrastructure.inf_conectividade_ept(escola)})
+
+
+def survey_rank_range(spark: SparkSession, base: str) -> DataFrame:
+    return outlook.survey_rank_range(_src(spark, base).pnad)
+
+
+def repair_sources(spark: SparkSession, base: str) -> DataFrame:
+    return repair.repair_sources(spark, base, reports.work_folder(spark, "repaired"))
+
+
+def build_town_reports(spark: SparkSession, base: str) -> DataFrame:
+    return towns.build_town_reports(spark, base, reports.work_folder(spark, "town-reports"),
+                                    reports.work_folder(spark, "town-values"))
+
+
 def town_supply_demand(spark: SparkSession, base: str) -> DataFrame:
     s = _src(spark, base)
     return planning.town_supply_demand(s.municipio, s.escola, s.caged)

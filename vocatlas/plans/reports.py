@@ -28,7 +28,7 @@ from vocatlas.catalog import (
     BY_CODE, CODES, INDICATORS, NATION, NATION_NAME, RANKABLE, SCOPES, STATE_CODES, STATES, TOTAL,
     UNAVAILABLE, catalog_df, constant_table, cuts_df,
 )
-from vocatlas.functions import half_up
+from vocatlas.functions import clean_value, half_up
 from vocatlas.operators.windows import with_sparkline
 from vocatlas.plans.benchmarks import BENCHMARK_COLUMNS, fill_benchmarks
 from vocatlas.plans.cards import CardStore
@@ -165,7 +165,7 @@ def cut_rows(code: str, result: DataFrame, sources: Sources) -> DataFrame:
         else:
             current = df
         year = F.col("ano").cast("string") if has_year else F.lit(None).cast("string")
-        cards = current.select("uf", "recorte", F.col("valor").cast("double").alias("valor"),
+        cards = current.select("uf", "recorte", clean_value(F.col("valor").cast("double")).alias("valor"),
                                year.alias("_year"),
                                _payload(current, ["uf", "recorte"]).alias("payload"),
                                *(["vintage"] if spec.vintage == "column" else []))
