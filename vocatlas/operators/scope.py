@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import NATION, STATE_CODES, STATE_NETWORK, TOTAL
+from vocatlas.session import hold_sketches
 
 # An aggregate that honours a row mask: mask is None for "all rows".
 MaskedAgg = Callable[[Column | None], Column]
@@ -26,11 +27,12 @@ MaskedAgg = Callable[[Column | None], Column]
 class Measure:
     """A masked aggregate, and how the results of several parts of the rows make that of all.
 
-    With ``every_cut`` it takes all the scope's rows, whatever the cut.
+    With ``every_cut`` it takes all the scope's rows, whatever the cut; ``sketch`` marks results that are sketches.
     """
     of: MaskedAgg
     merge: Callable[[Column], Column] | None = None
     every_cut: bool = False
+    sketch: bool = False
 
     def __call__(self, mask: Column | None) -> Column:
         return self.of(None if self.every_cut else mask)
@@ -76,7 +78,7 @@ SKETCH_VALUES = 1024
 def msketch(col: Column | str) -> Measure:
     """A mergeable sketch of the values' distribution; ``sketch_quantiles`` reads it."""
     return Measure(lambda m: F.kll_sketch_agg_double(masked(col, m), F.lit(SKETCH_VALUES)),
-                   lambda c: F.kll_merge_agg_double(c, F.lit(SKETCH_VALUES)))
+                   lambda c: F.kll_merge_agg_double(c, F.lit(SKETCH_VALUES)), sketch=True)
 
 
 def sketch_quantiles(sketch: Column | str, shares: Sequence[float]) -> Column:
@@ -109,6 +111,8 @@ def scope_rollup(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, MaskedAg
     """
     keys = list(keys)
     aggs = {**aggs, "n_linhas": mcount()}
+    if any(getattr(fn, "sketch", False) for fn in aggs.values()):
+        hold_sketches(df.sparkSession)
     cut_items: list[tuple[str | None, Column | None]] = (
         list(cuts.items()) if cuts else [(None, None)])
     if all(getattr(fn, "merge", None) for fn in aggs.values()):

@@ -42,6 +42,18 @@ def get_session(master: str | None = None, app_name: str = "vocatlas",
     return builder.getOrCreate()
 
 
+SKETCH_LIMIT_KEY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
+
+def hold_sketches(spark: SparkSession) -> None:
+    """Let a task hold as many quantile sketches as the library's own sessions do, whoever made this one.
+
+    Beyond Spark's own limit of 128 a task sorts its rows instead.  A higher limit is left as it is.
+    """
+    if int(spark.conf.get(SKETCH_LIMIT_KEY)) < int(DEFAULT_CONF[SKETCH_LIMIT_KEY]):
+        spark.conf.set(SKETCH_LIMIT_KEY, DEFAULT_CONF[SKETCH_LIMIT_KEY])
+
+
 LOCAL_CHECKPOINT_KEY = "vocatlas.localCheckpointDir"
 
 
