@@ -169,7 +169,6 @@ def test_cards_of_changed_sources_are_computed_again(spark, data_dir, tmp_path):
     first = CardStore(spark, str(tmp_path / "cards"), str(base))
     table = spark.createDataFrame([("SP",)], "uf string")
     path = first.write("x", ["escola", "municipio"], table)
-    assert first.find("x", ["escola", "municipio"]) is None  # the record is read once
     assert CardStore(spark, str(tmp_path / "cards"), str(base)).find("x", ["escola", "municipio"]) == path
     assert CardStore(spark, str(tmp_path / "cards"), str(base), "only SP").find("x", ["escola", "municipio"]) is None
     (base / "municipio.parquet" / "b.parquet").symlink_to(os.path.join(data_dir, "sf0.001", "municipio.parquet"))

@@ -23,8 +23,6 @@ from vocatlas.schemas import SOURCES
 from vocatlas.sources.scan import source_path
 
 RECORD_SCHEMA = "name string, key string, path string"
-#: Part of every key: raise it when the cards of unchanged sources change.
-VERSION = 1
 
 
 def source_states(spark: SparkSession, base: str, names: Iterable[str] = tuple(SOURCES)) -> dict[str, str]:
@@ -56,8 +54,8 @@ def _listings(spark: SparkSession, paths: Sequence[str]) -> Iterable[DataFrame]:
 class CardStore:
     """Finished tables under ``folder``, by name and state of the sources under ``base``.
 
-    ``view`` names what else decides their content, such as the states that
-    the sources are restricted to.
+    ``view`` names what else decides their content, such as the code that
+    makes them and the states that the sources are restricted to.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base: str, view: str = ""):
@@ -81,7 +79,7 @@ class CardStore:
             F.max("path").alias("path")).collect()}
 
     def key(self, sources: Sequence[str]) -> str:
-        parts = [str(VERSION), self.view, *(f"{name}={self.states.get(name)}" for name in sorted(sources))]
+        parts = [self.view, *(f"{name}={self.states.get(name)}" for name in sorted(sources))]
         return hashlib.sha256("\n".join([self.base, *parts]).encode()).hexdigest()
 
     def find(self, name: str, sources: Sequence[str]) -> str | None:

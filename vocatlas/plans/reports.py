@@ -15,24 +15,31 @@ is benchmarked and folded into one JSON document per scope.
 from __future__ import annotations
 
 import datetime as _dt
+import inspect
+import sys
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vocatlas import catalog
 from vocatlas.catalog import (
     BY_CODE, CODES, INDICATORS, NATION, NATION_NAME, RANKABLE, SCOPES, STATE_CODES, STATES, TOTAL,
     UNAVAILABLE, catalog_df, constant_table, cuts_df,
 )
-from vocatlas.functions import clean_value, half_up
+from vocatlas.functions import clean_value, half_up, scalar
+from vocatlas.operators import filters, scope, topk, windows
 from vocatlas.operators.windows import with_sparkline
 from vocatlas.plans.benchmarks import BENCHMARK_COLUMNS, fill_benchmarks
 from vocatlas.plans.cards import CardStore
-from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, quality, survey, targets
+from vocatlas.plans.indicators import (
+    census, coverage, dynamics, infrastructure, market, quality, survey, targets,
+)
 from vocatlas.plans.indicators.census import group, part
 from vocatlas.session import checkpoint_dir
 from vocatlas.sources.scan import Sources, validate_scope
@@ -185,6 +192,14 @@ def cut_rows(code: str, result: DataFrame, sources: Sources) -> DataFrame:
 CUT_SCHEMA = "uf string, indicator string, recorte string, valor double, vintage string, payload string"
 
 
+@cache
+def code_state() -> str:
+    """A fingerprint of the code that makes cards: cards made by other code don't count as finished."""
+    modules = [sys.modules[__name__], coverage, census, dynamics, infrastructure, market, quality, survey, targets,
+               catalog, scalar, filters, scope, topk, windows]
+    return sha256("".join(map(inspect.getsource, modules)).encode()).hexdigest()
+
+
 def grouped_census(store: CardStore, sources: Sources) -> DataFrame | None:
     """The school census grouped once for all indicators that share it.
 
@@ -213,7 +228,8 @@ def build_cut_tables(spark: SparkSession, base: str, codes: Sequence[str] = CODE
     states at the scan, with ``only`` to rows that meet a condition.
     """
     sources = Sources(spark, base, states, only)
-    store = CardStore(spark, cards or f"{checkpoint_dir(spark).rstrip('/')}/vocatlas-cards", base, sources.view)
+    store = CardStore(spark, cards or f"{checkpoint_dir(spark).rstrip('/')}/vocatlas-cards", base,
+                      f"{code_state()} {sources.view}")
     paths = {code: path for code in codes if (path := store.find(code, BY_CODE[code].sources))}
     missing = [code for code in codes if code not in paths]
     grouped = grouped_census(store, sources) if any(SPECS[code].census for code in missing) else None
@@ -429,16 +445,19 @@ def build_state_reports(spark: SparkSession, base: str, out_path: str, scopes: S
     # A single state needs only its own rows; the nation needs them all.
     only_states = scopes if NATION not in scopes and len(scopes) == 1 else None
     cuts, failures = build_cut_tables(spark, base, states=only_states, only=only, cards=cards)
-    values = values_table(cuts.filter(F.col("uf").isin(scopes)), scopes, failures)
+    # Ranking reads the values several times; from a small written table that plans and runs quickly.
+    work = work_folder(spark, "build")
+    values = values_table(cuts, scopes, failures)
+    values.write.parquet(f"{work}/values")
+    values = spark.read.schema(values.schema).parquet(f"{work}/values")
     if benchmark and set(STATE_CODES) <= set(scopes):
         values = fill_benchmarks(values)
     else:
         values = values.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                                       zip(BENCHMARK_COLUMNS[:-1], ["int", "double", "double", "double"])],
                                F.lit(False).alias("meta_pne_aplicavel"))
-    work = work_folder(spark, "build")
-    values.write.parquet(f"{work}/values")
-    values = spark.read.parquet(f"{work}/values")
+    values.write.parquet(f"{work}/ranked")
+    values = spark.read.schema(values.schema).parquet(f"{work}/ranked")
     write_reports(assemble_reports(values, built_at), out_path)
     return values, failures
 
