@@ -58,6 +58,18 @@ def test_rare_words_are_told_apart_by_what_they_follow(spark):
     assert gain > 0.45  # the order of common and rare words alone gives 0.3, the language as much again
 
 
+def test_contexts_of_a_word_are_counted_once_for_each_class(spark):
+    the, of = (language_model.tokens(np.frombuffer(w, np.uint8), np.array([0, len(w)]))[0][0] for w in (b"the", b"of"))
+    words = spark.sparkContext.broadcast(language_model.WordList.of(
+        np.array([the, of]).view(np.int64), np.array([9, 9]), np.array([0, 1]), 2))
+    docs = spark.createDataFrame([("The cat cat of cat",), ("cat",), (None,), ("the dog",)] * 50, "text string").repartition(7)
+    found = language_model.find_contexts(docs, words, 2).toArrow().combine_chunks()
+    contexts, times, begin = language_model.read_contexts(found["contexts"].chunk(0))
+    rows = sorted(tuple(zip(contexts[a:b].tolist(), times[a:b].tolist())) for a, b in zip(begin[:-1], begin[1:]))
+    # The dog, the end of a text, and the cat.
+    assert rows == sorted([((0, 50),), ((0, 50), (1, 50), (2, 100)), ((0, 100), (1, 50), (2, 50))])
+
+
 def test_probabilities_after_each_word_add_up():
     pairs = np.random.default_rng(1).integers(0, 50, (11, 10))
     assert np.allclose(np.exp(language_model.train(pairs, steps=50)).sum(axis=1), 1)

@@ -40,6 +40,8 @@ LISTED = 1_000_000
 ROUNDS, SMOOTH = 2, 20.0
 #: Tokens held by a task before it hands on their contexts, and contexts compared with all classes at once.
 HELD, COMPARED = 4_000_000, 1 << 14
+#: Bits that hold how often a word occurs in one context.
+TIMES = 44
 UNITS = 24
 END = 0
 
@@ -146,9 +148,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def find_contexts(docs: DataFrame, words, start: int) -> DataFrame:
-    """``code`` of every word not in ``words``, and for each time it occurs the class of the last listed word before it.
+    """``code`` of every word not in ``words``, and how often it follows each class of listed words.
 
-    ``contexts`` holds the classes as 16-bit numbers, ``start`` where no listed word stands before.
+    The class is that of the last listed word before it in its text, ``start`` where there is none.
+    ``contexts`` holds one number for each class found, with the class above ``TIMES`` bits that count,
+    so it never has more entries than there are classes, however common the word is.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,12 +161,14 @@ def find_contexts(docs: DataFrame, words, start: int) -> DataFrame:
 
         def found() -> pa.RecordBatch:
             codes, before = (np.concatenate(part) for part in zip(*held))
-            order = np.argsort(codes)
-            codes = codes[order]
-            first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
-            ends = np.append(first, len(codes)).astype(np.int32) * 2
-            contexts = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(before[order])])
-            return pa.RecordBatch.from_arrays([pa.array(codes[first].view(np.int64)), contexts], ["code", "contexts"])
+            order = np.lexsort((before, codes))
+            codes, before = codes[order], before[order]
+            new = np.ones(len(codes), bool)
+            new[1:] = (codes[1:] != codes[:-1]) | (before[1:] != before[:-1])
+            first = np.flatnonzero(new)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(codes[first].view(np.int64)), pa.array(before[first]), pa.array(np.diff(np.append(first, len(codes))))],
+                ["code", "before", "times"])
 
         for _, data, offsets in texts.blocks(batches):
             codes, begin = tokens(data, offsets)
@@ -170,7 +176,7 @@ def find_contexts(docs: DataFrame, words, start: int) -> DataFrame:
             last = np.maximum.accumulate(np.where(counts >= 0, np.arange(len(codes)), -1))
             inside = last >= np.repeat(begin[:-1], np.diff(begin))
             rare = counts < 0
-            held.append((codes[rare], np.where(inside, classes[last], start)[rare].astype(np.uint16)))
+            held.append((codes[rare], np.where(inside, classes[last], start)[rare].astype(np.int32)))
             size += len(held[-1][0])
             if size > HELD:
                 yield found()
@@ -178,29 +184,30 @@ def find_contexts(docs: DataFrame, words, start: int) -> DataFrame:
         if held:
             yield found()
 
-    return docs.select("text").mapInArrow(find, "code long, contexts binary").groupBy("code").agg(
-        F.collect_list("contexts").alias("contexts"))
+    # Counts are added up before a word's contexts meet, so that a common word doesn't burden one task.
+    counted = docs.select("text").mapInArrow(find, "code long, before int, times long").groupBy("code", "before").agg(
+        F.sum("times").alias("times"))
+    packed = counted.select("code", (F.shiftleft(F.col("before").cast("long"), TIMES) + F.col("times")).alias("context"))
+    return packed.repartition("code").groupBy("code").agg(F.sort_array(F.collect_list("context")).alias("contexts"))
 
 
-def read_contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All contexts of a batch of words, and where those of each word begin."""
-    pieces = column.flatten()
-    data, offsets = texts.flatten(pieces)
-    ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(column).to_numpy())])
-    return np.frombuffer(data.tobytes(), np.uint16), offsets[ends] // 2
+def read_contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All contexts of a batch of words, how often each occurs, and where those of each word begin."""
+    packed = column.flatten().to_numpy()
+    begin = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(column).to_numpy())])
+    return packed >> TIMES, packed & ((1 << TIMES) - 1), begin
 
 
-def likeliest(contexts: np.ndarray, begin: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def likeliest(contexts: np.ndarray, times: np.ndarray, begin: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """For each word the class (column of ``chances``) under which its contexts (rows) are likeliest."""
     out = np.zeros(len(begin) - 1, np.int64)
     at = 0
     while at < len(out):
         end = max(int(np.searchsorted(begin, begin[at] + COMPARED, "right")) - 1, at + 1)
-        some = contexts[begin[at]:begin[end]]
-        if end == at + 1:
-            out[at] = (np.bincount(some, minlength=len(chances)) @ chances).argmax()
-        else:
-            out[at:end] = np.add.reduceat(chances[some], begin[at:end] - begin[at]).argmax(axis=1)
+        some = slice(begin[at], begin[end])
+        terms = chances[contexts[some]]
+        terms *= times[some, None].astype(np.float32)
+        out[at:end] = np.add.reduceat(terms, begin[at:end] - begin[at]).argmax(axis=1)
         at = end
     return out
 
@@ -224,9 +231,9 @@ def learn_classes(contexts: DataFrame, seeds: list[int], usual: np.ndarray) -> D
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape[0] * shape[1], np.int64)
             for rows in batches:
-                found, begin = read_contexts(rows.column(1))
-                own = np.repeat(choose(rows.column(0), found, begin), np.diff(begin))
-                total += np.bincount(found * np.int64(shape[1]) + own, minlength=len(total))
+                found, times, begin = read_contexts(rows.column(1))
+                own = np.repeat(choose(rows.column(0), found, times, begin), np.diff(begin))
+                total += np.bincount(found * shape[1] + own, times, len(total)).astype(np.int64)
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "count"])
 
@@ -238,13 +245,14 @@ def learn_classes(contexts: DataFrame, seeds: list[int], usual: np.ndarray) -> D
     number = {code: i for i, code in enumerate(seeds)}
     known = chances(tally(lambda codes, *_: np.array([number[code] for code in codes.to_pylist()], np.int64)))
     for _ in range(ROUNDS - 1):
-        known = chances(tally(lambda _, found, begin, known=known: likeliest(found, begin, known.value)))
+        known = chances(tally(lambda _, *found, known=known: likeliest(*found, known.value)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found, begin = read_contexts(rows.column(1))
+            found, times, begin = read_contexts(rows.column(1))
+            count = np.add.reduceat(times, begin[:-1]) if len(times) else times
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(np.diff(begin)), pa.array(likeliest(found, begin, known.value))],
+                [rows.column(0), pa.array(count), pa.array(likeliest(found, times, begin, known.value))],
                 ["code", "count", "class"])
 
     return contexts.mapInArrow(place, "code long, count long, class long")
