@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vocatlas.catalog import CODES, NATION, SCOPES, STATE_CODES
 from vocatlas.operators.scope import latest_period
-from vocatlas.plans import benchmarks, checks, official, outlook, planning, profiling, reports, supply, towns
+from vocatlas.plans import benchmarks, checks, official, outlook, peers, planning, profiling, reports, supply, towns
 from vocatlas.plans.indicators import coverage, dynamics, infrastructure, market, people, quality, survey, targets
 from vocatlas.schemas import PNAD_EDUCACAO
 from vocatlas.sources import references, repair, scan
@@ -237,6 +237,11 @@ def town_supply_demand(spark: SparkSession, base: str) -> DataFrame:
     return planning.town_supply_demand(s.municipio, s.escola, s.caged)
 
 
+def town_peer_groups(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return peers.town_peer_groups(s.municipio, s.escola, s.caged)
+
+
 def youth_population_weights(spark: SparkSession, base: str) -> DataFrame:
     """Refresh the benchmark weights and store them."""
     stored = reports.work_folder(spark, "weights")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,28 +25,30 @@ TOWN_INDICATORS = ("qua_taxas_rendimento_ept", "qua_ideb_escolas_ept", "qua_raza
                    "qua_abandono_em_ept", "inf_conectividade_ept", "pne_m12a", "pne_m12c")
 
 
-def town_indicators(escola: DataFrame, indicadores: DataFrame, ideb: DataFrame) -> dict[str, DataFrame]:
-    """The indicators' results with towns as their scopes.
+def census_indicators(escola: DataFrame) -> dict[str, DataFrame]:
+    """Results of the indicators in ``CENSUS`` with towns as their scopes, from one pass over the schools.
 
     An indicator groups schools by the column ``sigla_uf``; here that column holds the school's town.
     """
+    described = {code: indicator.describe() for code, indicator in CENSUS.items()}
+    grouped = group(escola.withColumn("sigla_uf", F.col("id_municipio")), described)
+    return {code: part(grouped, code, census) for code, census in described.items()}
+
+
+def town_indicators(escola: DataFrame, indicadores: DataFrame, ideb: DataFrame) -> dict[str, DataFrame]:
+    """Results of all ``TOWN_INDICATORS`` with towns as their scopes."""
     schools = escola.withColumn("sigla_uf", F.col("id_municipio"))
     placed = escola.select("id_escola", "ano", "sigla_uf", "id_municipio").distinct()
     scores = ideb.join(placed, ["id_escola", "ano", "sigla_uf"]).withColumn("sigla_uf", F.col("id_municipio"))
-    described = {code: indicator.describe() for code, indicator in CENSUS.items()}
-    grouped = group(schools, described)
     return {
         "qua_taxas_rendimento_ept": quality.qua_taxas_rendimento_ept(schools, indicadores),
         "qua_ideb_escolas_ept": quality.qua_ideb_escolas_ept(schools, scores),
         "qua_abandono_em_ept": quality.qua_abandono_em_ept(schools, indicadores),
-    } | {code: part(grouped, code, census) for code, census in described.items()}
-
+    } | census_indicators(escola)
 
-def town_values(municipio: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
-    """Every town with the latest value of each indicator and its position among the towns of its state.
 
-    Towns are compared within a state's latest year; one whose data end earlier isn't ranked.
-    """
+def latest_values(towns: DataFrame, results: Mapping[str, DataFrame], indicators: Iterable[str]) -> DataFrame:
+    """``towns`` with a row for each of the ``indicators``: its latest year (``ano``) and ``valor`` there."""
     latest = None
     for code, result in results.items():
         rows = result.filter(F.col("uf") != NATION)
@@ -53,15 +57,26 @@ def town_values(municipio: DataFrame, results: dict[str, DataFrame]) -> DataFram
         own = rows.groupBy(F.col("uf").alias("id_municipio")).agg(
             F.lit(code).alias("indicator"), F.max_by(F.struct("ano", F.col("valor").cast("double").alias("valor")), "ano").alias("now"))
         latest = own if latest is None else latest.unionByName(own)
-    towns = municipio.select("id_municipio", F.col("sigla_uf").alias("uf"), clean_label("nome").alias("nome"),
-                             F.explode(F.array(*[F.lit(code) for code in TOWN_INDICATORS])).alias("indicator"))
-    rows = towns.join(latest, ["id_municipio", "indicator"], "left").select(
-        "id_municipio", "uf", "nome", "indicator", "now.ano", "now.valor")
-    state = Window.partitionBy("indicator", "uf")
-    current = F.col("ano") == F.max("ano").over(state)
+    rows = towns.withColumn("indicator", F.explode(F.array(*[F.lit(code) for code in indicators])))
+    return rows.join(latest, ["id_municipio", "indicator"], "left").select(*rows.columns, "now.ano", "now.valor")
+
+
+def rank_latest(rows: DataFrame, among: str) -> DataFrame:
+    """Position of each town among those with the same ``among``, and how many have one.
+
+    Towns are compared within the latest year of these; one whose data end earlier has a null ``_ranked`` and no position.
+    """
+    peers = Window.partitionBy("indicator", among)
+    current = F.col("ano") == F.max("ano").over(peers)
     ranked = position_rank(rows.withColumn("_ranked", F.when(current, F.col("valor"))), INVERSE,
-                           by=("indicator", "uf"), value="_ranked")
-    return ranked.withColumn("n_ranqueados", F.count("posicao").over(state).cast("int")).drop("_ranked")
+                           by=("indicator", among), value="_ranked")
+    return ranked.withColumn("n_ranqueados", F.count("posicao").over(peers).cast("int"))
+
+
+def town_values(municipio: DataFrame, results: Mapping[str, DataFrame]) -> DataFrame:
+    """Every town with the latest value of each indicator and its position among the towns of its state."""
+    towns = municipio.select("id_municipio", F.col("sigla_uf").alias("uf"), clean_label("nome").alias("nome"))
+    return rank_latest(latest_values(towns, results, TOWN_INDICATORS), "uf").drop("_ranked")
 
 
 def write_town_reports(values: DataFrame, path: str) -> None:
