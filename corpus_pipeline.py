@@ -1,7 +1,7 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage reads the documents that the one before it kept, as a written table,
-so a lost executor or a stopped run repeats one stage at most.
+so a lost executor costs work of one stage at most.  A run that was stopped starts over.
 """
 
 from __future__ import annotations
