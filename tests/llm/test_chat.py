@@ -3,6 +3,8 @@
 All messages are made up for the test; some imitate chat markup.
 """
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,15 @@ def test_turns_without_conversation_id_stay_together(spark):
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = chat.format_paths(chat.threads_as_trees(turns)).select("tree", chat.read_turns().alias("turns")).collect()
     assert {r["tree"]: [t["text"] for t in r["turns"]] for r in found} == {None: ["a", "b"], 1: ["c", "d"]}
+
+
+def test_digests_equal_those_of_the_turns(spark):
+    rows = [(conv, t, "assistant" if t % 2 else "user", HOSTILE[(conv + t) % 7]) for conv in range(7) for t in range(conv + 1)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for r in chat.conversation_digests(table.repartition(5)).collect():
+        own = [(role, text or "") for conv, _, role, text in rows if conv == r["conv_id"]]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert (r["n_turns"], r["turns_sha256"], r["loss_chars"], r["loss_sha256"]) == (
+            len(own), hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest(),
+            len(learned), hashlib.sha256(learned.encode()).hexdigest())
+        assert r["formatted_chars"] > sum(len(text) for _, text in own)

@@ -61,6 +61,28 @@ def test_quality_of_held_out_documents(spark, docs, sf001):
     assert right > 0.75
 
 
+def test_votes_equal_those_of_all_neighbours_one_by_one():
+    rng = np.random.default_rng(5)
+    counts = rng.poisson(0.05, (120, quality.PATTERNS)).astype(np.float32)
+    counts[40:80] = counts[0]  # forty equal documents: more than there are nearest ones
+    labels = rng.integers(0, 2, 120)
+    known = quality.Neighbours.learn(counts, labels)
+    asked = np.vstack([counts[:50], rng.poisson(0.05, (50, quality.PATTERNS)), np.zeros((1, quality.PATTERNS))])
+    vectors = known.project(asked.astype(np.float32)).astype(float)
+    for vector, score in zip(vectors, known.vote(asked.astype(np.float32))):
+        near = sorted(((float(vector @ other), label) for other, label in zip(known.vectors.astype(float), labels)), reverse=True)
+        voters = [(max(cosine, 0) ** 4, label) for cosine, label in near if cosine >= near[quality.NEIGHBOURS - 1][0] - 1e-6]
+        total = sum(weight for weight, _ in voters)
+        expected = sum(weight * label for weight, label in voters) / total if total > 1e-9 else labels.mean()
+        assert score == pytest.approx(expected, abs=1e-3)
+
+
+def test_no_documents(spark, docs, sf001):
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
+    assert quality.score_quality(docs.limit(0), labels).count() == 0
+    assert language.identify(docs.limit(0)).count() == 0
+
+
 def test_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r["score"] for r in quality.score_quality(docs.limit(5), labels).collect()} == {0.5}

@@ -8,7 +8,8 @@ matrix products, and its nearest neighbours vote with their cosine as weight.
 Defined results for odd input: a null or empty text, or one that shares no
 pattern with the sample, scores the sample's share of good documents; labels
 without a document or a quality are ignored; without any usable label every
-score is 0.5; rows that share a ``doc_id`` are scored one by one.
+score is 0.5; rows that share a ``doc_id`` are scored one by one; labelled documents as similar as
+the last of the nearest all vote; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ PATTERNS = 4096
 DIRECTIONS = 80
 REPEAT_CELLS = 24
 NEIGHBOURS = 15
+#: Cosines this close are equal: rounding alone can part those of equal documents.
+TIE = np.float32(1e-6)
 
 #: Characters as seen by the second kind of pattern: letters by case, digits, each mark on its own.
 _SHAPES = np.arange(256, dtype=np.uint8)
@@ -105,11 +108,12 @@ class Neighbours:
     def vote(self, counts: np.ndarray) -> np.ndarray:
         """Share of good labels among the nearest labelled documents, weighted by cosine."""
         cosines = self.project(counts) @ self.vectors.T
-        k = min(NEIGHBOURS, len(self.labels))
-        near = np.argpartition(cosines, -k, axis=1)[:, -k:]
-        weight = np.maximum(np.take_along_axis(cosines, near, axis=1), 0) ** 4
+        last = len(self.labels) - min(NEIGHBOURS, len(self.labels))
+        least = np.partition(cosines, last, axis=1)[:, last, None] - TIE
+        weight = np.where(cosines >= np.maximum(least, 0), cosines, 0) ** 2
+        weight *= weight
         total = weight.sum(axis=1)
-        return np.where(total > 1e-9, (weight * self.labels[near]).sum(axis=1) / np.maximum(total, 1e-9),
+        return np.where(total > 1e-9, weight @ self.labels / np.maximum(total, 1e-9),
                         self.labels.mean())
 
 
