@@ -1,11 +1,14 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage reads the documents that the one before it kept, as a written table,
-so a lost executor costs work of one stage at most.  A run that was stopped starts over.
+so a lost executor costs work of one stage at most.  So does a stopped run, if it named its folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vocatlas.llm.decontamination import remove_contamination
@@ -13,7 +16,8 @@ from vocatlas.llm.exact_dedup import drop_copies
 from vocatlas.llm.language import keep_identified
 from vocatlas.llm.near_dedup import drop_near_copies
 from vocatlas.llm.packing import pack, read_tokenizer
-from vocatlas.llm.work import settle
+from vocatlas.llm.work import find_finished, new_folder, tidied
+from vocatlas.plans.cards import source_states
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents`` under ``sf_dir``; returns the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over ``documents`` under ``sf_dir``; returns the packed pieces.
+
+    The stages' tables stay in ``folder``, by default a new one under the session's checkpoint folder.
+    A run over unchanged tables that names the folder of a stopped run goes on after its last finished
+    stage.  Take another folder after changing a stage.
+    """
+    if folder:
+        states = source_states(spark, sf_dir, ("documents", "benchmark"))
+        folder = f"{folder.rstrip('/')}/{hashlib.sha256(repr(sorted(states.items())).encode()).hexdigest()}"
+    else:
+        folder = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), "stage")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        path = find_finished(spark, f"{folder}/{number}-*")
+        if not path:
+            path = f"{folder}/{number}-{uuid.uuid4().hex}"
+            with tidied(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
