@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocatlas.catalog import TOTAL
-from vocatlas.functions import c0, half_up, safe_percent, trunc_long
+from vocatlas.functions import c0, clamp, half_up, safe_percent, trunc_long
 from vocatlas.operators.scope import msum, scope_rollup
-from vocatlas.operators.windows import linear_projection
+from vocatlas.operators.windows import lag_change, linear_projection
 from vocatlas.plans.indicators.census import Census, census_indicator
 from vocatlas.plans.indicators.coverage import m
 
@@ -25,11 +25,10 @@ def pne_m12a(first_year: int = 2020, last_year: int = 2024, target: float = 50.0
     share = safe_percent("_num", "_den")
 
     def finish(rows: DataFrame) -> DataFrame:
-        out = rows.withColumn("valor", F.when(share.isNotNull(), F.least(F.lit(100.0), share)))
-        w = Window.partitionBy("uf", "recorte").orderBy("ano")
+        out = rows.withColumn("valor", clamp(share, high=100.0))
         return out.select(
             "uf", "recorte", "ano", "valor",
-            half_up(F.col("valor") - F.lag("valor", 2).over(w), 2).alias("var_bienio_pp"),
+            half_up(lag_change(out, ["uf", "recorte"], "valor"), 2).alias("var_bienio_pp"),
             half_up(F.lit(target) - F.col("valor"), 2).alias("gap_pp"))
 
     return Census(F.col("ano").between(first_year, last_year), {
