@@ -70,6 +70,20 @@ def test_contexts_of_a_word_are_counted_once_for_each_class(spark):
     assert rows == sorted([((0, 50),), ((0, 50), (1, 50), (2, 100)), ((0, 100), (1, 50), (2, 50))])
 
 
+def test_pairs_get_classes_and_only_those_of_two_rare_words_are_joined_twice(spark, tmp_path):
+    rest = {1: (20, 5), 2: (21, 4)}
+    # Word 9 is unknown; some pairs come twice, one has no word to look up.
+    rows = [(before, 7, word, 8, n) for n, (before, word) in enumerate(
+        [(1, None), (None, 1), (None, 2), (None, 2), (1, 2), (2, 1), (2, 2), (9, 1), (1, 9), (9, None), (None, 9), (None, None)])] * 2
+    spark.createDataFrame(rows, f"{language_model.PAIR_COLUMNS}, n long").write.parquet(f"{tmp_path}/pairs")
+    known = spark.createDataFrame([(code, *found) for code, found in rest.items()], "code long, class long, count long")
+    joined = language_model.join_classes(spark.read.parquet(f"{tmp_path}/pairs"), known)
+    found = Counter(tuple(r) for r in joined.select("n", "before_class", "word_class", "size").collect())
+    assert found == Counter((n, rest.get(before, (7,))[0], *rest.get(word, (8, None))) for before, _, word, _, n in rows)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter \(isnotnull\(before#\d+L\) AND isnotnull\(word#\d+L\)\)", plan)
+
+
 def test_probabilities_after_each_word_add_up():
     pairs = np.random.default_rng(1).integers(0, 50, (11, 10))
     assert np.allclose(np.exp(language_model.train(pairs, steps=50)).sum(axis=1), 1)

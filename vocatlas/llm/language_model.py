op7_language_model: pairs with a rare word are shuffled once, not twice

Symptom: Over 0.51 GB of documents the language model wrote 2095 MB of shuffle data, four times its input.
Evidence: By stage, more than half of it came from joining pairs of neighbouring words with the classes of rare words. Every pair went through two joins, one for each word, although about 97% have only one word to look up; for the other join they got random keys.
Fix: Pairs are joined once, by the word they need. Only pairs of two rare words are joined by the earlier word first.
Effect: at 0.6 GB of input CPU 937 -> 898 s, shuffle 1.99 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5734 -> 5517 s, shuffle 16.73 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 30.18 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 492 -> 462 s, shuffle 0.66 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.02 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -277,16 +277,21 @@ def open_pairs(codes: np.ndarray, classes: np.ndarray, counts: np.ndarray, begin
 
 
 def join_classes(pairs: DataFrame, rest: DataFrame) -> DataFrame:
-    """``pairs`` with the classes of words in ``rest``, and ``count``s of the later ones."""
-    for side in ("before", "word"):
-        # Tokens that need no class get keys of their own, so that they spread over all tasks.
-        key = F.coalesce(side, F.xxhash64(*pairs.columns, F.monotonically_increasing_id()))
-        found = rest.select(F.col("code").alias("key"), F.col("class").alias("found"),
-                            *([F.col("count").alias("size")] if side == "word" else []))
-        needed = F.col(side).isNotNull() & F.col("found").isNotNull()
-        pairs = pairs.withColumn("key", key).join(found, "key", "left").withColumn(
-            f"{side}_class", F.when(needed, F.col("found")).otherwise(F.col(f"{side}_class"))).drop("key", "found")
-    return pairs
+    """``pairs`` with the classes of words in ``rest``, and the count of the later word as ``size``.
+
+    Most pairs have one word to look up, so they are joined once, by that word.  Only the few pairs of
+    two such words are joined by the one before first.
+    """
+    two, later = F.col("before").isNotNull() & F.col("word").isNotNull(), F.col("word").isNotNull()
+    earlier = rest.select(F.col("code").alias("before"), F.col("class").alias("found"))
+    begun = pairs.filter(two).join(earlier, "before", "left").withColumn(
+        "before_class", F.coalesce("found", "before_class")).drop("found")
+    found = rest.select(F.col("code").alias("key"), F.col("class").alias("found"), F.col("count").alias("size"))
+    joined = pairs.filter(~two).unionByName(begun).join(found, F.coalesce("word", "before") == F.col("key"), "left")
+    return joined.withColumns({
+        "before_class": F.when(later, F.col("before_class")).otherwise(F.coalesce("found", "before_class")),
+        "word_class": F.when(later, F.coalesce("found", "word_class")).otherwise(F.col("word_class")),
+        "size": F.when(later, F.col("size"))}).drop("key", "found")
 
 
 def count_pairs(docs: DataFrame, words, rest: DataFrame, classes: int) -> np.ndarray:
@@ -396,7 +401,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT, listed: int = LISTED)
         f"score double, open array<struct<{PAIR_COLUMNS.replace(' ', ':').replace(',:', ',')}>>"), "scores")
     # Tokens beyond the list, and those after them: each count raises both scores alike.
     added = (join_classes(scored.select("row", F.inline("open")), rest)
-             .select("row", "before_class", "word_class", F.when(F.col("word").isNotNull(), F.col("size")).alias("size"))
+             .select("row", "before_class", "word_class", "size")
              .mapInArrow(score_pairs, "row long, size long, chance double")
              .groupBy("row").agg(F.count("size").alias("known"), F.sum("chance").alias("chance"),
                                  F.coalesce(F.sum(F.log10(F.col("size") + 1)), F.lit(0.0)).alias("raised")))
